@@ -75,9 +75,12 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False) -> Dat
     """Parse every message; keep all decoded columns plus ``reason`` (null when accepted)."""
     text = F.col("value").cast("string")
     payload = F.from_json(text, schemas.payload_schema(with_click_fields), JSON_OPTIONS)
+    # The payload is produced by a generator (a one-element explode) so that
+    # filters on parsed fields stay above it: pushed below a projection,
+    # every field reference would re-parse the JSON.
     parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("message_time"),
-        F.col("value"), payload.alias("p"))
+        F.col("value"), F.explode(F.array(payload)).alias("p"))
 
     def p(name: str) -> Column:
         return F.col(f"p.{name}")
