@@ -9,6 +9,7 @@ that take a large share of all clicks.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir``, which on a cluster names a folder
-    every executor can reach.  Jobs never fall back to a machine-local
-    temporary folder: a missing setting is an error.
+    every executor can reach.  On a cluster a missing setting is an
+    error; only a local-mode session, whose tasks all run on this machine,
+    gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs on this machine, so a local folder is shared.
+        root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
                            "checkpoints and intermediate tables")
