@@ -31,7 +31,8 @@ def small_tables(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="shoplens-tests",
-                            conf={"spark.sql.shuffle.partitions": "4"})
+                            conf={"spark.sql.shuffle.partitions": "4",
+                                  "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-ckpt-"))
