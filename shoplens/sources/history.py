@@ -66,9 +66,10 @@ class HistorySource:
         raise ValueError(f"unknown history source kind {self.kind!r}")
 
     def _range_predicate(self, start: dt.datetime, end: dt.datetime) -> str:
-        col = f'"{self.time_column}"' if self.kind == "jdbc" else f"`{self.time_column}`"
-        return (f"{col} >= TIMESTAMP '{_ts_literal(start)}' "
-                f"AND {col} < TIMESTAMP '{_ts_literal(end)}'")
+        """A day's range as database SQL, with JDBC escape timestamps that every driver reads."""
+        col = f'"{self.time_column}"'
+        return (f"{col} >= {{ts '{_ts_literal(start)}'}} "
+                f"AND {col} < {{ts '{_ts_literal(end)}'}}")
 
     def read_days(self, spark: SparkSession,
                   days: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
