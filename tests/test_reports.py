@@ -9,6 +9,7 @@ import os
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.functions.text import readable
 from shoplens.plans import audience, decoding, estimates, ranking, routes, search
@@ -419,3 +420,20 @@ def test_dedup(spark, data_dir):
            for r in decoding.dedup_redelivered_messages(spark, os.path.join(data_dir, "odd"))
            .collect()]
     assert sorted(got) == sorted(keep)
+
+
+def test_item_table_merge_equals_whole(spark, small_tables, scratch):
+    from shoplens.operators.items import (item_rows, merge_into_item_table, merge_item_tables,
+                                          read_item_report)
+    clicks = routes.valid_clicks(spark, small_tables)
+    early = clicks.where(F.col("offset") % 2 == 0)
+    late = clicks.where(F.col("offset") % 2 == 1)
+    merged = merge_item_tables(item_rows(early), item_rows(late)).select(
+        "item_id", "title", "first_seen", "last_seen", "clicks")
+    whole = ranking.latest_item_titles(spark, small_tables)
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+    table = os.path.join(scratch, "items")
+    merge_into_item_table(spark, table, early, exists=False)
+    merge_into_item_table(spark, table, late, exists=True)
+    stored = read_item_report(spark, table)
+    assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
