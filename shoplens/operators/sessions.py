@@ -3,8 +3,8 @@
 Both operators need each visitor's rows in time order.  A single visitor
 (a crawler) can hold a large share of all rows, so neither partitions by
 visitor alone: rows are split into (visitor, time bucket) partitions that
-each hold a bounded stretch of time, and the little state that crosses a
-bucket boundary is carried on a small per-bucket summary table.
+each hold a bounded stretch of time, and what crosses a bucket boundary is
+settled on a much smaller table (segments, or copies of follow-up rows).
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
     key's first row or follows the previous row by more than the gap; a
     gap of exactly ``gap_minutes`` continues the session.
 
-    Plan: rows are partitioned by (key, bucket); the previous bucket's last
-    time comes from a per-bucket summary.  Each bucket is cut into
-    segments at session starts, segments are aggregated, and a window over
-    the (small) segment table of each key assigns segments that continue a
-    session from an earlier bucket.  Finally segments are summed per
-    session.
+    Plan: one pass over the rows, partitioned by (key, bucket) and sorted
+    by time, cuts each bucket into segments at gaps; the first segment of
+    a bucket is only a tentative start.  Segments are aggregated, and a
+    window over each key's (small) segment table compares every tentative
+    start with the end of the segment before it, decides which segments
+    open a session and assigns the others to the open session.  Segments
+    are then summed per session.
     """
     gap_micros = gap_minutes * MICROS_PER_MINUTE
     base = rows.select(F.col(key).alias("k"), F.col(time_col).alias("t"),
@@ -41,27 +42,25 @@ def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
                        F.col("is_order").cast("int").alias("order"))
     base = base.withColumn("b", _bucket(F.col("t"), bucket_minutes))
 
-    summary = base.groupBy("k", "b").agg(F.max("t").alias("last_t"))
-    by_bucket = Window.partitionBy("k").orderBy("b")
-    summary = summary.select("k", "b", F.lag("last_t").over(by_bucket).alias("prev_bucket_t"))
-
     in_bucket = Window.partitionBy("k", "b").orderBy("t")
-    flagged = (base.join(summary, ["k", "b"])
-               .withColumn("prev_t", F.coalesce(F.lag("t").over(in_bucket),
-                                                F.col("prev_bucket_t")))
-               .withColumn("is_start", F.col("prev_t").isNull()
-                           | ((F.unix_micros("t") - F.unix_micros("prev_t")) > gap_micros)))
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn(
-        "seg_start", F.last(F.when(F.col("is_start"), F.col("t")), ignorenulls=True).over(running))
-
-    segments = (flagged.groupBy("k", "b", "seg_start")
+    previous = F.lag("t").over(in_bucket)
+    cut = previous.isNull() | ((F.unix_micros("t") - F.unix_micros(previous)) > gap_micros)
+    segments = (base.withColumn("cut", cut)
+                .withColumn("seg_start", F.last(F.when(F.col("cut"), F.col("t")),
+                                                ignorenulls=True).over(running))
+                .groupBy("k", "b", "seg_start")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("click").alias("clicks"),
                      F.max("order").alias("order"), F.max("t").alias("last_t")))
-    by_key = (Window.partitionBy("k").orderBy(F.col("b"), F.col("seg_start").asc_nulls_first())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    segments = segments.withColumn(
-        "session_start", F.last("seg_start", ignorenulls=True).over(by_key))
+
+    by_key = Window.partitionBy("k").orderBy("b", "seg_start")
+    before = F.lag("last_t").over(by_key)
+    opens = before.isNull() | ((F.unix_micros("seg_start") - F.unix_micros(before)) > gap_micros)
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    segments = (segments.withColumn("opens", opens)
+                .withColumn("session_start",
+                            F.last(F.when(F.col("opens"), F.col("seg_start")),
+                                   ignorenulls=True).over(upto)))
     return (segments.groupBy("k", "session_start")
             .agg(F.max("last_t").alias("session_end"),
                  F.sum("n").cast("bigint").alias("page_views"),
@@ -87,12 +86,10 @@ def followed_within(events: DataFrame, window_minutes: int = 10,
     span = window_minutes * MICROS_PER_MINUTE
     t_us = F.unix_micros(F.col(time_col))
     b = F.floor(t_us / span)
-    leads = events.where(F.col("is_lead")).select("*", b.alias("b"), t_us.alias("t_us"))
-    follow = events.where(~F.col("is_lead")).select("*", t_us.alias("t_us"))
-    follow = follow.select("*", F.explode(F.array(b, b - 1)).alias("b"))
-    both = leads.unionByName(follow, allowMissingColumns=True)
+    buckets = F.when(F.col("is_lead"), F.array(b)).otherwise(F.array(b, b - 1))
+    placed = events.select("*", t_us.alias("t_us"), F.explode(buckets).alias("b"))
     frame = Window.partitionBy(key, "b").orderBy("t_us").rangeBetween(1, span)
-    counted = both.withColumn(
+    counted = placed.withColumn(
         "later", F.sum(F.when(F.col("is_lead"), 0).otherwise(1)).over(frame))
     return (counted.where(F.col("is_lead"))
             .withColumn("followed", F.coalesce(F.col("later"), F.lit(0)) > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import hour_start, utc_day
-from shoplens.functions.urls import referrer_host
+from shoplens.functions.urls import item_from_url, referrer_host, search_term_from_url
 from shoplens.operators import ranking, routing
 from shoplens.operators.sessions import followed_within, sessionize
 from shoplens.plans import tables
@@ -66,16 +66,19 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per raw term: searches, those followed by a click within 10 minutes, and the rate."""
-    searches = (tables.searches(spark, tables_dir)
-                .where(F.col("visitor_id").isNotNull() & (F.length("search_query") > 0))
-                .select("visitor_id", "record_time", "search_query",
-                        F.lit(True).alias("is_lead")))
-    clicks = (tables.good_clicks(spark, tables_dir).where(F.col("visitor_id").isNotNull())
-              .select("visitor_id", "record_time",
-                      F.lit(None).cast("string").alias("search_query"),
-                      F.lit(False).alias("is_lead")))
-    marked = followed_within(searches.unionByName(clicks), window_minutes=10)
+    """Per raw term: searches, those followed by a click within 10 minutes, and the rate.
+
+    Searches and clicks come from one pass over the routed page views.
+    """
+    url = F.col("url")
+    routed = routing.route_pages(_visitor_rows(spark, tables_dir))
+    term = F.when(F.col("route") == "search", search_term_from_url(url))
+    is_search = F.length(term) > 0
+    is_click = (F.col("route") == "click") & item_from_url(url).isNotNull()
+    events = (routed.where(F.coalesce(is_search, F.lit(False)) | is_click)
+              .select("visitor_id", "record_time", term.alias("search_query"),
+                      F.coalesce(is_search, F.lit(False)).alias("is_lead")))
+    marked = followed_within(events, window_minutes=10)
     return (marked.groupBy("search_query")
             .agg(F.count("*").alias("searches"),
                  F.sum(F.col("followed").cast("int")).cast("bigint").alias("followed"))
