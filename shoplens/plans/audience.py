@@ -15,6 +15,7 @@ from shoplens.functions.urls import item_from_url, referrer_host, search_term_fr
 from shoplens.operators import ranking, routing
 from shoplens.operators.sessions import followed_within, sessionize
 from shoplens.plans import tables
+from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
 
 def _visitor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,3 +137,86 @@ def message_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(F.col("lag") > 60, 1)).alias("late_1m"),
                  F.count(F.when(F.col("lag") > 82_800, 1)).alias("late_23h"),
                  F.max("lag").alias("max_lag_seconds")))
+
+
+# Reference SQL (DuckDB dialect) for the visitor and traffic reports.
+DAILY_UNIQUE_VISITORS_SQL = ROUTED_PAGE_VIEWS_CTE + """, rows AS (
+    SELECT CAST(record_time AS DATE) AS day, coalesce(route, 'none') AS route, visitor_id
+    FROM routed WHERE visitor_id IS NOT NULL
+)
+SELECT day, route, count(DISTINCT visitor_id) AS visitors, count(*) AS page_views
+FROM rows GROUP BY ALL
+UNION ALL
+SELECT day, 'all' AS route, count(DISTINCT visitor_id) AS visitors, count(*) AS page_views
+FROM rows GROUP BY day"""
+CONVERSION_FUNNEL_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """
+SELECT CAST(record_time AS DATE) AS day, count(DISTINCT visitor_id) AS visitors,
+       count(DISTINCT visitor_id) FILTER (WHERE route = 'click') AS clicked,
+       count(DISTINCT visitor_id) FILTER (WHERE route = 'cart') AS carted,
+       count(DISTINCT visitor_id) FILTER (WHERE route = 'order_attempt') AS attempted,
+       count(DISTINCT visitor_id) FILTER (WHERE route = 'order_complete') AS completed
+FROM routed WHERE visitor_id IS NOT NULL AND route IS NOT NULL GROUP BY ALL"""
+VISITOR_SESSIONS_SQL = ROUTED_PAGE_VIEWS_CTE + """, gaps AS (
+    SELECT visitor_id, record_time, route,
+           CASE WHEN lag(record_time) OVER w IS NULL
+                  OR record_time - lag(record_time) OVER w > INTERVAL 30 MINUTE
+                THEN 1 ELSE 0 END AS opens
+    FROM routed WHERE visitor_id IS NOT NULL
+    WINDOW w AS (PARTITION BY visitor_id ORDER BY record_time)
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY visitor_id ORDER BY record_time, opens DESC
+                               ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM gaps
+)
+SELECT visitor_id, min(record_time) AS session_start, max(record_time) AS session_end,
+       count(*) AS page_views, count(*) FILTER (WHERE route = 'click') AS clicks,
+       bool_or(coalesce(route = 'order_complete', false)) AS ordered
+FROM numbered GROUP BY visitor_id, session_no"""
+SEARCH_CLICK_THROUGH_SQL = ROUTED_PAGE_VIEWS_CTE + """, s AS (
+    SELECT visitor_id, record_time, search_query FROM searches
+    WHERE visitor_id IS NOT NULL AND length(search_query) > 0
+), c AS (
+    SELECT visitor_id, record_time FROM clicks
+    WHERE visitor_id IS NOT NULL AND item_id IS NOT NULL
+), marked AS (
+    SELECT s.search_query,
+           EXISTS (SELECT 1 FROM c WHERE c.visitor_id = s.visitor_id
+                   AND c.record_time > s.record_time
+                   AND c.record_time <= s.record_time + INTERVAL 10 MINUTE) AS followed
+    FROM s
+)
+SELECT search_query, count(*) AS searches, count(*) FILTER (WHERE followed) AS followed,
+       count(*) FILTER (WHERE followed) / count(*) AS rate
+FROM marked GROUP BY search_query"""
+HEAVY_VISITORS_HOURLY_SQL = ROUTED_PAGE_VIEWS_CTE + """, per_visitor AS (
+    SELECT date_trunc('hour', record_time) AS window_start, visitor_id, count(*) AS page_views
+    FROM decoded WHERE visitor_id IS NOT NULL GROUP BY ALL
+)
+SELECT window_start,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY page_views DESC, visitor_id)
+            AS INTEGER) AS rank,
+       visitor_id, page_views,
+       page_views / sum(page_views) OVER (PARTITION BY window_start) AS share
+FROM per_visitor QUALIFY rank <= 10"""
+REFERRER_HOST_COUNTS_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """
+SELECT CAST(record_time AS DATE) AS day,
+       CASE WHEN contains(referrer_url, '://')
+            THEN lower(regexp_extract(split_part(referrer_url, '://', 2), '^[^/?#]*')) END
+           AS host,
+       count(*) AS page_views
+FROM decoded GROUP BY ALL"""
+CLIENT_MIX_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """
+SELECT CAST(record_time AS DATE) AS day, is_app, is_mobile,
+       CASE WHEN visit_count <= 0 THEN '0' WHEN visit_count <= 9 THEN CAST(visit_count AS VARCHAR)
+            ELSE '10+' END AS visit_bucket,
+       count(*) AS page_views, count(DISTINCT visitor_id) AS visitors
+FROM decoded GROUP BY ALL"""
+MESSAGE_LAG_REPORT_SQL = ROUTED_PAGE_VIEWS_CTE + """, lags AS (
+    SELECT event_time, (epoch_us(message_time) - epoch_us(event_time)) / 1000000.0 AS lag
+    FROM decoded WHERE event_time IS NOT NULL
+)
+SELECT date_trunc('hour', event_time) AS window_start, count(*) AS messages,
+       count(*) FILTER (WHERE lag > 60) AS late_1m,
+       count(*) FILTER (WHERE lag > 82800) AS late_23h,
+       max(lag) AS max_lag_seconds
+FROM lags GROUP BY ALL"""

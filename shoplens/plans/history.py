@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import matrix, ranking, routing
 from shoplens.plans import tables
+from shoplens.plans.routes import ITEM_SQL, ROUTE_CASE_SQL
 from shoplens.sources import history
 from shoplens.sources.encode import encode_page_views
 
@@ -71,3 +72,47 @@ def history_matrix_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2-minute sliding visitor-by-item counts over all stored history."""
     return matrix.visitor_item_counts(_all_history_clicks(spark, tables_dir),
                                       time_col="event_time")
+
+
+# Reference SQL (DuckDB dialect) for the history queries.
+_HISTORY_COLUMNS_SQL = """piwik_id, timezone('UTC', "time") AS "time", visit_cnt, is_app,
+       is_mobile, title, url, urlref, date_id"""
+EXTRACT_LOG_DAYS_SQL = f"""
+SELECT {_HISTORY_COLUMNS_SQL} FROM logdata
+WHERE timezone('UTC', "time") >= TIMESTAMP '2020-09-20 00:00:00'
+  AND timezone('UTC', "time") < TIMESTAMP '2020-09-22 00:00:00'"""
+EXTRACT_LOGS_SINCE_SQL = f"""
+SELECT {_HISTORY_COLUMNS_SQL} FROM logdata
+WHERE timezone('UTC', "time") > TIMESTAMP '2020-09-20 00:00:00'"""
+NORMALIZE_HISTORY_ROWS_SQL = """
+SELECT piwik_id AS visitor_id, timezone('UTC', "time") AS event_time,
+       coalesce(visit_cnt, 0) AS visit_count, is_app, is_mobile, title, url,
+       urlref AS referrer_url, date_id AS log_date
+FROM logdata"""
+_HISTORY_CLICKS_CTE = f"""
+WITH clicks AS (
+    SELECT piwik_id AS visitor_id, timezone('UTC', "time") AS event_time, url,
+           {ITEM_SQL} AS item_id
+    FROM logdata
+    WHERE url IS NOT NULL AND "time" IS NOT NULL AND ({ROUTE_CASE_SQL}) = 'click'
+)"""
+HISTORY_HOURLY_RANKING_SQL = _HISTORY_CLICKS_CTE + """, counts AS (
+    SELECT date_trunc('hour', event_time) AS window_start,
+           date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+           item_id, count(*) AS click_count
+    FROM clicks WHERE item_id IS NOT NULL GROUP BY ALL
+)
+SELECT window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY click_count DESC, item_id)
+            AS INTEGER) AS rank,
+       item_id, click_count
+FROM counts QUALIFY rank <= 100"""
+HISTORY_MATRIX_BACKFILL_SQL = _HISTORY_CLICKS_CTE + """, starts AS (
+    SELECT visitor_id, item_id,
+           make_timestamp((epoch_us(event_time) // 60000000 - k) * 60000000) AS window_start
+    FROM clicks, range(2) r(k)
+    WHERE item_id IS NOT NULL AND visitor_id IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 2 MINUTE AS window_end, visitor_id, item_id,
+       count(*) AS click_count
+FROM starts GROUP BY ALL"""

@@ -15,7 +15,8 @@ from shoplens.operators.graph import damped_rank, group_components
 from shoplens.operators.models import als_recommendations, propensity_scores
 from shoplens.operators.pairs import cooccurrence, cosine_top_neighbors
 from shoplens.plans import tables
-from shoplens.plans.matrix import visitor_item_totals, visitor_item_window_counts
+from shoplens.plans.matrix import (VISITOR_ITEM_WINDOW_COUNTS_SQL, visitor_item_totals,
+                                   visitor_item_window_counts)
 
 TRAIN_UNTIL = dt.date(2020, 9, 26)
 
@@ -78,3 +79,12 @@ def purchase_propensity(spark: SparkSession, tables_dir: str,
                         train_until: dt.date = TRAIN_UNTIL) -> DataFrame:
     """Probability that a visitor completes an order on a day after ``train_until``."""
     return propensity_scores(visitor_day_examples(spark, tables_dir), train_until)
+
+
+# Reference SQL (DuckDB dialect) for item pair counts.
+ITEM_PAIR_COOCCURRENCE_SQL = VISITOR_ITEM_WINDOW_COUNTS_SQL.replace(
+    "\nSELECT * FROM cells", """
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS windows
+FROM cells a JOIN cells b
+  ON a.window_start = b.window_start AND a.visitor_id = b.visitor_id AND a.item_id < b.item_id
+GROUP BY ALL""")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import matrix, ranking
 from shoplens.plans import tables
+from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
 ALT_SIZE = "3 hours"
 ALT_SLIDE = "15 minutes"
@@ -61,3 +62,38 @@ def visitor_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("click_count"),
                  F.min("record_time").alias("first_click"),
                  F.max("record_time").alias("last_click")))
+
+
+# Reference SQL (DuckDB dialect) for the matrix queries.
+def _sliding_cells_sql(size_minutes: int, slide_minutes: int) -> str:
+    copies = size_minutes // slide_minutes
+    slide_us = slide_minutes * 60_000_000
+    return ROUTED_PAGE_VIEWS_CTE + f""", starts AS (
+    SELECT visitor_id, item_id,
+           make_timestamp((epoch_us(record_time) // {slide_us} - k) * {slide_us}) AS window_start
+    FROM clicks, range({copies}) r(k)
+    WHERE item_id IS NOT NULL AND visitor_id IS NOT NULL
+), cells AS (
+    SELECT window_start, window_start + INTERVAL {size_minutes} MINUTE AS window_end,
+           visitor_id, item_id, count(*) AS click_count
+    FROM starts GROUP BY ALL
+)"""
+
+
+_CELLS_2M_CTE = _sliding_cells_sql(2, 1)
+VISITOR_ITEM_WINDOW_COUNTS_SQL = _CELLS_2M_CTE + "\nSELECT * FROM cells"
+VISITOR_ITEM_COUNTS_3H_SQL = _sliding_cells_sql(180, 15) + "\nSELECT * FROM cells"
+MATRIX_DOCUMENTS_SQL = _CELLS_2M_CTE + """, vectors AS (
+    SELECT window_start, window_end, visitor_id,
+           '{' || string_agg(to_json(item_id) || ':' || click_count, ',' ORDER BY item_id)
+               || '}' AS items_json
+    FROM cells GROUP BY ALL
+)
+SELECT window_start, window_end,
+       '{' || string_agg(to_json(visitor_id) || ':' || items_json, ',' ORDER BY visitor_id)
+           || '}' AS document
+FROM vectors GROUP BY ALL"""
+VISITOR_ITEM_TOTALS_SQL = ROUTED_PAGE_VIEWS_CTE + """
+SELECT visitor_id, item_id, count(*) AS click_count, min(record_time) AS first_click,
+       max(record_time) AS last_click
+FROM clicks WHERE item_id IS NOT NULL AND visitor_id IS NOT NULL GROUP BY ALL"""

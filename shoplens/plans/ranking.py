@@ -9,6 +9,7 @@ from shoplens.functions.timecols import utc_day
 from shoplens.operators import ranking
 from shoplens.operators.items import item_table
 from shoplens.plans import tables
+from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
 RANKING_DEPTH = 100
 
@@ -95,3 +96,59 @@ def item_first_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_item_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item table: latest title, first and last click time and clicks per item."""
     return item_table(tables.good_clicks(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) for the ranking queries.
+_VALID_CLICKS_CTE = ROUTED_PAGE_VIEWS_CTE + """, valid AS (
+    SELECT * FROM clicks WHERE item_id IS NOT NULL
+), item_counts AS (
+    SELECT date_trunc('hour', record_time) AS window_start,
+           date_trunc('hour', record_time) + INTERVAL 1 HOUR AS window_end,
+           item_id, count(*) AS click_count
+    FROM valid GROUP BY ALL
+), top_items AS (
+    SELECT window_start, window_end,
+           CAST(row_number() OVER (PARTITION BY window_start
+                                   ORDER BY click_count DESC, item_id) AS INTEGER) AS rank,
+           item_id, click_count
+    FROM item_counts QUALIFY rank <= 100
+)"""
+
+HOURLY_ITEM_COUNTS_SQL = _VALID_CLICKS_CTE + "\nSELECT * FROM item_counts"
+HOURLY_TOP_ITEMS_SQL = _VALID_CLICKS_CTE + "\nSELECT * FROM top_items"
+RANKING_DOCUMENTS_SQL = _VALID_CLICKS_CTE + """
+SELECT window_start, window_end,
+       '{' || string_agg(to_json(item_id) || ':' || click_count, ',' ORDER BY rank) || '}'
+           AS document
+FROM top_items GROUP BY ALL"""
+HOURLY_CATEGORY_COUNTS_SQL = _VALID_CLICKS_CTE + """
+SELECT date_trunc('hour', record_time) AS window_start,
+       date_trunc('hour', record_time) + INTERVAL 1 HOUR AS window_end,
+       category_id, count(*) AS click_count
+FROM valid GROUP BY ALL"""
+DAILY_TOP_CATEGORIES_SQL = _VALID_CLICKS_CTE + """, per_day AS (
+    SELECT CAST(record_time AS DATE) AS day, category_id, count(*) AS click_count
+    FROM valid WHERE category_id IS NOT NULL GROUP BY ALL
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY click_count DESC, category_id)
+                 AS INTEGER) AS rank,
+       category_id, click_count
+FROM per_day QUALIFY rank <= 10"""
+RANKING_RANK_CHANGES_SQL = _VALID_CLICKS_CTE + """
+SELECT cur.window_start, cur.item_id, cur.rank, prev.rank AS previous_rank,
+       CAST(prev.rank - cur.rank AS INTEGER) AS change
+FROM top_items cur LEFT JOIN top_items prev
+  ON prev.window_start = cur.window_start - INTERVAL 1 HOUR AND prev.item_id = cur.item_id"""
+ITEM_FIRST_CATEGORY_SQL = _VALID_CLICKS_CTE + """, per_pair AS (
+    SELECT item_id, category_id, count(*) AS clicks
+    FROM valid WHERE category_id IS NOT NULL GROUP BY ALL
+)
+SELECT item_id, category_id, clicks,
+       count(*) OVER (PARTITION BY item_id) AS categories
+FROM per_pair
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY clicks DESC, category_id) = 1"""
+LATEST_ITEM_TITLES_SQL = _VALID_CLICKS_CTE + """
+SELECT item_id,
+       arg_max(title, (record_time, message_time, "partition", "offset")) AS title,
+       min(record_time) AS first_seen, max(record_time) AS last_seen, count(*) AS clicks
+FROM valid GROUP BY item_id"""

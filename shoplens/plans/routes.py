@@ -9,6 +9,7 @@ from shoplens.functions.routing import rules_from_table
 from shoplens.functions.timecols import utc_day
 from shoplens.operators import routing
 from shoplens.plans import tables
+from shoplens.plans.decoding import DECODED_PAGE_VIEWS_CTE
 
 
 def route_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +78,60 @@ def click_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  count_if(F.col("item_id") == "").alias("empty_item"),
                  count_if(F.col("category_id").isNull()).alias("null_category"),
                  count_if(F.col("visitor_id").isNull()).alias("null_visitor")))
+
+
+# Reference SQL (DuckDB dialect) for the routing queries.
+ROUTE_CASE_SQL = """CASE WHEN contains(url, 'm/product.html') THEN 'click'
+              WHEN contains(url, 'm/order.html') THEN 'order_attempt'
+              WHEN contains(url, 'm/order_complete.html') THEN 'order_complete'
+              WHEN contains(url, 'm/basket.html') THEN 'cart'
+              WHEN contains(url, 'm/search.html') THEN 'search' END"""
+ITEM_SQL = """CASE WHEN contains(url, 'branduid=')
+              THEN split_part(split_part(split_part(url, 'branduid=', 2), '&', 1), '#', 1) END"""
+CATEGORY_SQL = """CASE WHEN contains(url, 'xcode=')
+              THEN split_part(split_part(url, 'xcode=', 2), '&', 1) END"""
+SEARCH_TERM_SQL = """CASE WHEN contains(url, 's=')
+              THEN split_part(split_part(url, 's=', 2), '&', 1) END"""
+PAGE_VIEW_COLUMNS_SQL = """topic, "partition", "offset", visitor_id, event_time, visit_count,
+       is_app, is_mobile, title, url, referrer_url, log_date, message_time, record_time"""
+
+ROUTED_PAGE_VIEWS_CTE = DECODED_PAGE_VIEWS_CTE + f""", routed AS (
+    SELECT *, {ROUTE_CASE_SQL} AS route FROM decoded
+), clicks AS (
+    SELECT {PAGE_VIEW_COLUMNS_SQL}, {ITEM_SQL} AS item_id, {CATEGORY_SQL} AS category_id
+    FROM routed WHERE route = 'click'
+), searches AS (
+    SELECT {PAGE_VIEW_COLUMNS_SQL}, {SEARCH_TERM_SQL} AS search_query
+    FROM routed WHERE route = 'search'
+)"""
+
+ROUTE_PAGE_VIEWS_SQL = ROUTED_PAGE_VIEWS_CTE + """
+SELECT topic, "partition", "offset", url, route FROM routed WHERE route IS NOT NULL"""
+CLICK_LOG_SQL = ROUTED_PAGE_VIEWS_CTE + "\nSELECT * FROM clicks"
+VALID_CLICKS_SQL = ROUTED_PAGE_VIEWS_CTE + "\nSELECT * FROM clicks WHERE item_id IS NOT NULL"
+SEARCH_LOG_SQL = ROUTED_PAGE_VIEWS_CTE + "\nSELECT * FROM searches"
+CART_LOG_SQL = ROUTED_PAGE_VIEWS_CTE + f"""
+SELECT {PAGE_VIEW_COLUMNS_SQL} FROM routed WHERE route = 'cart'"""
+ORDER_COMPLETE_LOG_SQL = ROUTED_PAGE_VIEWS_CTE + f"""
+SELECT {PAGE_VIEW_COLUMNS_SQL} FROM routed WHERE route = 'order_complete'"""
+ORDER_ATTEMPT_LOG_SQL = ROUTED_PAGE_VIEWS_CTE + f"""
+SELECT {PAGE_VIEW_COLUMNS_SQL} FROM routed WHERE route = 'order_attempt'"""
+ROUTER_JOB_SQL = ROUTED_PAGE_VIEWS_CTE + f"""
+SELECT {PAGE_VIEW_COLUMNS_SQL}, route, url AS key,
+       CASE WHEN route = 'click' THEN {ITEM_SQL} END AS item_id,
+       CASE WHEN route = 'click' THEN {CATEGORY_SQL} END AS category_id,
+       CASE WHEN route = 'search' THEN {SEARCH_TERM_SQL} END AS search_query
+FROM routed
+WHERE route IN ('click', 'search', 'cart', 'order_complete')
+  AND (route <> 'click' OR ({ITEM_SQL}) IS NOT NULL)"""
+ROUTE_COUNTS_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """
+SELECT CAST(record_time AS DATE) AS day, coalesce(route, 'none') AS route,
+       count(*) AS page_views
+FROM routed GROUP BY ALL"""
+CLICK_QUALITY_REPORT_SQL = ROUTED_PAGE_VIEWS_CTE + """
+SELECT CAST(record_time AS DATE) AS day, count(*) AS clicks,
+       count(*) FILTER (WHERE item_id IS NULL) AS null_item,
+       count(*) FILTER (WHERE item_id = '') AS empty_item,
+       count(*) FILTER (WHERE category_id IS NULL) AS null_category,
+       count(*) FILTER (WHERE visitor_id IS NULL) AS null_visitor
+FROM clicks GROUP BY ALL"""

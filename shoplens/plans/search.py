@@ -9,6 +9,7 @@ from shoplens.functions.text import readable_term
 from shoplens.functions.timecols import hour_start, utc_day
 from shoplens.operators import ranking
 from shoplens.plans import tables
+from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
 
 def hourly_top_search_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -36,3 +37,15 @@ def decoded_search_term_counts(spark: SparkSession, tables_dir: str) -> DataFram
             .groupBy("day", "term")
             .agg(F.sum("searches").cast("bigint").alias("searches"),
                  F.count(F.lit(1)).alias("raw_forms")))
+
+
+# Reference SQL (DuckDB dialect) for the raw search-term ranking.
+HOURLY_TOP_SEARCH_TERMS_SQL = ROUTED_PAGE_VIEWS_CTE + """, counts AS (
+    SELECT date_trunc('hour', record_time) AS window_start, search_query, count(*) AS searches
+    FROM searches WHERE length(search_query) > 0 GROUP BY ALL
+)
+SELECT window_start,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY searches DESC, search_query)
+            AS INTEGER) AS rank,
+       search_query, searches
+FROM counts QUALIFY rank <= 20"""
