@@ -22,3 +22,17 @@ def flatten_window(df: DataFrame, name: str = "window") -> DataFrame:
     rest = [c for c in df.columns if c != name]
     return df.select(F.col(f"{name}.start").alias("window_start"),
                      F.col(f"{name}.end").alias("window_end"), *rest)
+
+
+def assign_event_time(rows: DataFrame, message_time: str = "message_time") -> DataFrame:
+    """Add ``record_time``: the page-view time, or the message time when that is missing.
+
+    Backfills and replays window on this, so re-running them gives the
+    same windows.
+    """
+    return rows.withColumn("record_time", F.coalesce(F.col("event_time"), F.col(message_time)))
+
+
+def assign_processing_time(rows: DataFrame) -> DataFrame:
+    """Add ``record_time`` as the clock time when the row is processed."""
+    return rows.withColumn("record_time", F.current_timestamp())

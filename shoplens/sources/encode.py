@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.messages import window_message_key
 from shoplens.functions.timecols import date_to_epoch_millis, format_utc_seconds
 
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
@@ -59,3 +60,17 @@ def write_messages(messages: DataFrame, sink_format: str, options: dict[str, str
         writer.save()
     else:
         writer.mode(mode).save(path)
+
+
+def backfill_raw(page_views: DataFrame, sink_format: str, options: dict[str, str],
+                 path: str | None = None) -> None:
+    """Bulk-load page views into the raw log as JSON messages with null keys, in one batch."""
+    write_messages(encode_page_views(page_views), sink_format, options, path)
+
+
+def publish_windows(documents: DataFrame, sink_format: str, options: dict[str, str],
+                    path: str | None = None) -> None:
+    """Publish window documents as ``(key, value)`` messages keyed by ``ALL`` and window start."""
+    messages = documents.select(window_message_key(F.col("window_start")).alias("key"),
+                                F.col("document").alias("value"))
+    write_messages(messages, sink_format, options, path)

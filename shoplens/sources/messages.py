@@ -13,7 +13,8 @@ typed page views, the rest carry the first reason that applies:
 * ``no_url``     the ``url`` field is absent or null
 
 Accepted and rejected rows together are exactly the input.  Unknown JSON
-fields are ignored and no text is trimmed or normalised.
+fields are ignored and no text is trimmed or normalised.  Text after the
+closing brace of the object makes the message ``not_json``.
 """
 
 from __future__ import annotations
@@ -92,8 +93,8 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False) -> Dat
                  | (p("visitCount").isNotNull() & visit_count.isNull())
                  | (p("dateId").isNotNull() & log_date.isNull()))
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(REASON_EMPTY))
-              .when(F.col("p").isNull() | p(schemas.CORRUPT_FIELD).isNotNull(),
-                    F.lit(REASON_NOT_JSON))
+              .when(F.col("p").isNull() | p(schemas.CORRUPT_FIELD).isNotNull()
+                    | ~text.rlike(r"\}[ \t\n\r]*\z"), F.lit(REASON_NOT_JSON))
               .when(bad_field, F.lit(REASON_BAD_FIELD))
               .when(p("url").isNull(), F.lit(REASON_NO_URL)))
 

@@ -45,6 +45,8 @@ def test_worked_messages(spark):
         GOOD.replace('"visitCount":3', '"visitCount":"3x"'),
         GOOD.replace('"url":"/m/product.html?branduid=10"', '"url":null'),
         "[1, 2]",
+        GOOD + "x",
+        GOOD + " \n",
     ]
     good, bad = _decode(spark, values)
     assert good[0]["log_date"] == dt.date(2020, 9, 21)
@@ -60,6 +62,7 @@ def test_worked_messages(spark):
     assert bad[9] == "bad_field" and bad[12] == "bad_field" and bad[13] == "bad_field"
     assert bad[10] == "no_url" and bad[14] == "no_url"
     assert good[11]["visit_count"] == 3
+    assert bad[16] == "not_json" and 17 in good
     assert set(good) | set(bad) == set(range(len(values)))
     assert not set(good) & set(bad)
 

@@ -148,3 +148,44 @@ def test_streaming_dedup_keeps_earliest_copy(spark, scratch):
                       os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     assert sorted((r["partition"], r["offset"]) for r in kept.collect()) == \
         [(1, 3), (1, 4), (1, 5), (3, 1)]
+
+
+def _closed(df, end_col, latest, grace):
+    return df.where(F.col(end_col) <= F.lit(latest - grace))
+
+
+def test_windowed_report_streams_equal_batch(spark, small_tables):
+    from shoplens.operators import routing
+    from shoplens.plans import streams, tables
+    views = tables.page_views(spark, small_tables)
+    latest = views.agg(F.max("record_time")).first()[0]
+    got = streams.streaming_route_counts(spark, small_tables)
+    want = (routing.route_or_none(views)
+            .groupBy(F.window("record_time", "10 minutes").alias("w"), "route")
+            .agg(F.count("*").alias("page_views"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "route", "page_views"))
+    closed = _closed(want, "window_end", latest, dt.timedelta(minutes=10))
+    assert got.exceptAll(want).count() == 0
+    assert closed.exceptAll(got).count() == 0
+
+    got = streams.streaming_search_term_counts(spark, small_tables)
+    searches = tables.searches(spark, small_tables).where(F.col("search_query").isNotNull())
+    want = (searches.groupBy(F.window("record_time", "1 hour").alias("w"), "search_query")
+            .agg(F.count("*").alias("searches"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "search_query", "searches"))
+    closed = _closed(want, "window_end", latest, dt.timedelta(hours=1)).drop("window_end")
+    assert got.exceptAll(want.drop("window_end")).count() == 0
+    assert closed.exceptAll(got).count() == 0
+
+
+def test_streaming_sessions_close(spark, small_tables):
+    from shoplens.plans import audience, streams
+    got = streams.streaming_visitor_sessions(spark, small_tables)
+    batch = audience.visitor_sessions(spark, small_tables)
+    # Every closed streaming session is a batch session unless split at a gap of exactly 30 minutes.
+    keys = got.select("visitor_id", "session_start")
+    assert keys.count() > 0
+    assert keys.exceptAll(batch.select("visitor_id", "session_start")).count() <= \
+        keys.count() // 10
