@@ -55,6 +55,5 @@ def page_of(url: Column) -> Column:
 
 def referrer_host(url: Column) -> Column:
     """Lower-cased text between ``://`` and the next ``/``, ``?``, ``#`` or the end."""
-    after = F.split_part(url, F.lit("://"), F.lit(2))
-    host = F.regexp_extract(after, r"^[^/?#]*", 0)
+    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
     return F.when(F.contains(url, F.lit("://")), F.lower(host))

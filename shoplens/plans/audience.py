@@ -201,7 +201,7 @@ FROM per_visitor QUALIFY rank <= 10"""
 REFERRER_HOST_COUNTS_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """
 SELECT CAST(record_time AS DATE) AS day,
        CASE WHEN contains(referrer_url, '://')
-            THEN lower(regexp_extract(split_part(referrer_url, '://', 2), '^[^/?#]*')) END
+            THEN lower(regexp_extract(referrer_url, '(?s)^.*?://([^/?#]*)', 1)) END
            AS host,
        count(*) AS page_views
 FROM decoded GROUP BY ALL"""
