@@ -9,7 +9,7 @@ from shoplens.functions.routing import rules_from_table
 from shoplens.functions.timecols import utc_day
 from shoplens.operators import routing
 from shoplens.plans import tables
-from shoplens.plans.decoding import DECODED_PAGE_VIEWS_CTE
+from shoplens.plans.decoding import CATEGORY_SQL, DECODED_PAGE_VIEWS_CTE, ITEM_SQL
 
 
 def route_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +86,6 @@ ROUTE_CASE_SQL = """CASE WHEN contains(url, 'm/product.html') THEN 'click'
               WHEN contains(url, 'm/order_complete.html') THEN 'order_complete'
               WHEN contains(url, 'm/basket.html') THEN 'cart'
               WHEN contains(url, 'm/search.html') THEN 'search' END"""
-ITEM_SQL = """CASE WHEN contains(url, 'branduid=')
-              THEN split_part(split_part(split_part(url, 'branduid=', 2), '&', 1), '#', 1) END"""
-CATEGORY_SQL = """CASE WHEN contains(url, 'xcode=')
-              THEN split_part(split_part(url, 'xcode=', 2), '&', 1) END"""
 SEARCH_TERM_SQL = """CASE WHEN contains(url, 's=')
               THEN split_part(split_part(url, 's=', 2), '&', 1) END"""
 PAGE_VIEW_COLUMNS_SQL = """topic, "partition", "offset", visitor_id, event_time, visit_count,

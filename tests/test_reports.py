@@ -437,3 +437,34 @@ def test_item_table_merge_equals_whole(spark, small_tables, scratch):
     merge_into_item_table(spark, table, late, exists=True)
     stored = read_item_report(spark, table)
     assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+
+
+def test_rejected_reasons_daily(spark, case):
+    tables_dir, _ = case
+    want = collections.Counter()
+    for table in ("log_messages", "click_log_messages"):
+        msgs = {(m["topic"], m["partition"], m["offset"]): m
+                for m in brute.load_messages(f"{tables_dir}/{table}.parquet")}
+        _, rejects = brute.decoded_rows(f"{tables_dir}/{table}.parquet",
+                                        table == "click_log_messages")
+        for pos, reason in rejects:
+            want[(msgs[pos]["timestamp"].date(), pos[0], reason)] += 1
+    got = {(r["day"], r["topic"], r["reason"]): r["messages"]
+           for r in decoding.rejected_reasons_daily(spark, tables_dir).collect()}
+    assert got == dict(want)
+
+
+def test_click_log_audit(spark, case):
+    tables_dir, _ = case
+    rows, _ = brute.decoded_rows(f"{tables_dir}/click_log_messages.parquet", True)
+    want = collections.defaultdict(lambda: [0] * 5)
+    for r in rows:
+        w = want[r["record_time"].date()]
+        w[0] += 1
+        w[1] += r["item_id"] != brute.item(r["url"])
+        w[2] += r["category_id"] != brute.category(r["url"])
+        w[3] += r["item_id"] is None
+        w[4] += r["item_id"] == ""
+    got = {r["day"]: list(r)[1:] for r in decoding.click_log_audit_daily(spark, tables_dir)
+           .collect()}
+    assert got == dict(want)
