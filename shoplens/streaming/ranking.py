@@ -70,14 +70,15 @@ def merge_ranking_batch(spark: SparkSession, changed: DataFrame, table_path: str
 
 
 def start_live_ranking(spark: SparkSession, click_messages: DataFrame, out_dir: str,
-                       checkpoint_dir: str, n: int = 100,
-                       trigger: dict | None = None) -> list[StreamingQuery]:
+                       checkpoint_dir: str, n: int = 100, trigger: dict | None = None,
+                       publish_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Start the ranking query and the click-log quarantine.
 
-    ``out_dir/ranking`` holds the latest document per hour (upserted),
-    ``out_dir/published/batch=<id>`` the documents published by each batch
-    as ``(key, value)`` messages, and ``out_dir/rejected`` undecodable
-    click-log messages.
+    ``out_dir/ranking`` holds the latest document per hour (upserted) and
+    ``out_dir/rejected`` undecodable click-log messages.  Each batch
+    publishes the documents it changed as ``(key, value)`` messages: to
+    ``out_dir/published/batch=<id>``, or, when ``publish_options`` name a
+    Kafka cluster and ``topic``, to that topic.
     """
     decoded = decode_messages(click_messages, with_click_fields=True)
     clicks = accepted(decoded, with_click_fields=True).where(F.col("item_id").isNotNull())
@@ -88,8 +89,12 @@ def start_live_ranking(spark: SparkSession, click_messages: DataFrame, out_dir:
         if changed.isEmpty():
             return
         documents = merge_ranking_batch(spark, changed, table_path, n)
-        (documents.select(F.col("message_key").alias("key"), F.col("document").alias("value"))
-         .write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}"))
+        published = documents.select(F.col("message_key").alias("key"),
+                                     F.col("document").alias("value"))
+        if publish_options:
+            published.write.format("kafka").options(**publish_options).save()
+        else:
+            published.write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}")
 
     counts = (running_item_counts(clicks).writeStream.outputMode("update")
               .foreachBatch(publish)

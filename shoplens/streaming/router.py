@@ -46,17 +46,24 @@ def routed_messages(page_views: DataFrame) -> DataFrame:
 
 
 def start_router(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint_dir: str,
-                 trigger: dict | None = None) -> list[StreamingQuery]:
+                 trigger: dict | None = None, sink_format: str = "parquet",
+                 sink_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Start the routing and quarantine queries over a raw message stream.
 
-    Routed logs go to ``out_dir/routes/route=<route>/``, rejected messages
-    to ``out_dir/rejected/``.
+    With a file format, routed logs go to ``out_dir/routes/route=<route>/``;
+    with ``kafka`` (``sink_options`` holding ``kafka.bootstrap.servers``),
+    each route goes to its own topic (ClickLog, SearchLog, CartLog,
+    OrderCompleteLog).  Rejected messages always go to ``out_dir/rejected/``.
     """
     decoded = decode_messages(messages)
-    routes = (routed_messages(accepted(decoded)).writeStream.format("parquet")
-              .partitionBy("route")
-              .option("checkpointLocation", f"{checkpoint_dir}/routes")
-              .option("path", f"{out_dir}/routes"))
+    routed = routed_messages(accepted(decoded))
+    if sink_format == "kafka":
+        routes = (routed.select("key", "value", "topic").writeStream.format("kafka")
+                  .options(**(sink_options or {})))
+    else:
+        routes = (routed.writeStream.format(sink_format).partitionBy("route")
+                  .options(**(sink_options or {})).option("path", f"{out_dir}/routes"))
+    routes = routes.option("checkpointLocation", f"{checkpoint_dir}/routes")
     quarantine = (rejected(decoded).writeStream.format("parquet")
                   .option("checkpointLocation", f"{checkpoint_dir}/rejected")
                   .option("path", f"{out_dir}/rejected"))
