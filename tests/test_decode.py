@@ -12,6 +12,7 @@ from shoplens import schemas
 from shoplens.sources.messages import decode_clicks, decode_page_views
 from tests import brute
 
+# A page-view message made up for the test; the cases below corrupt it on purpose.
 GOOD = ('{"piwikId":"u1","time":"2020-09-21 10:00:05","visitCount":3,"isApp":"0",'
         '"isMobile":"1","title":"운동화","url":"/m/product.html?branduid=10","urlref":null,'
         '"dateId":1600646400000}')

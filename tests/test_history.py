@@ -24,6 +24,7 @@ IN_SINCE = [False, False, True, True, True, True]
 
 
 def _rows():
+    """History rows made up for the test, placed around two midnights."""
     out = []
     for i, t in enumerate(TIMES):
         moment = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")

@@ -12,7 +12,8 @@ from shoplens.operators import routing
 from shoplens.plans import routes
 from tests import brute
 
-# (url, route, item_id, category_id, search_query); "-" means the table has no such column.
+# URLs made up for the test: (url, route, item_id, category_id, search_query);
+# "-" means the table has no such column.
 CASES = [
     ("/m/product.html?branduid=10&xcode=001", "click", "10", "001", "-"),
     ("/m/product.html?branduid=10#review", "click", "10", None, "-"),

@@ -20,6 +20,7 @@ DAY = dt.datetime(2020, 9, 21)
 
 
 def _click_message(offset, clock, item, visitor="u1"):
+    """A click-log message made up for the test."""
     t = DAY + dt.timedelta(hours=int(clock[:2]), minutes=int(clock[3:5]),
                            seconds=int(clock[6:]))
     record = {"piwikId": visitor, "time": t.strftime("%Y-%m-%d %H:%M:%S"), "visitCount": 1,
