@@ -3,10 +3,10 @@
 History lives in a relational table (``logdata``) or in a parquet copy of
 it.  ``HistorySource`` hides the difference: both read whole UTC days as
 half-open ranges ``[day, day + 1)``, so a row at exactly midnight belongs
-to the day it starts.  Over JDBC every day becomes one partition with its
-own pushed-down predicate; over parquet every day is a scan whose range
-filter reaches the reader, which skips row groups and date partitions
-outside it.
+to the day it starts.  Over JDBC every day is read as hour slices, each a
+partition with its own pushed-down range predicate, so one busy day is read
+by many tasks; over parquet every day is a scan whose range filter reaches
+the reader, which skips row groups and date partitions outside it.
 """
 
 from __future__ import annotations
@@ -71,11 +71,21 @@ class HistorySource:
         return (f"{col} >= {{ts '{_ts_literal(start)}'}} "
                 f"AND {col} < {{ts '{_ts_literal(end)}'}}")
 
-    def read_days(self, spark: SparkSession,
-                  days: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
-        """One read per UTC day, as a single DataFrame."""
+    def read_days(self, spark: SparkSession, days: list[tuple[dt.datetime, dt.datetime]],
+                  slices_per_day: int = 24) -> DataFrame:
+        """One read per UTC day, as a single DataFrame.
+
+        Over JDBC each day is further cut into ``slices_per_day`` equal time
+        ranges, each its own partition and database query, so a busy day
+        does not land in one task.
+        """
         if self.kind == "jdbc":
-            predicates = [self._range_predicate(s, e) for s, e in days]
+            predicates = []
+            for start, end in days:
+                step = (end - start) / slices_per_day
+                for i in range(slices_per_day):
+                    predicates.append(self._range_predicate(start + i * step,
+                                                            start + (i + 1) * step))
             return spark.read.jdbc(self.url, self.table, predicates=predicates,
                                    properties=self.properties)
         table = self.read(spark)

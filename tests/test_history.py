@@ -55,9 +55,14 @@ def test_day_slices_over_jdbc(spark):
     source = HistorySource(kind="jdbc", url=url, table="logdata",
                            properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     _check(spark, source)
-    # One partition per day: the predicates reach the database.
+    # One partition per hour of each day: the predicates reach the database.
     days = extract_log_days(spark, source, dt.date(2020, 9, 21), 1)
-    assert days.rdd.getNumPartitions() == 2
+    assert days.rdd.getNumPartitions() == 48
+    whole_days = source.read_days(spark, [(dt.datetime(2020, 9, 20), dt.datetime(2020, 9, 21)),
+                                          (dt.datetime(2020, 9, 21), dt.datetime(2020, 9, 22))],
+                                  slices_per_day=1)
+    assert whole_days.rdd.getNumPartitions() == 2
+    assert whole_days.count() == days.count() == sum(IN_DAYS)
 
 
 def test_parquet_day_filters_reach_the_scan(spark, small_tables):
