@@ -27,7 +27,6 @@ DEFAULT_RULES: tuple[Rule, ...] = (
     Rule("m/search.html", "search"),
 )
 
-ROUTES = ("click", "order_attempt", "order_complete", "cart", "search")
 NO_ROUTE = "none"
 
 # A rule list is turned into one expression, so it must stay small.

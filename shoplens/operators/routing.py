@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens import schemas
 from shoplens.functions.routing import DEFAULT_RULES, NO_ROUTE, route_column
 from shoplens.functions.urls import category_from_url, item_from_url, search_term_from_url
 
@@ -101,8 +100,3 @@ def router_output(page_views: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
         F.when(F.col("route") == "search", search_term_from_url(url)).alias("search_query"))
     return out.where(F.col("route").isin(*PUBLISHED_ROUTES)
                      & (~is_click | F.col("item_id").isNotNull()))
-
-
-def page_view_columns(df: DataFrame) -> list[str]:
-    """Decoded page-view columns present in ``df``, in schema order."""
-    return [c for c in schemas.DECODED_COLUMNS if c in df.columns]

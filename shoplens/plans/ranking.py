@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.timecols import utc_day
 from shoplens.operators import ranking
 from shoplens.operators.items import item_table
+from shoplens.operators.windows import assign_processing_time
 from shoplens.plans import tables
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
@@ -47,9 +48,8 @@ def click_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wallclock_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid clicks per item and hour of processing time (the clock when counted)."""
-    clicks = tables.good_clicks(spark, tables_dir).withColumn("processed_at",
-                                                              F.current_timestamp())
-    return ranking.item_counts(clicks, time_col="processed_at")
+    clicks = assign_processing_time(tables.good_clicks(spark, tables_dir))
+    return ranking.item_counts(clicks)
 
 
 def hourly_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

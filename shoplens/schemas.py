@@ -56,5 +56,3 @@ PAGE_VIEW_COLUMNS = ["visitor_id", "event_time", "visit_count", "is_app", "is_mo
 POSITION_COLUMNS = ["topic", "partition", "offset"]
 DECODED_COLUMNS = POSITION_COLUMNS + PAGE_VIEW_COLUMNS + ["message_time", "record_time"]
 CLICK_COLUMNS = DECODED_COLUMNS + ["item_id", "category_id"]
-SEARCH_COLUMNS = DECODED_COLUMNS + ["search_query"]
-REJECT_COLUMNS = POSITION_COLUMNS + ["message_time", "value", "reason"]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplens import schemas
 from shoplens.sources.messages import read_message_stream
 
 
@@ -50,6 +49,3 @@ def as_messages(df: DataFrame, key, value, topic, timestamp="message_time") -> D
         topic.alias("topic"), F.col("partition"), F.col("offset"),
         F.col(timestamp).alias("timestamp"), F.lit(0).alias("timestampType"),
         *[c for c in df.columns if c == "route"])
-
-
-MESSAGE_COLUMNS = [f.name for f in schemas.MESSAGE.fields]

@@ -99,3 +99,12 @@ def test_decoding_has_no_python_udf(spark, small_tables):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
     assert good.where(F.col("record_time").isNull()).count() == 0
+
+
+def test_event_time_falls_back_to_message_time(spark):
+    from shoplens.operators.windows import assign_event_time
+    df = spark.createDataFrame(
+        [(dt.datetime(2020, 9, 21, 10), MSG_TIME), (None, MSG_TIME)],
+        "event_time timestamp, message_time timestamp")
+    got = [r["record_time"] for r in assign_event_time(df).collect()]
+    assert got == [dt.datetime(2020, 9, 21, 10), MSG_TIME]
