@@ -42,14 +42,17 @@ def search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cart_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basket page views of the raw log, fields unchanged."""
     return routing.cart_log(tables.routed_page_views(spark, tables_dir))
 
 
 def order_complete_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed-order page views of the raw log, fields unchanged."""
     return routing.order_complete_log(tables.routed_page_views(spark, tables_dir))
 
 
 def order_attempt_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkout page views of the raw log, fields unchanged."""
     return routing.order_attempt_log(tables.routed_page_views(spark, tables_dir))
 
 
