@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import matrix, ranking
 from shoplens.plans import tables
+from shoplens.plans.decoding import DECODED_CLICK_MESSAGES_CTE
+from shoplens.plans.ranking import WINDOW_KEY_SQL
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
 ALT_SIZE = "3 hours"
@@ -65,13 +67,14 @@ def visitor_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the matrix queries.
-def _sliding_cells_sql(size_minutes: int, slide_minutes: int) -> str:
+def _sliding_cells_sql(size_minutes: int, slide_minutes: int,
+                       prefix: str = ROUTED_PAGE_VIEWS_CTE, source: str = "clicks") -> str:
     copies = size_minutes // slide_minutes
     slide_us = slide_minutes * 60_000_000
-    return ROUTED_PAGE_VIEWS_CTE + f""", starts AS (
+    return prefix + f""", starts AS (
     SELECT visitor_id, item_id,
            make_timestamp((epoch_us(record_time) // {slide_us} - k) * {slide_us}) AS window_start
-    FROM clicks, range({copies}) r(k)
+    FROM {source}, range({copies}) r(k)
     WHERE item_id IS NOT NULL AND visitor_id IS NOT NULL
 ), cells AS (
     SELECT window_start, window_start + INTERVAL {size_minutes} MINUTE AS window_end,
@@ -80,19 +83,28 @@ def _sliding_cells_sql(size_minutes: int, slide_minutes: int) -> str:
 )"""
 
 
-_CELLS_2M_CTE = _sliding_cells_sql(2, 1)
-VISITOR_ITEM_WINDOW_COUNTS_SQL = _CELLS_2M_CTE + "\nSELECT * FROM cells"
-VISITOR_ITEM_COUNTS_3H_SQL = _sliding_cells_sql(180, 15) + "\nSELECT * FROM cells"
-MATRIX_DOCUMENTS_SQL = _CELLS_2M_CTE + """, vectors AS (
+_MATRIX_DOCUMENTS_TAIL = """, vectors AS (
     SELECT window_start, window_end, visitor_id,
            '{' || string_agg(to_json(item_id) || ':' || click_count, ',' ORDER BY item_id)
                || '}' AS items_json
     FROM cells GROUP BY ALL
-)
-SELECT window_start, window_end,
-       '{' || string_agg(to_json(visitor_id) || ':' || items_json, ',' ORDER BY visitor_id)
-           || '}' AS document
-FROM vectors GROUP BY ALL"""
+), documents AS (
+    SELECT window_start, window_end,
+           '{' || string_agg(to_json(visitor_id) || ':' || items_json, ',' ORDER BY visitor_id)
+               || '}' AS document
+    FROM vectors GROUP BY ALL
+)"""
+_CELLS_2M_CTE = _sliding_cells_sql(2, 1)
+VISITOR_ITEM_WINDOW_COUNTS_SQL = _CELLS_2M_CTE + "\nSELECT * FROM cells"
+VISITOR_ITEM_COUNTS_3H_SQL = _sliding_cells_sql(180, 15) + "\nSELECT * FROM cells"
+MATRIX_DOCUMENTS_SQL = _CELLS_2M_CTE + _MATRIX_DOCUMENTS_TAIL + "\nSELECT * FROM documents"
+MATRIX_DOCUMENTS_3H_SQL = (_sliding_cells_sql(180, 15) + _MATRIX_DOCUMENTS_TAIL
+                           + "\nSELECT * FROM documents")
+MATRIX_MESSAGES_SQL = _CELLS_2M_CTE + _MATRIX_DOCUMENTS_TAIL + f"""
+SELECT {WINDOW_KEY_SQL} AS key, document AS value FROM documents"""
+CLICK_MATRIX_JOB_SQL = (_sliding_cells_sql(2, 1, DECODED_CLICK_MESSAGES_CTE, "decoded")
+                        + _MATRIX_DOCUMENTS_TAIL + f"""
+SELECT window_start, window_end, document, {WINDOW_KEY_SQL} AS message_key FROM documents""")
 VISITOR_ITEM_TOTALS_SQL = ROUTED_PAGE_VIEWS_CTE + """
 SELECT visitor_id, item_id, count(*) AS click_count, min(record_time) AS first_click,
        max(record_time) AS last_click

@@ -10,6 +10,7 @@ from shoplens.operators import ranking
 from shoplens.operators.items import item_table
 from shoplens.operators.windows import assign_processing_time
 from shoplens.plans import tables
+from shoplens.plans.decoding import DECODED_CLICK_MESSAGES_CTE
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
 RANKING_DEPTH = 100
@@ -152,3 +153,28 @@ SELECT item_id,
        arg_max(title, (record_time, message_time, "partition", "offset")) AS title,
        min(record_time) AS first_seen, max(record_time) AS last_seen, count(*) AS clicks
 FROM valid GROUP BY item_id"""
+
+# Message key: 'ALL' then the window start in epoch milliseconds, 8 bytes big-endian.
+WINDOW_KEY_SQL = "'ALL'::BLOB || unhex(lpad(printf('%X', epoch_ms(window_start)), 16, '0'))"
+_DOCUMENTS_SQL = """
+SELECT window_start, window_end,
+       '{' || string_agg(to_json(item_id) || ':' || click_count, ',' ORDER BY rank) || '}'
+           AS document
+FROM top_items GROUP BY ALL"""
+RANKING_MESSAGES_SQL = _VALID_CLICKS_CTE + f""", documents AS ({_DOCUMENTS_SQL}
+)
+SELECT {WINDOW_KEY_SQL} AS key, document AS value FROM documents"""
+CLICK_RANKING_JOB_SQL = DECODED_CLICK_MESSAGES_CTE + f""", item_counts AS (
+    SELECT date_trunc('hour', record_time) AS window_start,
+           date_trunc('hour', record_time) + INTERVAL 1 HOUR AS window_end,
+           item_id, count(*) AS click_count
+    FROM decoded WHERE item_id IS NOT NULL GROUP BY ALL
+), top_items AS (
+    SELECT window_start, window_end,
+           row_number() OVER (PARTITION BY window_start ORDER BY click_count DESC, item_id)
+               AS rank,
+           item_id, click_count
+    FROM item_counts QUALIFY rank <= 100
+), documents AS ({_DOCUMENTS_SQL}
+)
+SELECT window_start, window_end, document, {WINDOW_KEY_SQL} AS message_key FROM documents"""
