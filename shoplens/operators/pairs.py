@@ -1,6 +1,6 @@
-"""Item pairs that share a group: co-occurrence counts and cosine similarity.
+"""Item pairs that share a group: co-occurrence counts.
 
-Both results sum a contribution over every group (a visitor in a window,
+The result sums a contribution over every group (a visitor in a window,
 or a visitor over the whole log) for every unordered pair of distinct
 items the group holds, so a group of s items contributes s(s-1)/2 pair
 terms.  A crawler that sweeps the catalogue forms one very large group;
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 256
@@ -63,33 +63,3 @@ def cooccurrence(cells: DataFrame, group_cols: Sequence[str] = ("window_start",
     members = cells.select(*group_cols, "item_id").distinct()
     return (group_pairs(members, group_cols, block_size=block_size)
             .select("item_a", "item_b", F.col("total").cast("bigint").alias("windows")))
-
-
-def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visitor_id",
-                         block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each item's ``n`` most similar items by cosine of their per-visitor click vectors.
-
-    Items sharing no visitor have similarity 0 and are never listed.
-    Neighbours are ordered by similarity, compared exactly as the rational
-    dot^2 / |b|^2 (|a| is fixed per item), then by item id.
-    """
-    members = totals.select(group_col, "item_id", F.col("click_count").cast("bigint"))
-    dots = group_pairs(members, [group_col], weight_col="click_count", block_size=block_size)
-    squares = (members.groupBy("item_id")
-               .agg(F.sum(F.col("click_count") * F.col("click_count")).alias("ss")))
-    both = (dots.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("neighbor_id"),
-                        F.col("total").alias("dot"))
-            .unionByName(dots.select(F.col("item_b").alias("item_id"),
-                                     F.col("item_a").alias("neighbor_id"),
-                                     F.col("total").alias("dot"))))
-    a_sq = squares.select("item_id", F.col("ss").alias("ss_a"))
-    b_sq = squares.select(F.col("item_id").alias("neighbor_id"), F.col("ss").alias("ss_b"))
-    scored = (both.join(a_sq, "item_id").join(b_sq, "neighbor_id")
-              .withColumn("order_key", (F.col("dot") * F.col("dot")).cast("decimal(24,0)")
-                          / F.col("ss_b").cast("decimal(14,0)"))
-              .withColumn("similarity", F.col("dot") / (F.sqrt("ss_a") * F.sqrt("ss_b"))))
-    order = Window.partitionBy("item_id").orderBy(F.col("order_key").desc(),
-                                                  F.col("neighbor_id"))
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select("item_id", "neighbor_id", F.col("rank").cast("int").alias("rank"),
-                    "similarity"))

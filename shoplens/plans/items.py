@@ -13,7 +13,8 @@ from shoplens.functions.urls import item_from_url, page_of
 from shoplens.operators import routing
 from shoplens.operators.graph import damped_rank, group_components
 from shoplens.operators.models import als_recommendations, propensity_scores
-from shoplens.operators.pairs import cooccurrence, cosine_top_neighbors
+from shoplens.operators.pairs import cooccurrence
+from shoplens.operators.similarity import cosine_top_neighbors
 from shoplens.plans import tables
 from shoplens.plans.matrix import (VISITOR_ITEM_WINDOW_COUNTS_SQL, visitor_item_totals,
                                    visitor_item_window_counts)

@@ -84,6 +84,14 @@ def test_similarity_top10(spark, tables_dir):
         assert got[k][0] == rank and math.isclose(got[k][1], sim, rel_tol=1e-12)
 
 
+def test_similarity_blocks_agree(spark, tables_dir):
+    from shoplens.operators.similarity import cosine_top_neighbors
+    totals = matrix.visitor_item_totals(spark, tables_dir)
+    small = cosine_top_neighbors(totals, n=10, block_size=64)
+    whole = items.item_similarity_top10(spark, tables_dir)
+    assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
+
+
 def test_components(spark, tables_dir):
     cells = matrix.visitor_item_window_counts(spark, tables_dir).collect()
     parent = {}
