@@ -1,14 +1,12 @@
 """Item pairs that share a group: co-occurrence counts.
 
-The result sums a contribution over every group (a visitor in a window,
-or a visitor over the whole log) for every unordered pair of distinct
-items the group holds, so a group of s items contributes s(s-1)/2 pair
-terms.  A crawler that sweeps the catalogue forms one very large group;
-to keep that work off a single task, every group is cut into blocks of at
-most about ``block_size`` items (by a hash of the item) and pairs are
-formed per pair of blocks.  A join key then holds at most two blocks, so
-no task builds more than about ``block_size ** 2`` pair terms for one key,
-and the pair terms are summed map-side right after the join.
+Every group (a visitor in a matrix window) holding both items of a pair
+adds one to the pair's count.  The counts are the off-diagonal entries of
+the item-by-item product of the binary group-by-item matrix, computed as a
+blocked product (``block_pair_totals``): numpy accumulates each pair of
+item blocks, so a crawler window holding many items adds to a dense block
+instead of producing one row per item pair, and only the resulting pairs
+leave the task.
 """
 
 from __future__ import annotations
@@ -18,48 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_SIZE = 256
+from shoplens.operators.similarity import block_pair_totals
 
-
-def _with_blocks(members: DataFrame, group_cols: Sequence[str], item_col: str,
-                 block_size: int) -> DataFrame:
-    """Add ``blocks`` (blocks of the item's group) and ``block`` (the item's block)."""
-    sizes = members.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("size"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(block_size))).cast("int")
-    return (members.join(sizes, list(group_cols))
-            .withColumn("blocks", blocks)
-            .withColumn("block", F.pmod(F.xxhash64(item_col), F.col("blocks")).cast("int")))
-
-
-def group_pairs(members: DataFrame, group_cols: Sequence[str], item_col: str = "item_id",
-                weight_col: str | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Sum of weight products over groups for each unordered pair ``item_a < item_b``.
-
-    ``members`` has one row per (group, item).  Without ``weight_col`` every
-    term is 1, so the result counts the groups that hold both items.
-    """
-    weight = F.col(weight_col) if weight_col else F.lit(1)
-    base = _with_blocks(members.select(*group_cols, item_col, weight.alias("w")),
-                        group_cols, item_col, block_size)
-    # Left copies: block i paired with every block j >= i; right copies: j with every i <= j.
-    left = (base.withColumn("j", F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)))
-            .select(*group_cols, F.col("block").alias("i"), "j",
-                    F.col(item_col).alias("a"), F.col("w").alias("wa")))
-    right = (base.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("block"))))
-             .select(*group_cols, "i", F.col("block").alias("j"),
-                     F.col(item_col).alias("b"), F.col("w").alias("wb")))
-    keys = list(group_cols) + ["i", "j"]
-    joined = left.join(right, keys).where(
-        (F.col("a") != F.col("b")) & ((F.col("i") < F.col("j")) | (F.col("a") < F.col("b"))))
-    return (joined.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"),
-                          (F.col("wa") * F.col("wb")).alias("term"))
-            .groupBy("item_a", "item_b")
-            .agg(F.sum("term").alias("total")))
+BLOCK_SIZE = 1024
 
 
 def cooccurrence(cells: DataFrame, group_cols: Sequence[str] = ("window_start", "visitor_id"),
                  block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Number of groups holding both items, per unordered item pair."""
-    members = cells.select(*group_cols, "item_id").distinct()
-    return (group_pairs(members, group_cols, block_size=block_size)
-            .select("item_a", "item_b", F.col("total").cast("bigint").alias("windows")))
+    """Number of groups holding both items, per unordered item pair (``item_a < item_b``)."""
+    members = (cells.select(F.to_json(F.struct(*group_cols)).alias("v"), "item_id")
+               .distinct()
+               .withColumn("c", F.lit(1).cast("bigint")))
+    return (block_pair_totals(members, block_size)
+            .select("item_a", "item_b", F.col("total").alias("windows")))

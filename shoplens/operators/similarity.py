@@ -78,18 +78,7 @@ def _row_candidates(dots: np.ndarray, ss_cols: np.ndarray, id_rank_cols: np.ndar
 
 def _candidates_for(n: int):
     def candidates(group: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(group["lo"].iloc[0]), int(group["hi"].iloc[0])
-        side_a = group[group["block"] == lo]
-        side_b = group[group["block"] == hi]
-        items_a = side_a.drop_duplicates("item_id")[["item_id", "ss"]].reset_index(drop=True)
-        items_b = side_b.drop_duplicates("item_id")[["item_id", "ss"]].reset_index(drop=True)
-        pos_a = pd.Series(np.arange(len(items_a)), index=items_a["item_id"])
-        pos_b = pd.Series(np.arange(len(items_b)), index=items_b["item_id"])
-        side_a = side_a.assign(pos=side_a["item_id"].map(pos_a).to_numpy())
-        side_b = side_b.assign(pos=side_b["item_id"].map(pos_b).to_numpy())
-        dots = _block_dots(side_a, side_b, len(items_a), len(items_b))
-        if lo == hi:
-            np.fill_diagonal(dots, 0)
+        same, items_a, items_b, dots = _block_sides(group)
         ss_a = items_a["ss"].to_numpy()
         ss_b = items_b["ss"].to_numpy()
         parts = []
@@ -100,7 +89,7 @@ def _candidates_for(n: int):
             "item_id": items_a["item_id"].to_numpy()[rows],
             "neighbor_id": items_b["item_id"].to_numpy()[cols],
             "dot": dots[rows, cols], "ss_a": ss_a[rows], "ss_b": ss_b[cols]}))
-        if lo != hi:
+        if not same:
             cols_t, rows_t = _row_candidates(dots.T, ss_a.astype(np.float64), rank_a, n)
             parts.append(pd.DataFrame({
                 "item_id": items_b["item_id"].to_numpy()[cols_t],
@@ -110,6 +99,68 @@ def _candidates_for(n: int):
     return candidates
 
 
+def block_entries(members: DataFrame, block_size: int) -> DataFrame:
+    """Route (v, item_id, c, ss) entries to every (block, block) group they take part in.
+
+    Items get dense ids cut into blocks; an entry of group ``v`` in block I
+    goes to group (min(I, J), max(I, J)) for every block J that ``v``
+    touches, so each block pair sees all groups that touch both blocks.
+    """
+    index = dense_index(members, "item_id", "idx")
+    entries = (members.join(index, "item_id")
+               .withColumn("block", (F.col("idx") / block_size).cast("int")))
+    group_blocks = entries.groupBy("v").agg(F.collect_set("block").alias("blocks"))
+    return (entries.join(group_blocks, "v")
+            .select("v", "item_id", "c", "ss", "block", F.explode("blocks").alias("other"))
+            .select("v", "item_id", "c", "ss", "block",
+                    F.least("block", "other").alias("lo"),
+                    F.greatest("block", "other").alias("hi")))
+
+
+def _block_sides(group: pd.DataFrame):
+    """Split a block-pair group into its two sides with local item positions."""
+    lo, hi = int(group["lo"].iloc[0]), int(group["hi"].iloc[0])
+    side_a = group[group["block"] == lo]
+    side_b = group[group["block"] == hi]
+    items_a = side_a.drop_duplicates("item_id")[["item_id", "ss"]].reset_index(drop=True)
+    items_b = side_b.drop_duplicates("item_id")[["item_id", "ss"]].reset_index(drop=True)
+    pos_a = pd.Series(np.arange(len(items_a)), index=items_a["item_id"])
+    pos_b = pd.Series(np.arange(len(items_b)), index=items_b["item_id"])
+    side_a = side_a.assign(pos=side_a["item_id"].map(pos_a).to_numpy())
+    side_b = side_b.assign(pos=side_b["item_id"].map(pos_b).to_numpy())
+    dots = _block_dots(side_a, side_b, len(items_a), len(items_b))
+    if lo == hi:
+        np.fill_diagonal(dots, 0)
+    return lo == hi, items_a, items_b, dots
+
+
+def _pair_counts(group: pd.DataFrame) -> pd.DataFrame:
+    """Every item pair with a positive product sum in this block pair, smaller id first."""
+    same, items_a, items_b, dots = _block_sides(group)
+    ids_a = items_a["item_id"].to_numpy()
+    ids_b = items_b["item_id"].to_numpy()
+    mask = dots > 0
+    if same:
+        mask &= ids_a[:, None] < ids_b[None, :]
+    rows, cols = np.nonzero(mask)
+    first, second = ids_a[rows], ids_b[cols]
+    swap = first > second
+    return pd.DataFrame({"item_a": np.where(swap, second, first),
+                         "item_b": np.where(swap, first, second),
+                         "total": dots[rows, cols]})
+
+
+def block_pair_totals(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Sum over groups of ``c(v, a) * c(v, b)`` for every item pair ``item_a < item_b``.
+
+    ``members`` has one row per (group ``v``, ``item_id``) with weight ``c``.
+    """
+    with_ss = members.withColumn("ss", F.lit(0).cast("bigint"))
+    keyed = block_entries(with_ss, block_size)
+    return keyed.groupBy("lo", "hi").applyInPandas(
+        _pair_counts, "item_a string, item_b string, total long")
+
+
 def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visitor_id",
                          block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each item's ``n`` most similar items by cosine of their per-visitor click vectors.
@@ -121,16 +172,8 @@ def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visit
     """
     members = totals.select(F.col(group_col).alias("v"), "item_id",
                             F.col("click_count").cast("bigint").alias("c"))
-    index = dense_index(members, "item_id", "idx")
     squares = members.groupBy("item_id").agg(F.sum(F.col("c") * F.col("c")).alias("ss"))
-    entries = (members.join(index, "item_id").join(squares, "item_id")
-               .withColumn("block", (F.col("idx") / block_size).cast("int")))
-    visitor_blocks = entries.groupBy("v").agg(F.collect_set("block").alias("blocks"))
-    keyed = (entries.join(visitor_blocks, "v")
-             .select("v", "item_id", "c", "ss", "block", F.explode("blocks").alias("other"))
-             .select("v", "item_id", "c", "ss", "block",
-                     F.least("block", "other").alias("lo"),
-                     F.greatest("block", "other").alias("hi")))
+    keyed = block_entries(members.join(squares, "item_id"), block_size)
     candidates = keyed.groupBy("lo", "hi").applyInPandas(_candidates_for(n), CANDIDATE_SCHEMA)
     dot = F.col("dot").cast("double")
     order_key = dot * dot / F.col("ss_b").cast("double")

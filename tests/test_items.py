@@ -11,7 +11,7 @@ import os
 import pytest
 
 from shoplens.operators.graph import damped_rank, group_components
-from shoplens.operators.pairs import cooccurrence, group_pairs
+from shoplens.operators.pairs import cooccurrence
 from shoplens.plans import items, matrix
 from tests import brute
 
@@ -40,13 +40,14 @@ def test_pair_cooccurrence(spark, tables_dir):
 
 
 def test_block_split_gives_same_pairs(spark):
+    from shoplens.operators.similarity import block_pair_totals
     rows = [("g1", f"i{k:03d}", k % 3 + 1) for k in range(40)] + \
            [("g2", f"i{k:03d}", 1) for k in range(0, 40, 3)] + [("g3", "i001", 2)]
-    df = spark.createDataFrame(rows, "g string, item_id string, w int")
+    df = spark.createDataFrame(rows, "v string, item_id string, c long")
     small = {(r["item_a"], r["item_b"]): r["total"]
-             for r in group_pairs(df, ["g"], weight_col="w", block_size=4).collect()}
+             for r in block_pair_totals(df, block_size=4).collect()}
     large = {(r["item_a"], r["item_b"]): r["total"]
-             for r in group_pairs(df, ["g"], weight_col="w", block_size=1000).collect()}
+             for r in block_pair_totals(df, block_size=1000).collect()}
     want = collections.Counter()
     by_group = collections.defaultdict(dict)
     for g, i, w in rows:
@@ -55,9 +56,8 @@ def test_block_split_gives_same_pairs(spark):
         for a, b in itertools.combinations(sorted(members), 2):
             want[(a, b)] += members[a] * members[b]
     assert small == large == dict(want)
-    assert cooccurrence(df.withColumnRenamed("g", "visitor_id").withColumn(
-        "window_start", df["w"] * 0), block_size=4).count() == len(
-        {p for p in want})
+    cells = df.withColumnRenamed("v", "visitor_id").withColumn("window_start", df["c"] * 0)
+    assert cooccurrence(cells, block_size=4).count() == len(want)
 
 
 def test_similarity_top10(spark, tables_dir):
