@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import utc_day
 from shoplens.operators import ranking
-from shoplens.operators.items import item_table
+from shoplens.operators.items import read_item_report
 from shoplens.operators.windows import assign_processing_time
 from shoplens.plans import tables
+from shoplens.session import scratch_path
+from shoplens.streaming.common import read_if_present, table_stream
+from shoplens.streaming.items import start_item_table
 from shoplens.plans.decoding import DECODED_CLICK_MESSAGES_CTE
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
 RANKING_DEPTH = 100
+ITEM_REPORT_SCHEMA = ("item_id string, title string, first_seen timestamp, "
+                      "last_seen timestamp, clicks bigint")
 
 
 def hourly_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +100,18 @@ def item_first_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_item_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item table: latest title, first and last click time and clicks per item."""
-    return item_table(tables.good_clicks(spark, tables_dir))
+    """Item table: latest title, first and last click time and clicks per item.
+
+    The table is built the way it is maintained: the raw log streams in and
+    every micro-batch is merged into the stored table by item id.
+    """
+    root = scratch_path(spark, "item-table")
+    query = start_item_table(spark, table_stream(spark, tables_dir, "log_messages"),
+                             f"{root}/items", f"{root}/checkpoint")
+    query.awaitTermination()
+    if read_if_present(spark, f"{root}/items") is None:
+        return spark.createDataFrame([], ITEM_REPORT_SCHEMA)
+    return read_item_report(spark, f"{root}/items")
 
 
 # Reference SQL (DuckDB dialect) for the ranking queries.

@@ -190,3 +190,21 @@ def test_streaming_sessions_close(spark, small_tables):
     assert keys.count() > 0
     assert keys.exceptAll(batch.select("visitor_id", "session_start")).count() <= \
         keys.count() // 10
+
+
+def test_item_table_merges_each_batch(spark, scratch, small_tables):
+    from shoplens.operators.items import item_table, read_item_report
+    from shoplens.plans import routes
+    from shoplens.streaming.items import start_item_table
+    inbox = os.path.join(scratch, "in")
+    raw = spark.read.parquet(f"{small_tables}/log_messages.parquet")
+    raw.where(F.col("partition") < 30).coalesce(1).write.parquet(f"{inbox}/part0")
+    raw.where(F.col("partition") >= 30).coalesce(1).write.parquet(f"{inbox}/part1")
+    table = os.path.join(scratch, "items")
+    query = start_item_table(spark, folder_stream(spark, inbox + "/*", max_files_per_trigger=1),
+                             table, os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] >= 1
+    got = read_item_report(spark, table)
+    want = item_table(routes.valid_clicks(spark, small_tables))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
