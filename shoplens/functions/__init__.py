@@ -1,7 +1,9 @@
 """Column expressions shared by the operators.
 
-All of them are built from Spark's built-in functions, so they stay inside
-whole-stage code generation and never call Python per row.
+All but one are built from Spark's built-in functions, so they stay inside
+whole-stage code generation and never call Python.  The exception is
+``text.readable_term``, a vectorised pandas UDF for Unicode normalisation,
+which Spark lacks.
 """
 
 from shoplens.functions.timecols import (epoch_millis_to_date, format_utc_seconds,
