@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shoplens import schemas
 from shoplens.sources.messages import read_message_stream
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the message files of one table in a tables folder."""
-    options = {"pathGlobFilter": f"{table}.parquet"}
+    """Stream the message files of one table in a tables folder.
+
+    A table is either a folder of parquet files, streamed as it is, or a
+    single parquet file, streamed from the tables folder with a file-name
+    filter (a file stream needs a folder).
+    """
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    options = {}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return read_message_stream(spark, "parquet", options, tables_dir)
+    files = spark.read.schema(schemas.MESSAGE).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        options["pathGlobFilter"] = f"{table}.parquet"
+        return read_message_stream(spark, "parquet", options, tables_dir)
+    return read_message_stream(spark, "parquet", options, path)
 
 
 def folder_stream(spark: SparkSession, folder: str,

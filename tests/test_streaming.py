@@ -208,3 +208,16 @@ def test_item_table_merges_each_batch(spark, scratch, small_tables):
     got = read_item_report(spark, table)
     want = item_table(routes.valid_clicks(spark, small_tables))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_table_stream_reads_file_and_folder_tables(spark, scratch, small_tables):
+    raw = spark.read.parquet(f"{small_tables}/log_messages.parquet")
+    folder_tables = os.path.join(scratch, "tables")
+    raw.repartition(3).write.parquet(f"{folder_tables}/log_messages.parquet")
+    for tables_dir in (small_tables, folder_tables):
+        out = os.path.join(scratch, "copy-" + os.path.basename(tables_dir))
+        query = (table_stream(spark, tables_dir, "log_messages").writeStream
+                 .format("parquet").option("checkpointLocation", out + "-ckpt")
+                 .trigger(availableNow=True).start(out))
+        query.awaitTermination()
+        assert spark.read.parquet(out).count() == raw.count()
