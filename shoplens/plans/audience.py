@@ -57,6 +57,23 @@ def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("o").cast("bigint").alias("completed"))
 
 
+def cart_abandonment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: visitors with a basket view, those of them who completed an order that
+    day, and the share who did not (abandoned baskets)."""
+    rows = routing.route_pages(_visitor_rows(spark, tables_dir))
+
+    def reached(route):
+        return F.max(F.when(F.col("route") == route, 1).otherwise(0))
+
+    per_visitor = (rows.groupBy(utc_day(F.col("record_time")).alias("day"), "visitor_id")
+                   .agg(reached("cart").alias("k"), reached("order_complete").alias("o"))
+                   .where(F.col("k") == 1))
+    return (per_visitor.groupBy("day")
+            .agg(F.count("*").alias("carted"), F.sum("o").cast("bigint").alias("completed"))
+            .withColumn("abandoned", F.col("carted") - F.col("completed"))
+            .withColumn("abandonment_rate", F.col("abandoned") / F.col("carted")))
+
+
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each visitor, split at more than 30 minutes of inactivity."""
     rows = routing.with_route(_visitor_rows(spark, tables_dir)).select(
@@ -220,3 +237,13 @@ SELECT date_trunc('hour', event_time) AS window_start, count(*) AS messages,
        count(*) FILTER (WHERE lag > 82800) AS late_23h,
        max(lag) AS max_lag_seconds
 FROM lags GROUP BY ALL"""
+CART_ABANDONMENT_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """, per_visitor AS (
+    SELECT CAST(record_time AS DATE) AS day, visitor_id,
+           bool_or(route = 'order_complete') AS completed
+    FROM routed WHERE visitor_id IS NOT NULL AND route IS NOT NULL
+    GROUP BY ALL HAVING bool_or(route = 'cart')
+)
+SELECT day, count(*) AS carted, count(*) FILTER (WHERE completed) AS completed,
+       count(*) FILTER (WHERE NOT completed) AS abandoned,
+       count(*) FILTER (WHERE NOT completed) / count(*) AS abandonment_rate
+FROM per_visitor GROUP BY day"""

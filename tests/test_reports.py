@@ -468,3 +468,19 @@ def test_click_log_audit(spark, case):
     got = {r["day"]: list(r)[1:] for r in decoding.click_log_audit_daily(spark, tables_dir)
            .collect()}
     assert got == dict(want)
+
+
+def test_cart_abandonment(spark, case):
+    tables_dir, rows = case
+    per = collections.defaultdict(set)
+    for r in rows:
+        if r["visitor_id"] is not None and r["route"] is not None:
+            per[(r["day"], r["visitor_id"])].add(r["route"])
+    want = collections.defaultdict(lambda: [0, 0])
+    for (day, _), seen in per.items():
+        if "cart" in seen:
+            want[day][0] += 1
+            want[day][1] += "order_complete" in seen
+    got = {r["day"]: [r["carted"], r["completed"]]
+           for r in audience.cart_abandonment_daily(spark, tables_dir).collect()}
+    assert got == dict(want)
