@@ -19,40 +19,34 @@ def _bucket(ts: Column, bucket_minutes: int) -> Column:
     return F.floor(F.unix_micros(ts) / (bucket_minutes * MICROS_PER_MINUTE))
 
 
-def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
-               key: str = "visitor_id", time_col: str = "record_time") -> DataFrame:
-    """Split each key's rows into sessions separated by more than ``gap_minutes``.
-
-    ``rows`` carries ``key``, ``time_col`` and the boolean columns
-    ``is_click`` and ``is_order``.  A row starts a session when it is the
-    key's first row or follows the previous row by more than the gap; a
-    gap of exactly ``gap_minutes`` continues the session.
-
-    Plan: one pass over the rows, partitioned by (key, bucket) and sorted
-    by time, cuts each bucket into segments at gaps; the first segment of
-    a bucket is only a tentative start.  Segments are aggregated, and a
-    window over each key's (small) segment table compares every tentative
-    start with the end of the segment before it, decides which segments
-    open a session and assigns the others to the open session.  Segments
-    are then summed per session.
+def _segments(rows: DataFrame, gap_minutes: int, bucket_minutes: int, key: str,
+              time_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows cut into segments per (key, bucket), and segments assigned to sessions.
+
+    One pass over the rows, partitioned by (key, bucket) and sorted by
+    time, cuts each bucket into segments at gaps; the first segment of a
+    bucket is only a tentative start.  A window over each key's (small)
+    segment table compares every tentative start with the end of the
+    segment before it and assigns each segment its session's start.
+    Returns (rows with ``k``, ``t``, ``b``, ``seg_start``; segments with
+    ``session_start``).
     """
     gap_micros = gap_minutes * MICROS_PER_MINUTE
-    base = rows.select(F.col(key).alias("k"), F.col(time_col).alias("t"),
-                       F.col("is_click").cast("int").alias("click"),
-                       F.col("is_order").cast("int").alias("order"))
+    base = rows.withColumn("k", F.col(key)).withColumn("t", F.col(time_col))
     base = base.withColumn("b", _bucket(F.col("t"), bucket_minutes))
 
     in_bucket = Window.partitionBy("k", "b").orderBy("t")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = F.lag("t").over(in_bucket)
     cut = previous.isNull() | ((F.unix_micros("t") - F.unix_micros(previous)) > gap_micros)
-    segments = (base.withColumn("cut", cut)
+    cut_rows = (base.withColumn("cut", cut)
                 .withColumn("seg_start", F.last(F.when(F.col("cut"), F.col("t")),
-                                                ignorenulls=True).over(running))
-                .groupBy("k", "b", "seg_start")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("click").alias("clicks"),
-                     F.max("order").alias("order"), F.max("t").alias("last_t")))
-
+                                                ignorenulls=True).over(running)))
+    segments = (cut_rows.groupBy("k", "b", "seg_start")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.col("is_click").cast("int")).alias("clicks"),
+                     F.max(F.col("is_order").cast("int")).alias("order"),
+                     F.max("t").alias("last_t")))
     by_key = Window.partitionBy("k").orderBy("b", "seg_start")
     before = F.lag("last_t").over(by_key)
     opens = before.isNull() | ((F.unix_micros("seg_start") - F.unix_micros(before)) > gap_micros)
@@ -61,6 +55,20 @@ def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
                 .withColumn("session_start",
                             F.last(F.when(F.col("opens"), F.col("seg_start")),
                                    ignorenulls=True).over(upto)))
+    return cut_rows, segments
+
+
+def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
+               key: str = "visitor_id", time_col: str = "record_time") -> DataFrame:
+    """Split each key's rows into sessions separated by more than ``gap_minutes``.
+
+    ``rows`` carries ``key``, ``time_col`` and the boolean columns
+    ``is_click`` and ``is_order``.  A row starts a session when it is the
+    key's first row or follows the previous row by more than the gap; a
+    gap of exactly ``gap_minutes`` continues the session.  Segments (see
+    ``_segments``) are summed per session.
+    """
+    _, segments = _segments(rows, gap_minutes, bucket_minutes, key, time_col)
     return (segments.groupBy("k", "session_start")
             .agg(F.max("last_t").alias("session_end"),
                  F.sum("n").cast("bigint").alias("page_views"),
@@ -70,6 +78,18 @@ def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
                     "clicks", "ordered"))
 
 
+def label_sessions(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
+                   key: str = "visitor_id", time_col: str = "record_time") -> DataFrame:
+    """``rows`` with ``session_start`` (the start of the row's session) added.
+
+    ``rows`` must carry ``is_click`` and ``is_order`` as for ``sessionize``.
+    """
+    cut_rows, segments = _segments(rows, gap_minutes, bucket_minutes, key, time_col)
+    assignment = segments.select("k", "b", "seg_start", "session_start")
+    return (cut_rows.join(assignment, ["k", "b", "seg_start"])
+            .select(*rows.columns, "session_start"))
+
+
 def followed_within(events: DataFrame, window_minutes: int = 10,
                     key: str = "visitor_id", time_col: str = "record_time") -> DataFrame:
     """Mark each ``is_lead`` row that has a follow-up row of the same key.

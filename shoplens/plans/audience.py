@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.timecols import hour_start, utc_day
 from shoplens.functions.urls import item_from_url, referrer_host, search_term_from_url
 from shoplens.operators import ranking, routing
-from shoplens.operators.sessions import followed_within, sessionize
+from shoplens.operators.sessions import followed_within, label_sessions, sessionize
 from shoplens.plans import tables
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 
@@ -83,6 +83,28 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessionize(rows, gap_minutes=30)
 
 
+def item_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: visitors who clicked it, and how many of them completed an order in a
+    session in which they clicked it (sessions split at more than 30 idle minutes)."""
+    url = F.col("url")
+    rows = routing.with_route(_visitor_rows(spark, tables_dir)).select(
+        "visitor_id", "record_time",
+        F.when(F.col("route") == "click", item_from_url(url)).alias("item_id"),
+        F.coalesce(F.col("route") == "click", F.lit(False)).alias("is_click"),
+        F.coalesce(F.col("route") == "order_complete", F.lit(False)).alias("is_order"))
+    labeled = label_sessions(rows, gap_minutes=30)
+    ordered = (labeled.groupBy("visitor_id", "session_start")
+               .agg(F.max(F.col("is_order").cast("int")).alias("ordered")))
+    clicks = labeled.where(F.col("item_id").isNotNull()).select(
+        "item_id", "visitor_id", "session_start")
+    per_visitor = (clicks.join(ordered, ["visitor_id", "session_start"])
+                   .groupBy("item_id", "visitor_id").agg(F.max("ordered").alias("converted")))
+    return (per_visitor.groupBy("item_id")
+            .agg(F.count("*").alias("clickers"),
+                 F.sum("converted").cast("bigint").alias("converted"))
+            .withColumn("conversion_rate", F.col("converted") / F.col("clickers")))
+
+
 def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw term: searches, those followed by a click within 10 minutes, and the rate.
 

@@ -484,3 +484,33 @@ def test_cart_abandonment(spark, case):
     got = {r["day"]: [r["carted"], r["completed"]]
            for r in audience.cart_abandonment_daily(spark, tables_dir).collect()}
     assert got == dict(want)
+
+
+def test_item_conversion_rates(spark, case):
+    tables_dir, rows = case
+    by_visitor = collections.defaultdict(list)
+    for r in rows:
+        if r["visitor_id"] is not None:
+            by_visitor[r["visitor_id"]].append(r)
+    clickers = collections.defaultdict(set)
+    converted = collections.defaultdict(set)
+    for v, rs in by_visitor.items():
+        rs.sort(key=lambda r: r["record_time"])
+        sessions, last = [], None
+        for r in rs:
+            if last is None or r["record_time"] - last > dt.timedelta(minutes=30):
+                sessions.append([])
+            sessions[-1].append(r)
+            last = r["record_time"]
+        for session in sessions:
+            ordered = any(r["route"] == "order_complete" for r in session)
+            for r in session:
+                item = brute.item(r["url"]) if r["route"] == "click" else None
+                if item is not None:
+                    clickers[item].add(v)
+                    if ordered:
+                        converted[item].add(v)
+    want = {i: (len(vs), len(converted[i])) for i, vs in clickers.items()}
+    got = {r["item_id"]: (r["clickers"], r["converted"])
+           for r in audience.item_conversion_rates(spark, tables_dir).collect()}
+    assert got == want
