@@ -15,7 +15,7 @@ from shoplens.functions.urls import item_from_url, referrer_host, search_term_fr
 from shoplens.operators import ranking, routing
 from shoplens.operators.sessions import followed_within, label_sessions, sessionize
 from shoplens.plans import tables
-from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
+from shoplens.plans.routes import ITEM_SQL, ROUTED_PAGE_VIEWS_CTE
 
 
 def _visitor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,3 +269,26 @@ SELECT day, count(*) AS carted, count(*) FILTER (WHERE completed) AS completed,
        count(*) FILTER (WHERE NOT completed) AS abandoned,
        count(*) FILTER (WHERE NOT completed) / count(*) AS abandonment_rate
 FROM per_visitor GROUP BY day"""
+ITEM_CONVERSION_RATES_SQL = ROUTED_PAGE_VIEWS_CTE + f""", gaps AS (
+    SELECT visitor_id, record_time, route,
+           CASE WHEN route = 'click' THEN {ITEM_SQL} END AS item_id,
+           CASE WHEN lag(record_time) OVER w IS NULL
+                  OR record_time - lag(record_time) OVER w > INTERVAL 30 MINUTE
+                THEN 1 ELSE 0 END AS opens
+    FROM routed WHERE visitor_id IS NOT NULL
+    WINDOW w AS (PARTITION BY visitor_id ORDER BY record_time)
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY visitor_id ORDER BY record_time, opens DESC
+                               ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM gaps
+), sessions AS (
+    SELECT visitor_id, session_no, bool_or(coalesce(route = 'order_complete', false)) AS ordered
+    FROM numbered GROUP BY ALL
+), per_visitor AS (
+    SELECT n.item_id, n.visitor_id, bool_or(s.ordered) AS converted
+    FROM numbered n JOIN sessions s USING (visitor_id, session_no)
+    WHERE n.item_id IS NOT NULL GROUP BY ALL
+)
+SELECT item_id, count(*) AS clickers, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS conversion_rate
+FROM per_visitor GROUP BY item_id"""
