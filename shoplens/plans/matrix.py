@@ -109,3 +109,7 @@ VISITOR_ITEM_TOTALS_SQL = ROUTED_PAGE_VIEWS_CTE + """
 SELECT visitor_id, item_id, count(*) AS click_count, min(record_time) AS first_click,
        max(record_time) AS last_click
 FROM clicks WHERE item_id IS NOT NULL AND visitor_id IS NOT NULL GROUP BY ALL"""
+VISITOR_ITEM_VECTORS_SQL = _CELLS_2M_CTE + """
+SELECT window_start, window_end, visitor_id,
+       MAP(list(item_id ORDER BY item_id), list(click_count ORDER BY item_id)) AS items
+FROM cells GROUP BY ALL"""
