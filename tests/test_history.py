@@ -153,3 +153,21 @@ def test_click_backfill_messages(spark, small_tables):
         assert record["itemId"] == brute.item(record["url"])
         assert record["categoryId"] == brute.category(record["url"])
         assert brute.route(record["url"]) == "click"
+
+
+def test_backfill_and_publish_write_messages(spark, small_tables, scratch):
+    from shoplens.plans import ranking
+    from shoplens.sources.encode import backfill_raw, publish_windows
+    from shoplens.sources.history import normalize_history_rows
+    rows = history_plans.extract_log_days(spark, small_tables)
+    raw_path = os.path.join(scratch, "raw")
+    backfill_raw(normalize_history_rows(rows), "parquet", {}, raw_path)
+    written = spark.read.parquet(raw_path)
+    assert written.count() == rows.count()
+    assert written.where(F.col("key").isNotNull()).count() == 0
+    docs = ranking.ranking_documents(spark, small_tables)
+    out = os.path.join(scratch, "published")
+    publish_windows(docs, "parquet", {}, out)
+    published = spark.read.parquet(out)
+    want = ranking.ranking_messages(spark, small_tables)
+    assert published.exceptAll(want).count() == 0 and want.exceptAll(published).count() == 0
