@@ -45,11 +45,16 @@ def format_utc_seconds(ts: Column) -> Column:
     return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
 
 
+# Day numbers of 0001-01-01 and 9999-12-31, the range of the SQL DATE type.
+FIRST_DAY = -719_162
+LAST_DAY = 2_932_896
+
+
 def epoch_millis_to_date(millis: Column) -> Column:
-    """UTC date of an epoch-millisecond instant; null when out of the date range."""
+    """UTC date of an epoch-millisecond instant; null outside 0001-01-01 to 9999-12-31."""
     days = F.floor(millis / MILLIS_PER_DAY)
     return F.date_from_unix_date(
-        F.when((days >= -2_000_000) & (days <= 2_000_000), days.cast("int")))
+        F.when((days >= FIRST_DAY) & (days <= LAST_DAY), days.cast("int")))
 
 
 def date_to_epoch_millis(day: Column) -> Column:

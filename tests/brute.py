@@ -41,13 +41,20 @@ def _int(v):
     return None
 
 
+def _from_millis(ms):
+    try:
+        return EPOCH + dt.timedelta(days=ms // 86_400_000)
+    except OverflowError:
+        return None
+
+
 def _date(v):
     if isinstance(v, bool):
         return None
     if isinstance(v, int):
-        return EPOCH + dt.timedelta(days=v // 86_400_000)
+        return _from_millis(v)
     if isinstance(v, str) and INT_RE.fullmatch(v):
-        return EPOCH + dt.timedelta(days=int(v) // 86_400_000)
+        return _from_millis(int(v))
     if isinstance(v, str) and DATE_RE.fullmatch(v):
         try:
             return dt.date.fromisoformat(v)
