@@ -22,6 +22,11 @@ def _visitor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.page_views(spark, tables_dir).where(F.col("visitor_id").isNotNull())
 
 
+def reached(route: str):
+    """1 when any of the group's rows has ``route``, else 0 (a combinable max)."""
+    return F.max(F.when(F.col("route") == route, 1).otherwise(0))
+
+
 def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors and page views per UTC day and route, plus ``all`` per day."""
     rows = routing.route_or_none(_visitor_rows(spark, tables_dir))
@@ -42,9 +47,6 @@ def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: visitors with a routed view and those reaching each stage."""
     rows = routing.route_pages(_visitor_rows(spark, tables_dir))
 
-    def reached(route):
-        return F.max(F.when(F.col("route") == route, 1).otherwise(0))
-
     per_visitor = (rows.groupBy(utc_day(F.col("record_time")).alias("day"), "visitor_id")
                    .agg(reached("click").alias("c"), reached("cart").alias("k"),
                         reached("order_attempt").alias("a"),
@@ -57,14 +59,37 @@ def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("o").cast("bigint").alias("completed"))
 
 
+def referrer_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and entry referrer host: visitors reaching each funnel stage.
+
+    A visitor's entry host is the referrer host of their first routed page
+    view of the day (earliest record time, then message position), so each
+    visitor counts under one traffic source per day; a null host is traffic
+    without a readable referrer.  Stages are counted as in the daily funnel.
+    The per-(day, visitor) step is a minimum over a struct plus maxima, all
+    combinable map-side, so a crawler's rows never meet in one task.
+    """
+    rows = routing.route_pages(_visitor_rows(spark, tables_dir))
+    first_view = F.min(F.struct("record_time", "partition", "offset",
+                                referrer_host(F.col("referrer_url")).alias("host")))
+    per_visitor = (rows.groupBy(utc_day(F.col("record_time")).alias("day"), "visitor_id")
+                   .agg(first_view["host"].alias("entry_host"),
+                        reached("click").alias("c"), reached("cart").alias("k"),
+                        reached("order_attempt").alias("a"),
+                        reached("order_complete").alias("o")))
+    return per_visitor.groupBy("day", "entry_host").agg(
+        F.count("*").alias("visitors"),
+        F.sum("c").cast("bigint").alias("clicked"),
+        F.sum("k").cast("bigint").alias("carted"),
+        F.sum("a").cast("bigint").alias("attempted"),
+        F.sum("o").cast("bigint").alias("completed"))
+
+
 def cart_abandonment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: visitors with a basket view, those of them who completed an order that
     day, and the share who did not (abandoned baskets)."""
     rows = routing.route_pages(_visitor_rows(spark, tables_dir))
 
-    def reached(route):
-        return F.max(F.when(F.col("route") == route, 1).otherwise(0))
-
     per_visitor = (rows.groupBy(utc_day(F.col("record_time")).alias("day"), "visitor_id")
                    .agg(reached("cart").alias("k"), reached("order_complete").alias("o"))
                    .where(F.col("k") == 1))
@@ -259,6 +284,24 @@ SELECT date_trunc('hour', event_time) AS window_start, count(*) AS messages,
        count(*) FILTER (WHERE lag > 82800) AS late_23h,
        max(lag) AS max_lag_seconds
 FROM lags GROUP BY ALL"""
+REFERRER_FUNNEL_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """, rows AS (
+    SELECT CAST(record_time AS DATE) AS day, visitor_id, route,
+           CASE WHEN contains(referrer_url, '://')
+                THEN lower(regexp_extract(referrer_url, '(?s)^.*?://([^/?#]*)', 1)) END AS host,
+           row_number() OVER (PARTITION BY CAST(record_time AS DATE), visitor_id
+                              ORDER BY record_time NULLS FIRST, "partition" NULLS FIRST,
+                                       "offset" NULLS FIRST, host NULLS FIRST) AS pos
+    FROM routed WHERE visitor_id IS NOT NULL AND route IS NOT NULL
+), per_visitor AS (
+    SELECT day, visitor_id, max(host) FILTER (WHERE pos = 1) AS entry_host,
+           bool_or(route = 'click') AS c, bool_or(route = 'cart') AS k,
+           bool_or(route = 'order_attempt') AS a, bool_or(route = 'order_complete') AS o
+    FROM rows GROUP BY ALL
+)
+SELECT day, entry_host, count(*) AS visitors, count(*) FILTER (WHERE c) AS clicked,
+       count(*) FILTER (WHERE k) AS carted, count(*) FILTER (WHERE a) AS attempted,
+       count(*) FILTER (WHERE o) AS completed
+FROM per_visitor GROUP BY ALL"""
 CART_ABANDONMENT_DAILY_SQL = ROUTED_PAGE_VIEWS_CTE + """, per_visitor AS (
     SELECT CAST(record_time AS DATE) AS day, visitor_id,
            bool_or(route = 'order_complete') AS completed

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.timecols import utc_day
+from shoplens.functions.timecols import hour_start, utc_day
 from shoplens.operators import ranking
 from shoplens.operators.items import read_item_report
 from shoplens.operators.windows import assign_processing_time
 from shoplens.plans import tables
 from shoplens.plans.decoding import DECODED_CLICK_MESSAGES_CTE
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
-from shoplens.session import scratch_path
+from shoplens.session import checkpoint_root, scratch_path
 from shoplens.streaming.common import read_if_present, table_stream
 from shoplens.streaming.items import start_item_table
+from shoplens.streaming.ranking import RANKING_GRACE
 
 RANKING_DEPTH = 100
 ITEM_REPORT_SCHEMA = ("item_id string, title string, first_seen timestamp, "
@@ -79,6 +80,58 @@ def ranking_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.rank_changes(hourly_top_items(spark, tables_dir))
 
 
+def ranking_late_corrections(spark: SparkSession, tables_dir: str,
+                             n: int = RANKING_DEPTH) -> DataFrame:
+    """Hours whose top ``n`` standing at the close of the hour differs from the final one.
+
+    The live ranking republishes an hour's list as clicks arrive, so the list
+    standing when the hour closes (clicks delivered before the window end) is
+    corrected by clicks delivered later.  For every hour whose final list
+    differs, the report gives its clicks, the late ones, those delivered after
+    the live job's grace (which it drops), and how many items entered, left,
+    moved rank or changed count between the two lists.
+
+    One combinable count per (hour, item) carries both the final and the
+    closing count.  It is written once with a reliable checkpoint, so the
+    log is parsed once although both rankings and the per-hour totals read
+    the aggregate.  The two lists hold at most ``n`` rows per hour, so the
+    outer join between them stays small however heavily an hour is clicked.
+    """
+    clicks = (tables.good_clicks(spark, tables_dir)
+              .withColumn("window_start", hour_start(F.col("record_time")))
+              .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")))
+    closing = F.col("message_time") < F.col("window_end")
+    past_grace = F.col("message_time") >= F.col("window_end") + F.expr(f"INTERVAL {RANKING_GRACE}")
+    counts = (clicks.groupBy("window_start", "window_end", "item_id")
+              .agg(F.count(F.lit(1)).alias("click_count"),
+                   F.count(F.when(closing, 1)).alias("closing_count"),
+                   F.count(F.when(past_grace, 1)).alias("after_grace")))
+    checkpoint_root(spark)
+    counts = counts.checkpoint(eager=True)
+    final_top = (ranking.top_by_window(counts, n)
+                 .select("window_start", "item_id", "click_count", "rank"))
+    closing_top = (ranking.top_by_window(counts.where(F.col("closing_count") > 0), n,
+                                         count_col="closing_count")
+                   .select("window_start", "item_id", "closing_count",
+                           F.col("rank").alias("closing_rank")))
+    both = final_top.join(closing_top, ["window_start", "item_id"], "full")
+    diffs = both.groupBy("window_start").agg(
+        F.count(F.when(F.col("closing_rank").isNull(), 1)).alias("items_entered"),
+        F.count(F.when(F.col("rank").isNull(), 1)).alias("items_left"),
+        F.count(F.when(F.col("rank") != F.col("closing_rank"), 1)).alias("items_moved"),
+        F.count(F.when(F.col("click_count") != F.col("closing_count"), 1))
+        .alias("items_recounted"))
+    hours = counts.groupBy("window_start", "window_end").agg(
+        F.sum("click_count").alias("clicks"),
+        F.sum(F.col("click_count") - F.col("closing_count")).alias("late_clicks"),
+        F.sum("after_grace").alias("late_after_grace"))
+    changed = (F.col("items_entered") + F.col("items_left") + F.col("items_moved")
+               + F.col("items_recounted")) > 0
+    return (hours.join(diffs, "window_start").where(changed)
+            .select("window_start", "window_end", "clicks", "late_clicks", "late_after_grace",
+                    "items_entered", "items_left", "items_moved", "items_recounted"))
+
+
 def item_first_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's most frequent category, its clicks there and its category count.
 
@@ -130,6 +183,35 @@ _VALID_CLICKS_CTE = ROUTED_PAGE_VIEWS_CTE + """, valid AS (
     FROM item_counts QUALIFY rank <= 100
 )"""
 
+RANKING_LATE_CORRECTIONS_SQL = _VALID_CLICKS_CTE + """, late_counts AS (
+    SELECT window_start, item_id, count(*) AS click_count,
+           count(*) FILTER (WHERE message_time < window_start + INTERVAL 1 HOUR) AS closing_count,
+           count(*) FILTER (WHERE message_time >= window_start + INTERVAL 24 HOUR) AS after_grace
+    FROM (SELECT *, date_trunc('hour', record_time) AS window_start FROM valid)
+    GROUP BY ALL
+), closing_top AS (
+    SELECT window_start, item_id, closing_count,
+           row_number() OVER (PARTITION BY window_start
+                              ORDER BY closing_count DESC, item_id) AS closing_rank
+    FROM late_counts WHERE closing_count > 0 QUALIFY closing_rank <= 100
+), diffs AS (
+    SELECT coalesce(f.window_start, c.window_start) AS window_start,
+           count(*) FILTER (WHERE c.item_id IS NULL) AS items_entered,
+           count(*) FILTER (WHERE f.item_id IS NULL) AS items_left,
+           count(*) FILTER (WHERE f.rank <> c.closing_rank) AS items_moved,
+           count(*) FILTER (WHERE f.click_count <> c.closing_count) AS items_recounted
+    FROM top_items f FULL JOIN closing_top c
+      ON f.window_start = c.window_start AND f.item_id = c.item_id
+    GROUP BY 1
+), hours AS (
+    SELECT window_start, sum(click_count) AS clicks,
+           sum(click_count - closing_count) AS late_clicks, sum(after_grace) AS late_after_grace
+    FROM late_counts GROUP BY 1
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, clicks, late_clicks,
+       late_after_grace, items_entered, items_left, items_moved, items_recounted
+FROM hours JOIN diffs USING (window_start)
+WHERE items_entered + items_left + items_moved + items_recounted > 0"""
 HOURLY_ITEM_COUNTS_SQL = _VALID_CLICKS_CTE + "\nSELECT * FROM item_counts"
 HOURLY_TOP_ITEMS_SQL = _VALID_CLICKS_CTE + "\nSELECT * FROM top_items"
 RANKING_DOCUMENTS_SQL = _VALID_CLICKS_CTE + """

@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens import schemas
 from shoplens.functions.text import readable
 from shoplens.plans import audience, decoding, estimates, ranking, routes, search
 from tests import brute
@@ -514,3 +515,115 @@ def test_item_conversion_rates(spark, case):
     got = {r["item_id"]: (r["clickers"], r["converted"])
            for r in audience.item_conversion_rates(spark, tables_dir).collect()}
     assert got == want
+
+
+def _first(values):
+    """Smallest tuple with nulls ordered first."""
+    return min(values, key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def test_referrer_funnel(spark, case):
+    tables_dir, rows = case
+
+    def host(u):
+        if u is None or "://" not in u:
+            return None
+        rest = u.split("://", 1)[1]
+        for stop in "/?#":
+            rest = rest.split(stop, 1)[0]
+        return rest.lower()
+
+    per = collections.defaultdict(list)
+    for r in rows:
+        if r["visitor_id"] is not None and r["route"] is not None:
+            per[(r["day"], r["visitor_id"])].append(r)
+    want = collections.defaultdict(lambda: [0] * 5)
+    for (day, _), views in per.items():
+        entry = _first([(v["record_time"], v["partition"], v["offset"], host(v["referrer_url"]))
+                        for v in views])[3]
+        seen = {v["route"] for v in views}
+        w = want[(day, entry)]
+        w[0] += 1
+        for i, route in enumerate(["click", "cart", "order_attempt", "order_complete"], 1):
+            w[i] += route in seen
+    got = {(r["day"], r["entry_host"]): [r["visitors"], r["clicked"], r["carted"],
+                                         r["attempted"], r["completed"]]
+           for r in audience.referrer_funnel_daily(spark, tables_dir).collect()}
+    assert got == dict(want)
+    funnel = {r["day"]: r["visitors"]
+              for r in audience.conversion_funnel_daily(spark, tables_dir).collect()}
+    by_day = collections.Counter()
+    for (day, _), w in want.items():
+        by_day[day] += w[0]
+    assert dict(by_day) == funnel
+
+
+def _late_corrections(clicks, n):
+    counts = collections.defaultdict(lambda: [0, 0, 0])
+    for c in clicks:
+        start = _hour(c["record_time"])
+        end = start + dt.timedelta(hours=1)
+        k = counts[(start, c["item_id"])]
+        k[0] += 1
+        msg = c["message_time"]
+        k[1] += msg is not None and msg < end
+        k[2] += msg is not None and msg >= end + dt.timedelta(hours=23)
+    hours = sorted({h for h, _ in counts})
+    out = {}
+    for h in hours:
+        items = {i: v for (hh, i), v in counts.items() if hh == h}
+        final = sorted(items, key=lambda i: (-items[i][0], i))[:n]
+        closing = sorted((i for i in items if items[i][1] > 0),
+                         key=lambda i: (-items[i][1], i))[:n]
+        entered = len(set(final) - set(closing))
+        left = len(set(closing) - set(final))
+        both = set(final) & set(closing)
+        moved = sum(final.index(i) != closing.index(i) for i in both)
+        recounted = sum(items[i][0] != items[i][1] for i in both)
+        if entered + left + moved + recounted:
+            total = sum(v[0] for v in items.values())
+            late = total - sum(v[1] for v in items.values())
+            out[h] = (total, late, sum(v[2] for v in items.values()), entered, left, moved,
+                      recounted)
+    return out
+
+
+def _correction_rows(df):
+    return {r["window_start"]: (r["clicks"], r["late_clicks"], r["late_after_grace"],
+                                r["items_entered"], r["items_left"], r["items_moved"],
+                                r["items_recounted"])
+            for r in df.collect()}
+
+
+def test_ranking_late_corrections(spark, case):
+    tables_dir, rows = case
+    want = _late_corrections(_clicks(rows), 100)
+    assert _correction_rows(ranking.ranking_late_corrections(spark, tables_dir)) == want
+
+
+def test_ranking_late_corrections_built_log(spark, scratch):
+    # Made-up page-view messages: one hour corrected by late and very late clicks,
+    # one hour without late clicks, plus a click without item, a redelivered copy
+    # and a message that is not JSON.
+    hour = dt.datetime(2020, 9, 21, 10, 0, 0)
+
+    def click(item, minute, delivered):
+        url = f"http://m.shop.example/m/product.html?branduid={item}&xcode=7"
+        if item is None:
+            url = "http://m.shop.example/m/product.html?xcode=7"
+        event = hour + dt.timedelta(minutes=minute)
+        value = ('{"piwikId":"v1","time":"%s","url":"%s"}'
+                 % (event.strftime("%Y-%m-%d %H:%M:%S"), url)).encode()
+        return value, event + delivered
+
+    on_time, late = dt.timedelta(seconds=5), dt.timedelta(minutes=90)
+    very_late = dt.timedelta(days=1, hours=2)
+    sent = ([click("A", 5, on_time)] * 3 + [click("B", 10, on_time)] * 2
+            + [click("B", 20, late)] * 2 + [click("C", 30, very_late)] * 4
+            + [click("E", 40, on_time)] * 2 + [click(None, 41, late)]
+            + [click("D", 125, on_time)] + [(b"{not json", hour)])
+    rows = [(None, value, "LogDataRaw", 0, i, at, 0) for i, (value, at) in enumerate(sent)]
+    spark.createDataFrame(rows, schemas.MESSAGE).write.parquet(f"{scratch}/log_messages.parquet")
+    got = _correction_rows(ranking.ranking_late_corrections(spark, scratch, n=2))
+    # Closing list: A 3, B 2 (B before E on the tie).  Final list: B 4, C 4.
+    assert got == {hour: (13, 6, 4, 1, 1, 1, 1)}
