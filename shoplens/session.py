@@ -40,25 +40,31 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     return spark
 
 
+# Session key holding the folder made for a local-mode session without
+# ``spark.checkpoint.dir`` (a core setting that cannot change at run time).
+LOCAL_ROOT_KEY = "spark.shoplens.localCheckpointRoot"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir``, which on a cluster names a folder
     every executor can reach.  On a cluster a missing setting is an
     error; only a local-mode session, whose tasks all run on this machine,
-    gets a fresh local folder.
+    gets a fresh local folder, made once per session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_KEY, None)
+            or context.getCheckpointDir())
+    if not root and context.master.startswith("local"):
         # In local mode every task runs on this machine, so a local folder is shared.
         root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(LOCAL_ROOT_KEY, root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
                            "checkpoints and intermediate tables")
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

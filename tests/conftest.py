@@ -7,11 +7,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from shoplens.session import build_session
+from shoplens.session import build_session, checkpoint_root
 
 
 def _data_dir() -> str:
@@ -34,8 +33,7 @@ def spark():
                             conf={"spark.sql.shuffle.partitions": "4",
                                   "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-ckpt-"))
+    checkpoint_root(session)
     yield session
     session.stop()
 
