@@ -47,16 +47,35 @@ def search_term_window_counts(page_views: DataFrame, size: str = "1 hour",
                           "searches")
 
 
+ORDER = ["timestamp", "partition", "offset"]
+
+
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(ORDER, kind="mergesort").head(1)
+
+
 def _first_delivery_keeper(memory_ms: int):
-    """State function: emit a value's earliest delivery unless seen within the memory."""
+    """State function: emit a value's earliest delivery unless seen within the memory.
+
+    The copies of a value arrive as a series of Arrow batches; only the
+    earliest row so far is held, so a value delivered very many times in one
+    micro-batch costs one batch of memory, not the whole group.
+    """
     def keep(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
+            for _ in batches:  # later copies of a value already kept
+                pass
+            return
+        first = None
+        for batch in batches:
+            best = _earliest(batch)
+            first = best if first is None else _earliest(pd.concat([first, best],
+                                                                   ignore_index=True))
+        if first is None or first.empty:
             return
-        first = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort").head(1)
         first_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).value // 1_000_000)
         state.update((first_ms,))
         state.setTimeoutTimestamp(first_ms + memory_ms)

@@ -151,6 +151,26 @@ def test_streaming_dedup_keeps_earliest_copy(spark, scratch):
         [(1, 3), (1, 4), (1, 5), (3, 1)]
 
 
+def test_streaming_dedup_many_copies_across_batches(spark, scratch):
+    t0 = dt.datetime(2020, 9, 21, 10)
+    # 60 copies of one value, the earliest in the middle, read four rows per Arrow batch.
+    rows = [(None, b"hot", "LogDataRaw", i % 4, i, t0 + dt.timedelta(seconds=(i * 37 + 23) % 61), 0)
+            for i in range(60)]
+    rows.append((None, b"cold", "LogDataRaw", 0, 100, t0, 0))
+    earliest = min(rows[:60], key=lambda r: (r[5], r[3], r[4]))
+    inbox = os.path.join(scratch, "in")
+    _drop_file(spark, inbox, "part0", rows)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        kept = run_report(spark, drop_redeliveries(folder_stream(spark, inbox + "/*")),
+                          os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+        got = sorted((r["partition"], r["offset"]) for r in kept.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert got == sorted([(earliest[3], earliest[4]), (0, 100)])
+
+
 def _closed(df, end_col, latest, grace):
     return df.where(F.col(end_col) <= F.lit(latest - grace))
 
