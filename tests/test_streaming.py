@@ -154,8 +154,8 @@ def test_streaming_dedup_keeps_earliest_copy(spark, scratch):
 def test_streaming_dedup_many_copies_across_batches(spark, scratch):
     t0 = dt.datetime(2020, 9, 21, 10)
     # 60 copies of one value, the earliest in the middle, read four rows per Arrow batch.
-    rows = [(None, b"hot", "LogDataRaw", i % 4, i, t0 + dt.timedelta(seconds=(i * 37 + 23) % 61), 0)
-            for i in range(60)]
+    rows = [(None, b"hot", "LogDataRaw", i % 4, i,
+             t0 + dt.timedelta(seconds=(i * 37 + 23) % 61), 0) for i in range(60)]
     rows.append((None, b"cold", "LogDataRaw", 0, 100, t0, 0))
     earliest = min(rows[:60], key=lambda r: (r[5], r[3], r[4]))
     inbox = os.path.join(scratch, "in")
