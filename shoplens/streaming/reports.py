@@ -108,7 +108,12 @@ def drop_redeliveries(messages: DataFrame, memory_minutes: int = 60) -> DataFram
 
 
 def visitor_session_windows(page_views: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per-visitor sessions closed by ``gap`` of inactivity, emitted when they close."""
+    """Per-visitor sessions closed by ``gap`` of inactivity, emitted when they close.
+
+    Spark merges a session window with a row that starts exactly at its end,
+    so a row exactly ``gap`` after the previous one continues the session,
+    as in the batch sessions.
+    """
     routed = routing.with_route(page_views.where(F.col("visitor_id").isNotNull()))
     sessions = (routed.withWatermark("record_time", gap)
                 .groupBy(F.session_window("record_time", gap).alias("session"), "visitor_id")

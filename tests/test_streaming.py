@@ -203,13 +203,43 @@ def test_windowed_report_streams_equal_batch(spark, small_tables):
 
 def test_streaming_sessions_close(spark, small_tables):
     from shoplens.plans import audience, streams
+    from shoplens.plans import tables
     got = streams.streaming_visitor_sessions(spark, small_tables)
     batch = audience.visitor_sessions(spark, small_tables)
-    # Every closed streaming session is a batch session unless split at a gap of exactly 30 minutes.
-    keys = got.select("visitor_id", "session_start")
-    assert keys.count() > 0
-    assert keys.exceptAll(batch.select("visitor_id", "session_start")).count() <= \
-        keys.count() // 10
+    latest = (tables.page_views(spark, small_tables).where(F.col("visitor_id").isNotNull())
+              .agg(F.max("record_time")).first()[0])
+    # The watermark ends 30 minutes behind the latest row; a session closes once the
+    # watermark passes its last row plus the gap.
+    watermark = latest - dt.timedelta(minutes=30)
+    closed = batch.where(F.col("session_end") + F.expr("INTERVAL 30 MINUTES 1 MICROSECOND")
+                         <= F.lit(watermark))
+    assert got.count() > 0
+    assert got.exceptAll(batch).count() == 0
+    assert closed.exceptAll(got).count() == 0
+
+
+def test_streaming_sessions_keep_an_exact_gap(spark, scratch):
+    from shoplens.streaming.reports import decoded_stream, visitor_session_windows
+    t0 = dt.datetime(2020, 9, 21, 10)
+
+    def view(visitor, minutes, page):
+        at = t0 + dt.timedelta(minutes=minutes)
+        return json.dumps({"piwikId": visitor, "time": at.strftime("%Y-%m-%d %H:%M:%S"),
+                           "url": f"http://m.shop.example/m/{page}"}).encode(), at
+
+    # Made-up page views: "a" continues across an exact 30-minute gap and splits at a gap
+    # one second longer; "z" arrives hours later and moves the watermark past "a".
+    sent = [view("a", 0, "product.html?branduid=1"), view("a", 30, "basket.html"),
+            view("a", 60 + 1 / 60, "order_complete.html"), view("z", 300, "index.html")]
+    rows = [(None, value, "LogDataRaw", 0, i, at, 0) for i, (value, at) in enumerate(sent)]
+    inbox = os.path.join(scratch, "in")
+    _drop_file(spark, inbox, "part0", rows)
+    sessions = visitor_session_windows(decoded_stream(folder_stream(spark, inbox + "/*")))
+    got = run_report(spark, sessions, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", t0, t0 + dt.timedelta(minutes=30), 2, 1, False),
+        ("a", t0 + dt.timedelta(minutes=60, seconds=1), t0 + dt.timedelta(minutes=60, seconds=1),
+         1, 0, True)]
 
 
 def test_item_table_merges_each_batch(spark, scratch, small_tables):
