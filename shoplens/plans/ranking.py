@@ -80,6 +80,37 @@ def ranking_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.rank_changes(hourly_top_items(spark, tables_dir))
 
 
+def trending_items_hourly(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` items of each hour whose clicks rose most against the same hour a day earlier.
+
+    Instead of joining the hourly counts with themselves (two scans of the
+    log), each count row is emitted twice, as its own hour's count and as
+    the previous-day count of the hour one day later, and the two are summed
+    per (hour, item) in one more combinable aggregate.  The ranking keeps a
+    partial per-hour limit before its exchange.  Items without clicks a day
+    earlier rise from 0; rises of 0 or less are not listed.
+    """
+    counts = hourly_item_counts(spark, tables_dir)
+    shifted = F.explode(F.array(
+        F.struct(F.col("window_start").alias("hour"), F.col("click_count").alias("now"),
+                 F.lit(0).cast("bigint").alias("before")),
+        F.struct((F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("hour"),
+                 F.lit(0).cast("bigint").alias("now"), F.col("click_count").alias("before"))))
+    both = (counts.select("item_id", shifted.alias("c"))
+            .groupBy(F.col("c.hour").alias("window_start"), "item_id")
+            .agg(F.sum("c.now").alias("click_count"), F.sum("c.before").alias("previous_clicks"))
+            .where(F.col("click_count") > F.col("previous_clicks")))
+    order = Window.partitionBy("window_start").orderBy(
+        (F.col("click_count") - F.col("previous_clicks")).desc(), F.col("click_count").desc(),
+        F.col("item_id"))
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("window_start",
+                    (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    F.col("rank").cast("int").alias("rank"), "item_id", "click_count",
+                    "previous_clicks",
+                    (F.col("click_count") - F.col("previous_clicks")).alias("rise")))
+
+
 def ranking_late_corrections(spark: SparkSession, tables_dir: str,
                              n: int = RANKING_DEPTH) -> DataFrame:
     """Hours whose top ``n`` standing at the close of the hour differs from the final one.
@@ -183,6 +214,18 @@ _VALID_CLICKS_CTE = ROUTED_PAGE_VIEWS_CTE + """, valid AS (
     FROM item_counts QUALIFY rank <= 100
 )"""
 
+TRENDING_ITEMS_HOURLY_SQL = _VALID_CLICKS_CTE + """, rises AS (
+    SELECT c.window_start, c.window_end, c.item_id, c.click_count,
+           coalesce(p.click_count, 0) AS previous_clicks,
+           c.click_count - coalesce(p.click_count, 0) AS rise
+    FROM item_counts c LEFT JOIN item_counts p
+      ON p.window_start + INTERVAL 1 DAY = c.window_start AND p.item_id = c.item_id
+)
+SELECT window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY window_start
+                               ORDER BY rise DESC, click_count DESC, item_id) AS INTEGER) AS rank,
+       item_id, click_count, previous_clicks, rise
+FROM rises WHERE rise > 0 QUALIFY rank <= 20"""
 RANKING_LATE_CORRECTIONS_SQL = _VALID_CLICKS_CTE + """, late_counts AS (
     SELECT window_start, item_id, count(*) AS click_count,
            count(*) FILTER (WHERE message_time < window_start + INTERVAL 1 HOUR) AS closing_count,

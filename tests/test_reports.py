@@ -627,3 +627,21 @@ def test_ranking_late_corrections_built_log(spark, scratch):
     got = _correction_rows(ranking.ranking_late_corrections(spark, scratch, n=2))
     # Closing list: A 3, B 2 (B before E on the tie).  Final list: B 4, C 4.
     assert got == {hour: (13, 6, 4, 1, 1, 1, 1)}
+
+
+def test_trending_items(spark, case):
+    tables_dir, rows = case
+    counts = collections.Counter((_hour(c["record_time"]), c["item_id"]) for c in _clicks(rows))
+    per_hour = collections.defaultdict(list)
+    for (hour, item), n in counts.items():
+        before = counts.get((hour - dt.timedelta(days=1), item), 0)
+        if n - before > 0:
+            per_hour[hour].append((-(n - before), -n, item, n, before))
+    want = set()
+    for hour, entries in per_hour.items():
+        for rank, (_, _, item, n, before) in enumerate(sorted(entries)[:20], 1):
+            want.add((hour, rank, item, n, before, n - before))
+    got = {(r["window_start"], r["rank"], r["item_id"], r["click_count"], r["previous_clicks"],
+            r["rise"]) for r in ranking.trending_items_hourly(spark, tables_dir).collect()}
+    assert got == want
+    assert any(w[4] > 0 for w in want)
