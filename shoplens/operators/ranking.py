@@ -62,11 +62,20 @@ def with_message_key(documents: DataFrame) -> DataFrame:
 
 
 def rank_changes(top: DataFrame, period: str = "1 hour") -> DataFrame:
-    """Each ranked item's rank against its rank in the window one period earlier."""
-    earlier = top.select(
-        (F.col("window_start") + F.expr(f"INTERVAL {period}")).alias("window_start"),
-        "item_id", F.col("rank").alias("previous_rank"))
-    joined = top.select("window_start", "item_id", "rank").join(
-        earlier, ["window_start", "item_id"], "left")
-    return joined.select("window_start", "item_id", "rank", "previous_rank",
-                         (F.col("previous_rank") - F.col("rank")).cast("int").alias("change"))
+    """Each ranked item's rank against its rank in the window one period earlier.
+
+    Each ranked row is emitted as its own window's rank and as the previous
+    rank of the window one period later, then the two are gathered per
+    (window, item): one pass over the ranking instead of a self-join.
+    """
+    shifted = F.explode(F.array(
+        F.struct(F.col("window_start").alias("w"), F.col("rank").alias("now"),
+                 F.lit(None).cast("int").alias("before")),
+        F.struct((F.col("window_start") + F.expr(f"INTERVAL {period}")).alias("w"),
+                 F.lit(None).cast("int").alias("now"), F.col("rank").alias("before"))))
+    both = (top.select("item_id", shifted.alias("r"))
+            .groupBy(F.col("r.w").alias("window_start"), "item_id")
+            .agg(F.max("r.now").alias("rank"), F.max("r.before").alias("previous_rank"))
+            .where(F.col("rank").isNotNull()))
+    return both.select("window_start", "item_id", "rank", "previous_rank",
+                       (F.col("previous_rank") - F.col("rank")).cast("int").alias("change"))
\ No newline at end of file

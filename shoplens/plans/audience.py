@@ -7,12 +7,12 @@ a crawler's rows are reduced map-side instead of meeting in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import hour_start, utc_day
 from shoplens.functions.urls import item_from_url, referrer_host, search_term_from_url
-from shoplens.operators import ranking, routing
+from shoplens.operators import routing
 from shoplens.operators.sessions import followed_within, label_sessions, sessionize
 from shoplens.plans import tables
 from shoplens.plans.routes import ITEM_SQL, ROUTED_PAGE_VIEWS_CTE
@@ -28,19 +28,20 @@ def reached(route: str):
 
 
 def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct visitors and page views per UTC day and route, plus ``all`` per day."""
+    """Distinct visitors and page views per UTC day and route, plus ``all`` per day.
+
+    Every row is counted under its route and under ``all`` (a two-element
+    explode), so one scan and one (day, route, visitor) aggregate serve both.
+    """
     rows = routing.route_or_none(_visitor_rows(spark, tables_dir))
-    per_visitor = (rows.groupBy(utc_day(F.col("record_time")).alias("day"), "route",
-                                "visitor_id")
+    per_visitor = (rows.select(utc_day(F.col("record_time")).alias("day"), "visitor_id",
+                               F.explode(F.array(F.col("route"), F.lit("all"))).alias("route"))
+                   .groupBy("day", "route", "visitor_id")
                    .agg(F.count("*").alias("n")))
-    by_route = (per_visitor.groupBy("day", "route")
-                .agg(F.count("*").alias("visitors"), F.sum("n").alias("page_views")))
-    overall = (per_visitor.groupBy("day", "visitor_id").agg(F.sum("n").alias("n"))
-               .groupBy("day")
-               .agg(F.count("*").alias("visitors"), F.sum("n").alias("page_views"))
-               .select("day", F.lit("all").alias("route"), "visitors", "page_views"))
-    return by_route.unionByName(overall).select(
-        "day", "route", "visitors", F.col("page_views").cast("bigint").alias("page_views"))
+    return (per_visitor.groupBy("day", "route")
+            .agg(F.count("*").alias("visitors"), F.sum("n").alias("page_views"))
+            .select("day", "route", "visitors",
+                    F.col("page_views").cast("bigint").alias("page_views")))
 
 
 def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,14 +152,25 @@ def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_visitors_hourly(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` visitors with most page views per hour and their share of the hour."""
-    per_visitor = (_visitor_rows(spark, tables_dir)
-                   .groupBy(hour_start(F.col("record_time")).alias("window_start"), "visitor_id")
-                   .agg(F.count("*").alias("page_views")))
-    totals = per_visitor.groupBy("window_start").agg(F.sum("page_views").alias("total"))
-    top = ranking.top_by_window(per_visitor, n, count_col="page_views", key="visitor_id")
-    return (top.join(totals, "window_start")
-            .select("window_start", F.col("rank").cast("int").alias("rank"), "visitor_id",
+    """The ``n`` visitors with most page views per hour and their share of the hour.
+
+    One rollup gives both the (hour, visitor) counts and each hour's total.
+    One ranking per hour puts the total first and keeps a partial per-hour
+    limit before its exchange; the total is then attached to the few rows
+    kept.  The log is scanned once and no hour lands whole in one task.
+    """
+    counts = (_visitor_rows(spark, tables_dir)
+              .withColumn("window_start", hour_start(F.col("record_time")))
+              .rollup("window_start", "visitor_id")
+              .agg(F.count("*").alias("page_views"), F.grouping_id().alias("level"))
+              .where((F.col("level") < 3) & F.col("window_start").isNotNull()))
+    order = Window.partitionBy("window_start").orderBy(
+        F.col("level").desc(), F.col("page_views").desc(), F.col("visitor_id"))
+    kept = counts.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n + 1)
+    total = F.max(F.when(F.col("level") == 1, F.col("page_views"))).over(
+        Window.partitionBy("window_start"))
+    return (kept.withColumn("total", total).where(F.col("level") == 0)
+            .select("window_start", (F.col("pos") - 1).cast("int").alias("rank"), "visitor_id",
                     "page_views", (F.col("page_views") / F.col("total")).alias("share")))
 
 
