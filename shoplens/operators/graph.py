@@ -12,17 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write the iterate to the checkpoint folder and continue from the written copy.
-
-    Each step reads the previous iterate more than once; without cutting
-    the lineage every step the plan would double in size per step.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from shoplens.session import materialize
 
 
 def group_components(members: DataFrame, group_cols: list[str], item_col: str = "item_id",
@@ -37,9 +27,9 @@ def group_components(members: DataFrame, group_cols: list[str], item_col: str =
     """
     links = members.select(F.struct(*group_cols).alias("g"), F.col(item_col).alias("item")) \
         .distinct()
-    links = _materialize(links)
+    links = materialize(links)
     labels = links.select("item").distinct().withColumn("label", F.col("item"))
-    labels = _materialize(labels)
+    labels = materialize(labels)
     for _ in range(max_steps):
         group_label = (links.join(labels, "item").groupBy("g")
                        .agg(F.min("label").alias("glabel")))
@@ -49,7 +39,7 @@ def group_components(members: DataFrame, group_cols: list[str], item_col: str =
                    .select("item", F.least("label", F.coalesce("proposed", "label"))
                            .alias("label"),
                            (F.col("proposed") < F.col("label")).alias("changed")))
-        updated = _materialize(updated)
+        updated = materialize(updated)
         changes = updated.where(F.col("changed")).count()
         labels = updated.select("item", "label")
         if changes == 0:
@@ -76,13 +66,13 @@ def damped_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     transitions = (edges.join(out_weight, "src")
                    .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
-    transitions = _materialize(transitions)
+    transitions = materialize(transitions)
     nodes = (edges.select(F.col("src").alias("node"))
              .union(edges.select(F.col("dst").alias("node"))).distinct()
              .join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
                    "node", "left")
              .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    nodes = _materialize(nodes)
+    nodes = materialize(nodes)
     count = nodes.count()
     scores = nodes.withColumn("score", F.lit(1.0 / count))
     for _ in range(max_steps):
@@ -94,7 +84,7 @@ def damped_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
                .select("node", "dangling",
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                        .alias("score"), F.col("score").alias("previous")))
-        new = _materialize(new)
+        new = materialize(new)
         change = new.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
         scores = new.select("node", "dangling", "score")
         if change < tolerance:

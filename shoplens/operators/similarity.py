@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.indexing import dense_index
+from shoplens.session import materialize
 
 # Ship this module's code with its pandas function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -155,7 +156,8 @@ def block_pair_totals(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
 
     ``members`` has one row per (group ``v``, ``item_id``) with weight ``c``.
     """
-    with_ss = members.withColumn("ss", F.lit(0).cast("bigint"))
+    # Read by the dense ids and the entries; written once so the input runs once.
+    with_ss = materialize(members).withColumn("ss", F.lit(0).cast("bigint"))
     keyed = block_entries(with_ss, block_size)
     return keyed.groupBy("lo", "hi").applyInPandas(
         _pair_counts, "item_a string, item_b string, total long")
@@ -172,6 +174,7 @@ def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visit
     """
     members = totals.select(F.col(group_col).alias("v"), "item_id",
                             F.col("click_count").cast("bigint").alias("c"))
+    members = materialize(members)  # read by the norms, the dense ids and the entries
     squares = members.groupBy("item_id").agg(F.sum(F.col("c") * F.col("c")).alias("ss"))
     keyed = block_entries(members.join(squares, "item_id"), block_size)
     candidates = keyed.groupBy("lo", "hi").applyInPandas(_candidates_for(n), CANDIDATE_SCHEMA)

@@ -16,6 +16,7 @@ from shoplens.operators import routing
 from shoplens.operators.sessions import followed_within, label_sessions, sessionize
 from shoplens.plans import tables
 from shoplens.plans.routes import ITEM_SQL, ROUTED_PAGE_VIEWS_CTE
+from shoplens.session import materialize
 
 
 def _visitor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +119,9 @@ def item_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("route") == "click", item_from_url(url)).alias("item_id"),
         F.coalesce(F.col("route") == "click", F.lit(False)).alias("is_click"),
         F.coalesce(F.col("route") == "order_complete", F.lit(False)).alias("is_order"))
-    labeled = label_sessions(rows, gap_minutes=30)
+    # The narrow routed rows are read by the session labelling and both uses
+    # of the labels; writing them once keeps the log to a single parse.
+    labeled = label_sessions(materialize(rows), gap_minutes=30)
     ordered = (labeled.groupBy("visitor_id", "session_start")
                .agg(F.max(F.col("is_order").cast("int")).alias("ordered")))
     clicks = labeled.where(F.col("item_id").isNotNull()).select(

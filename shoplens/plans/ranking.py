@@ -12,7 +12,7 @@ from shoplens.operators.windows import assign_processing_time
 from shoplens.plans import tables
 from shoplens.plans.decoding import DECODED_CLICK_MESSAGES_CTE
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
-from shoplens.session import checkpoint_root, scratch_path
+from shoplens.session import materialize, scratch_path
 from shoplens.streaming.common import read_if_present, table_stream
 from shoplens.streaming.items import start_item_table
 from shoplens.streaming.ranking import RANKING_GRACE
@@ -137,8 +137,7 @@ def ranking_late_corrections(spark: SparkSession, tables_dir: str,
               .agg(F.count(F.lit(1)).alias("click_count"),
                    F.count(F.when(closing, 1)).alias("closing_count"),
                    F.count(F.when(past_grace, 1)).alias("after_grace")))
-    checkpoint_root(spark)
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(counts)
     final_top = (ranking.top_by_window(counts, n)
                  .select("window_start", "item_id", "click_count", "rank"))
     closing_top = (ranking.top_by_window(counts.where(F.col("closing_count") > 0), n,

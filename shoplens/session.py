@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,3 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` with a reliable checkpoint and continue from the written copy.
+
+    Used where one intermediate result is read several times: the plan
+    above it reads the written copy instead of re-running the scan and the
+    message parsing, and a lost executor recomputes nothing below it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
