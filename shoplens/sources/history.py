@@ -73,7 +73,7 @@ class HistorySource:
 
     def read_days(self, spark: SparkSession, days: list[tuple[dt.datetime, dt.datetime]],
                   slices_per_day: int = 24) -> DataFrame:
-        """One read per UTC day, as a single DataFrame.
+        """The rows of the given disjoint UTC days, as a single DataFrame.
 
         Over JDBC each day is further cut into ``slices_per_day`` equal time
         ranges, each its own partition and database query, so a busy day
@@ -88,13 +88,14 @@ class HistorySource:
                                                             start + (i + 1) * step))
             return spark.read.jdbc(self.url, self.table, predicates=predicates,
                                    properties=self.properties)
-        table = self.read(spark)
-        slices = [table.where(F.col(self.time_column) >= _utc_literal(s))
-                  .where(F.col(self.time_column) < _utc_literal(e)) for s, e in days]
-        out = slices[0]
-        for part in slices[1:]:
-            out = out.unionAll(part)
-        return out
+        # Over files the days are one scan: a disjunction of the (disjoint) day
+        # ranges, pushed down to the reader, which splits the files itself.
+        time = F.col(self.time_column)
+        wanted = None
+        for start, end in days:
+            day = (time >= _utc_literal(start)) & (time < _utc_literal(end))
+            wanted = day if wanted is None else wanted | day
+        return self.read(spark).where(wanted)
 
 
 def extract_log_days(spark: SparkSession, source: HistorySource,

@@ -66,9 +66,14 @@ def test_day_slices_over_jdbc(spark):
 
 
 def test_parquet_day_filters_reach_the_scan(spark, small_tables):
-    plan = history_plans.extract_log_days(spark, small_tables)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
+    df = history_plans.extract_log_days(spark, small_tables)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(),
+                                                                "formatted")
+    # Both days, as one disjunction of ranges, are handed to the parquet reader.
+    assert ("PushedFilters: [Or(And(GreaterThanOrEqual(time,2020-09-20 00:00:00.0),"
+            "LessThan(time,2020-09-21 00:00:00.0)),And(GreaterThanOrEqual(time,"
+            "2020-09-21 00:00:00.0),LessThan(time,2020-09-22 00:00:00.0)))]") in plan
+    assert plan.split("\n\n")[0].count("Scan parquet") == 1
 
 
 def _history(tables_dir):
