@@ -124,8 +124,10 @@ def item_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     labeled = label_sessions(materialize(rows), gap_minutes=30)
     ordered = (labeled.groupBy("visitor_id", "session_start")
                .agg(F.max(F.col("is_order").cast("int")).alias("ordered")))
-    clicks = labeled.where(F.col("item_id").isNotNull()).select(
-        "item_id", "visitor_id", "session_start")
+    # One row per (item, visitor, session) before the join: a crawler's session is one
+    # join key, and its repeated clicks on an item collapse map-side.
+    clicks = (labeled.where(F.col("item_id").isNotNull())
+              .select("item_id", "visitor_id", "session_start").distinct())
     per_visitor = (clicks.join(ordered, ["visitor_id", "session_start"])
                    .groupBy("item_id", "visitor_id").agg(F.max("ordered").alias("converted")))
     return (per_visitor.groupBy("item_id")
