@@ -47,3 +47,16 @@ def test_scans_read_only_needed_columns(spark, small_tables):
     plan = _plan(ranking.hourly_top_items(spark, small_tables))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in scan
+
+
+SINGLE_SCAN_QUERIES = [
+    audience.daily_unique_visitors, audience.heavy_visitors_hourly, audience.referrer_funnel_daily,
+    ranking.ranking_rank_changes, ranking.trending_items_hourly, history.extract_log_days,
+    history.history_replay_job,
+]
+
+
+@pytest.mark.parametrize("query", SINGLE_SCAN_QUERIES, ids=lambda q: q.__name__)
+def test_each_table_is_scanned_once(spark, small_tables, query):
+    plan = _plan(query(spark, small_tables))
+    assert plan.count("FileScan parquet") == 1
