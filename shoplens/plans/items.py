@@ -18,6 +18,7 @@ from shoplens.operators.similarity import cosine_top_neighbors
 from shoplens.plans import tables
 from shoplens.plans.matrix import (VISITOR_ITEM_WINDOW_COUNTS_SQL, visitor_item_totals,
                                    visitor_item_window_counts)
+from shoplens.session import materialize
 
 TRAIN_UNTIL = dt.date(2020, 9, 26)
 
@@ -45,6 +46,7 @@ def page_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = (views.groupBy(page_of(F.col("referrer_url")).alias("src"),
                            page_of(F.col("url")).alias("dst"))
              .agg(F.count(F.lit(1)).alias("weight")))
+    edges = materialize(edges)  # read by the ranking and by the in-view totals
     scores = damped_rank(edges)
     in_views = edges.groupBy("dst").agg(F.sum("weight").alias("in_views"))
     return (scores.join(in_views, scores["node"] == in_views["dst"], "left")
