@@ -9,7 +9,6 @@ that take a large share of all clicks.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,26 +39,14 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     return spark
 
 
-# Session key holding the folder made for a local-mode session without
-# ``spark.checkpoint.dir`` (a core setting that cannot change at run time).
-LOCAL_ROOT_KEY = "spark.shoplens.localCheckpointRoot"
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 
-    Taken from ``spark.checkpoint.dir``, which on a cluster names a folder
-    every executor can reach.  On a cluster a missing setting is an
-    error; only a local-mode session, whose tasks all run on this machine,
-    gets a fresh local folder, made once per session.
+    Every executor must reach it, so there is no machine-local fallback: a
+    session without the setting gets an error.
     """
     context = spark.sparkContext
-    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_KEY, None)
-            or context.getCheckpointDir())
-    if not root and context.master.startswith("local"):
-        # In local mode every task runs on this machine, so a local folder is shared.
-        root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
-        spark.conf.set(LOCAL_ROOT_KEY, root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
                            "checkpoints and intermediate tables")
@@ -82,3 +69,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as a parquet table of its own below the checkpoint root.
+
+    Returns the table as read back, and its folder.  Unlike a checkpoint it
+    keeps its size, so joins with a small one need no shuffle, and
+    ``remove_scratch`` can delete it as soon as it has served.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_scratch`` made earlier in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
