@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.vector_blocks import best_of_blocks, finite, top, without_spare_copies
 
-PIVOTS = 1024
-NEAREST_PIVOTS = 128
+PIVOTS = 4096
+NEAREST_PIVOTS = 96
 RERANKED = 0.1
 LEAST_RERANKED = 256
 
 
 def pivot_orders(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """The nearest pivots of each vector, nearest first."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :length]
+    far = -(vectors @ pivots.T)
+    near = np.argpartition(far, length - 1, axis=1)[:, :length] if length < len(pivots) else \
+        np.broadcast_to(np.arange(len(pivots)), far.shape)
+    order = np.lexsort((near, np.take_along_axis(far, near, 1)), axis=1)
+    return np.take_along_axis(near, order, 1)
 
 
 class PivotPostings:
@@ -72,17 +76,20 @@ def nearest_by_pivots(vectors: DataFrame, queries: DataFrame, k: int = 20, pivot
     centers = np.array([[*v, *[0.0] * (width - len(v))] for v in sample]).reshape(len(sample), width)
     length = min(length, len(centers))
 
-    def search(ids, matrix, query_ids, query_matrix):
+    def orders(matrix):
         shared = min(width, matrix.shape[1])
-        own = centers[:, :shared]
-        postings = PivotPostings(pivot_orders(matrix[:, :shared], own, length), len(own))
-        orders = pivot_orders(query_matrix[:, :shared], own, length)
-        take = max(LEAST_RERANKED, int(reranked * len(ids)))
-        for query, vector, order in zip(query_ids, query_matrix, orders, strict=True):
-            near = top(ids, postings.closeness(order), take)
-            near = near[ids[near] != query]
+        return pivot_orders(matrix[:, :shared], centers[:, :shared], length)
+
+    def search(ids, matrix, near_pivots, query_ids, query_matrix, query_pivots):
+        postings = PivotPostings(near_pivots.reshape(len(ids), -1), len(centers))
+        take = min(len(ids), max(LEAST_RERANKED, int(reranked * len(ids))))
+        query_pivots = query_pivots.reshape(len(query_ids), -1)
+        for query, vector, order in zip(query_ids, query_matrix, query_pivots, strict=True):
+            closeness = postings.closeness(order)
+            least = np.partition(closeness, len(ids) - take)[len(ids) - take]
+            near = np.flatnonzero((closeness >= least) & (ids != query))
             scores = (matrix[near] * vector).sum(axis=1)
             best = top(ids[near], scores, k)
             yield query, ids[near][best], scores[best]
 
-    return best_of_blocks(kept, usable(queries), k, search, "double")
+    return best_of_blocks(kept, usable(queries), k, orders, search, "double")

@@ -56,11 +56,14 @@ def exact_top(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int =
         return (rows.where(F.col("vec_id").isNotNull() & finite(F.col("embedding")))
                 .select("vec_id", whole.alias("embedding")))
 
-    def search(ids, matrix, query_ids, query_matrix):
-        matrix = matrix.astype(np.int64)
-        lists = np.argsort(matrix.T, axis=1, kind="stable")
+    def sorted_lists(matrix):
+        return np.argsort(matrix.T, axis=1, kind="stable")
+
+    def search(ids, matrix, lists, query_ids, query_matrix, _):
+        matrix, lists = matrix.astype(np.int64), lists.reshape(matrix.shape[::-1])
         for query_id, query in zip(query_ids, query_matrix.astype(np.int64), strict=True):
             found, scores = threshold_top(ids, matrix, lists, query_id, query, k)
             yield query_id, found, scores
 
-    return best_of_blocks(scaled(vectors), scaled(queries), k, search, "long")
+    return best_of_blocks(scaled(vectors), scaled(queries), k, sorted_lists, search,
+                          "long")

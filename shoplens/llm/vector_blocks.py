@@ -18,7 +18,7 @@ from shoplens.session import write_scratch
 
 BLOCK = 4096
 CHUNK = 256
-PACK = "part long, ids binary, vectors binary"
+PACK = "part long, ids binary, vectors binary, prepared binary"
 
 
 def finite(vector: Column) -> Column:
@@ -29,10 +29,12 @@ def finite(vector: Column) -> Column:
                       F.lit(False))
 
 
-def packed(vectors: DataFrame, rows: int, count: int, width: int) -> tuple[DataFrame, int]:
+def packed(vectors: DataFrame, rows: int, count: int, width: int,
+           prepare: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, int]:
     """Pack ``vec_id``, ``embedding`` into parts of about ``rows`` vectors.
 
-    Shorter vectors are filled up with zeros to ``width``.  Returns the parts
+    Shorter vectors are filled up with zeros to ``width``.  What ``prepare``
+    makes of a part's matrix (32-bit numbers) is kept with it.  Returns the parts
     and how many there are at most.
     """
     parts = max(1, -(-count // rows))
@@ -44,34 +46,37 @@ def packed(vectors: DataFrame, rows: int, count: int, width: int) -> tuple[DataF
             row[:len(vector)] = vector
         return pd.DataFrame({"part": group["part"].iloc[:1],
                              "ids": [group["vec_id"].to_numpy(np.int64).tobytes()],
-                             "vectors": [matrix.tobytes()]})
+                             "vectors": [matrix.tobytes()],
+                             "prepared": [prepare(matrix).astype(np.int32).tobytes()]})
 
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
     return (vectors.select(part, "vec_id", F.col("embedding").cast("array<double>"))
             .groupBy("part").applyInPandas(pack, PACK)), parts
 
 
-def unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and matrix of one part."""
+def unpacked(ids: bytes, vectors: bytes, prepared: bytes) -> tuple[np.ndarray, ...]:
+    """Ids, matrix and prepared numbers (flat) of one part."""
     ids = np.frombuffer(ids, np.int64)
-    return ids, np.frombuffer(vectors).reshape(len(ids), -1)
+    return ids, np.frombuffer(vectors).reshape(len(ids), -1), np.frombuffer(prepared, np.int32)
 
 
-def best_of_blocks(vectors: DataFrame, queries: DataFrame, k: int, search: Callable,
-                   score_type: str) -> DataFrame:
+def best_of_blocks(vectors: DataFrame, queries: DataFrame, k: int, prepare: Callable,
+                   search: Callable, score_type: str) -> DataFrame:
     """The ``k`` highest-scored vectors of each query: ``query_id, rank, vec_id, score``.
 
-    ``search(ids, matrix, query_ids, query_matrix)`` yields ``(query_id, ids,
-    scores)`` with at least the block's own best ``k`` for each query, its own
-    id left out.  Ties go to the smaller vec_id.
+    ``search`` gets ids, matrix and prepared numbers of a block, then those of a
+    chunk of queries.  For each query it yields ``(query_id, ids, scores)`` with at
+    least the block's own best ``k``, the query left out.  Ties go to the
+    smaller vec_id.
     """
     both = vectors.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     width = both[1] or 0
-    blocks, parts = packed(vectors, BLOCK, both[0], width)
-    chunks, pieces = packed(queries, CHUNK, queries.count(), width)
+    blocks, parts = packed(vectors, BLOCK, both[0], width, prepare)
+    chunks, pieces = packed(queries, CHUNK, queries.count(), width, prepare)
     visits = chunks.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
                            .alias("part"), F.col("part").alias("chunk"),
-                           F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+                           F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
+                           F.col("prepared").alias("query_prepared"))
     tasks = parts * pieces
     met = blocks.repartition(parts, "part").join(visits.repartition(parts, "part"), "part")
 
@@ -79,7 +84,8 @@ def best_of_blocks(vectors: DataFrame, queries: DataFrame, k: int, search: Calla
         for batch in batches:
             for row in batch.itertuples():
                 found = [(np.full(len(ids), query), ids, scores) for query, ids, scores in search(
-                    *unpacked(row.ids, row.vectors), *unpacked(row.query_ids, row.query_vectors))]
+                    *unpacked(row.ids, row.vectors, row.prepared),
+                    *unpacked(row.query_ids, row.query_vectors, row.query_prepared))]
                 if found:
                     query, ids, scores = map(np.concatenate, zip(*found, strict=True))
                     yield pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores})
