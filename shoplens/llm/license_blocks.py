@@ -21,7 +21,7 @@ from shoplens.session import write_scratch
 
 CONTAINED = 0.9
 # A word is a run of ASCII letters and digits and of all characters beyond ASCII.
-LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Usual wording of licence notices, in lower case without punctuation.
@@ -46,8 +46,13 @@ TEMPLATES = [
 
 
 def phrase_pattern(phrase: str) -> str:
-    """Regular expression for a phrase's words in a row, whatever stands between them."""
-    return rf"(?i)(?<!{LETTER})" + f"{GAP}+".join(phrase.split()) + rf"(?!{LETTER})"
+    """Regular expression for a phrase's words in a row, whatever stands between them.
+
+    The start of the first word is only looked at where the word stands.
+    """
+    first, *others = phrase.split()
+    return rf"(?i){first}(?<!{LETTER}{first})" + "".join(f"{GAP}+{w}" for w in others) \
+        + rf"(?!{LETTER})"
 
 
 def words_before(text: Column, pattern: str, last: bool) -> Column:
@@ -123,7 +128,7 @@ def template_blocks(docs: DataFrame, templates: list[tuple[str, str]],
     order = ranks.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("word", "rank")))
                                 .alias("order"))
     held = F.sort_array(F.transform("known", lambda word: F.col("order")[word]))
-    found = (blocks.crossJoin(F.broadcast(order))  # one row
+    found = (blocks.select("*", order.scalar().alias("order"))
              .select("doc_id", "_text", "size", held.alias("held"))
              .select("*", F.posexplode("held").alias("place", "rank"))
              .join(F.broadcast(index), "rank")  # a row per word of a template at most

@@ -30,8 +30,8 @@ WINDOW_WORDS = 12
 SAVINGS = (1, 2, 3, 4)
 GRAM = 5
 # Bounds of the training sample: passages per label, their length, and texts for the curve.
-PASSAGES = 4_000
-PASSAGE_CHARS = 4_000
+PASSAGES = 2_000
+PASSAGE_CHARS = 3_000
 CURVE_ROWS = 20_000
 TIMES_AS_FREQUENT = 4
 SURPRISE = 6.0
@@ -72,9 +72,12 @@ def contexts(passages: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             before = before << 8 | codes[i:i + len(numbers)]
         found.append(numbers)
         places.append((before ^ before >> 29) * 0x2545F4914F6CDD1D + numbers * 0x9E3779B1)
-    numbers = np.concatenate(found)
-    _, first = np.unique(np.concatenate(places), return_index=True)
-    return np.unique(numbers[first], return_counts=True)
+    numbers, marks = np.concatenate(found), np.concatenate(places)
+    del found, places
+    order = np.argsort(marks)
+    marks = marks[order]
+    first = np.concatenate([[True], marks[1:] != marks[:-1]])[:len(marks)]
+    return np.unique(numbers[order[first]], return_counts=True)
 
 
 def telling_strings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
