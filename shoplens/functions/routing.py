@@ -29,9 +29,6 @@ DEFAULT_RULES: tuple[Rule, ...] = (
 
 NO_ROUTE = "none"
 
-# A rule list is turned into one expression, so it must stay small.
-MAX_RULES = 1000
-
 
 def route_column(url: Column, rules=DEFAULT_RULES) -> Column:
     """First matching route as an ordered CASE expression; null when none matches."""
@@ -42,17 +39,13 @@ def route_column(url: Column, rules=DEFAULT_RULES) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def rules_from_table(rules_table: DataFrame, rule_set: str) -> tuple[Rule, ...]:
-    """Read one rule list of a rules table, in ascending priority.
-
-    The rules table is configuration, a handful of rows per list; a list
-    longer than ``MAX_RULES`` is refused rather than pulled to the driver.
-    """
-    chosen = (rules_table.where(F.col("rule_set") == rule_set)
-              .select("priority", "marker", "route")
-              .orderBy("priority")
-              .limit(MAX_RULES + 1)
-              .collect())
-    if len(chosen) > MAX_RULES:
-        raise ValueError(f"rule list {rule_set!r} has more than {MAX_RULES} rules")
-    return tuple(Rule(r["marker"], r["route"]) for r in chosen)
+def rule_list(rules_table: DataFrame, rule_set: str) -> Column:
+    """One rule list of a rules table, in ascending priority, as an array attached to every row."""
+    rules = F.sort_array(F.collect_list(F.struct("priority", "marker", "route")))
+    return rules_table.where(F.col("rule_set") == rule_set).agg(rules).scalar()
+
+
+def first_route(url: Column, rules: Column) -> Column:
+    """Route of the first rule of an array whose marker occurs in the URL, else null."""
+    hits = F.filter(rules, lambda rule: F.contains(url, rule["marker"]))
+    return F.get(hits, F.lit(0))["route"]

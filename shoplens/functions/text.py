@@ -4,8 +4,7 @@ Search terms arrive as typed into the URL: ``+`` for spaces, percent
 escapes (UTF-8), raw text, mixed case, decomposed Unicode and stray
 spaces.  ``readable_term`` maps all spellings of a term to one form:
 ``+`` becomes a space, percent escapes are decoded as UTF-8 (an escape that
-is not two hex digits stays as written, undecodable bytes become U+FFFD),
-then NFC, lower case, and runs of white space collapsed to one space and
+is not two hex digits or not part of valid UTF-8 stays as written), then NFC, lower case, and runs of white space collapsed to one space and
 trimmed.
 
 Spark has no Unicode normalisation function, so this runs as a vectorised
@@ -15,9 +14,10 @@ not to every page view.
 
 from __future__ import annotations
 
+import codecs
+import re
 import sys
 import unicodedata
-from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,10 +29,22 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+ESCAPES = re.compile("(?:%[0-9A-Fa-f]{2})+")
+
+
+def _as_escapes(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "".join(f"%{byte:02X}" for byte in error.object[error.start:error.end]), error.end
+
+
+def _decoded(escapes: re.Match[str]) -> str:
+    codecs.register_error("shoplens-escapes", _as_escapes)
+    return bytes.fromhex(escapes[0].replace("%", "")).decode("utf-8", "shoplens-escapes")
+
+
 def readable(term: str | None) -> str | None:
     if term is None:
         return None
-    text = unquote(term.replace("+", " "), encoding="utf-8", errors="replace")
+    text = ESCAPES.sub(_decoded, term.replace("+", " "))
     text = unicodedata.normalize("NFC", text).lower()
     return " ".join(text.split())
 

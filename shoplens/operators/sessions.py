@@ -100,17 +100,20 @@ def followed_within(events: DataFrame, window_minutes: int = 10,
 
     Time is cut into buckets of ``window_minutes``; a follow-up row is
     placed in its own bucket and copied into the bucket before, so every
-    lead finds all candidates in its own (key, bucket) partition.  A range
-    frame then counts follow-ups after each lead without pairing rows.
+    lead finds all candidates in its own (key, bucket) partition.  Read from
+    the latest row backwards, the smallest follow-up time so far is the next
+    follow-up, which takes one pass over the partition.
     """
     span = window_minutes * MICROS_PER_MINUTE
     t_us = F.unix_micros(F.col(time_col))
     b = F.floor(t_us / span)
     buckets = F.when(F.col("is_lead"), F.array(b)).otherwise(F.array(b, b - 1))
     placed = events.select("*", t_us.alias("t_us"), F.explode(buckets).alias("b"))
-    frame = Window.partitionBy(key, "b").orderBy("t_us").rangeBetween(1, span)
-    counted = placed.withColumn(
-        "later", F.sum(F.when(F.col("is_lead"), 0).otherwise(1)).over(frame))
-    return (counted.where(F.col("is_lead"))
-            .withColumn("followed", F.coalesce(F.col("later"), F.lit(0)) > 0)
-            .drop("later", "b", "t_us"))
+    later = Window.partitionBy(key, "b").orderBy(F.col("t_us").desc()).rangeBetween(
+        Window.unboundedPreceding, -1)
+    following = placed.withColumn(
+        "next_us", F.min(F.when(~F.col("is_lead"), F.col("t_us"))).over(later))
+    return (following.where(F.col("is_lead"))
+            .withColumn("followed", F.coalesce(F.col("next_us") - F.col("t_us") <= span,
+                                               F.lit(False)))
+            .drop("next_us", "b", "t_us"))

@@ -11,7 +11,8 @@ from shoplens.operators import matrix, ranking, routing
 from shoplens.plans import tables
 from shoplens.plans.routes import ITEM_SQL, ROUTE_CASE_SQL
 from shoplens.sources import history
-from shoplens.sources.encode import encode_page_views
+from shoplens.sources.encode import encode_page_views, write_messages
+from shoplens.session import scratch_path
 
 ANCHOR = dt.date(2020, 9, 21)
 DAYS_BACK = 1
@@ -38,9 +39,17 @@ def normalize_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_replay_job(spark: SparkSession, tables_dir: str, anchor: dt.date = ANCHOR,
                        days_back: int = DAYS_BACK) -> DataFrame:
-    """Chosen history days as raw-log messages with null keys."""
+    """Chosen history days as raw-log messages with null keys, written to a log folder."""
     rows = extract_log_days(spark, tables_dir, anchor, days_back)
-    return encode_page_views(history.normalize_history_rows(rows))
+    return _written(encode_page_views(history.normalize_history_rows(rows)), "raw-log")
+
+
+def _written(messages: DataFrame, name: str) -> DataFrame:
+    """Append messages to a fresh log folder and return what it then holds."""
+    spark = messages.sparkSession
+    path = scratch_path(spark, name)
+    write_messages(messages, "parquet", {}, path)
+    return spark.read.schema(messages.schema).parquet(path)
 
 
 def history_clicks(rows: DataFrame) -> DataFrame:
@@ -51,9 +60,9 @@ def history_clicks(rows: DataFrame) -> DataFrame:
 
 def history_click_backfill(spark: SparkSession, tables_dir: str, anchor: dt.date = ANCHOR,
                            days_back: int = DAYS_BACK) -> DataFrame:
-    """Chosen history days as click-log messages keyed by URL."""
+    """Chosen history days as click-log messages keyed by URL, written to a log folder."""
     clicks = history_clicks(extract_log_days(spark, tables_dir, anchor, days_back))
-    return encode_page_views(clicks, key="url", with_click_fields=True)
+    return _written(encode_page_views(clicks, key="url", with_click_fields=True), "click-log")
 
 
 def _all_history_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.routing import rules_from_table
+from shoplens.functions.routing import first_route, rule_list
 from shoplens.functions.timecols import utc_day
 from shoplens.operators import routing
 from shoplens.plans import tables
@@ -21,9 +21,12 @@ def route_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_with_rule_table(spark: SparkSession, tables_dir: str,
                           rule_set: str = "desktop") -> DataFrame:
     """Decoded page views routed by one rule list of the rules table."""
-    rules = rules_from_table(tables.read_table(spark, tables_dir, "route_rules"), rule_set)
-    return (routing.route_pages(tables.page_views(spark, tables_dir), rules)
-            .select("topic", "partition", "offset", "url", "route"))
+    rules = rule_list(tables.read_table(spark, tables_dir, "route_rules"), rule_set)
+    return (tables.page_views(spark, tables_dir)
+            .select("topic", "partition", "offset", "url", rules.alias("rules"))
+            .select("topic", "partition", "offset", "url",
+                    first_route(F.col("url"), F.col("rules")).alias("route"))
+            .where(F.col("route").isNotNull()))
 
 
 def click_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.session import scratch_path
 from shoplens.streaming import reports
 from shoplens.streaming.common import table_stream
+from shoplens.streaming.deliveries import read_deliveries, start_deduplication
 from shoplens.streaming.pipeline import PipelineLayout, run_pipeline_once
 from shoplens.streaming.ranking import read_ranking
 
@@ -37,8 +38,10 @@ def streaming_search_term_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def streaming_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw log without redelivered copies, remembering values for one hour."""
-    messages = table_stream(spark, tables_dir, "log_messages")
-    return _run(spark, "dedup", reports.drop_redeliveries(messages))
+    root = scratch_path(spark, "dedup")
+    messages = table_stream(spark, tables_dir, "log_messages", max_files_per_trigger=16)
+    start_deduplication(messages, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return read_deliveries(spark, f"{root}/out")
 
 
 def streaming_visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Windowed reports, de-duplication and sessions while the raw log streams in.
+"""Windowed reports and sessions while the raw log streams in.
 
 Each job is one query with a watermark and a file sink in append mode:
 a window (or session) is written once, after the watermark passes its end
@@ -8,10 +8,6 @@ exactly-once across restarts from the checkpoint.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +16,6 @@ from shoplens.operators import routing
 from shoplens.sources.messages import accepted, decode_messages
 from shoplens.streaming.common import apply_trigger
 
-# Ship this module's code with its Python state function.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def route_window_counts(page_views: DataFrame, size: str = "10 minutes",
                         grace: str = "10 minutes") -> DataFrame:
@@ -50,63 +43,6 @@ def search_term_window_counts(page_views: DataFrame, size: str = "1 hour",
 ORDER = ["timestamp", "partition", "offset"]
 
 
-def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(ORDER, kind="mergesort").head(1)
-
-
-def _first_delivery_keeper(memory_ms: int):
-    """State function: emit a value's earliest delivery unless seen within the memory.
-
-    The copies of a value arrive as a series of Arrow batches; only the
-    earliest row so far is held, so a value delivered very many times in one
-    micro-batch costs one batch of memory, not the whole group.
-    """
-    def keep(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            for _ in batches:  # later copies of a value already kept
-                pass
-            return
-        first = None
-        for batch in batches:
-            best = _earliest(batch)
-            first = best if first is None else _earliest(pd.concat([first, best],
-                                                                   ignore_index=True))
-        if first is None or first.empty:
-            return
-        first_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).value // 1_000_000)
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + memory_ms)
-        yield first.drop(columns=["dedup_key"])
-    return keep
-
-
-def drop_redeliveries(messages: DataFrame, memory_minutes: int = 60) -> DataFrame:
-    """Keep the first delivery (by message time) of each value, remembered for a while.
-
-    Copies share a value; a value is remembered for ``memory_minutes`` of
-    message time after its first delivery.  Within a micro-batch the copies of a
-    value are ordered by timestamp, partition and offset, so the earliest
-    one is kept even when several arrive together.  Null values are never
-    copies: they are keyed by their message position, which is unique.
-    The state per value is one timestamp, kept in Spark's state store and
-    dropped once the watermark passes the memory.
-    """
-    key = F.when(F.col("value").isNull(),
-                 F.concat(F.lit(b"\x00"), F.encode(F.concat_ws(
-                     "/", "topic", "partition", "offset"), "UTF-8")))
-    keyed = messages.withColumn(
-        "dedup_key", F.coalesce(F.concat(F.lit(b"\x01"), F.col("value")), key))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in messages.schema.fields)
-    keeper = _first_delivery_keeper(memory_minutes * 60_000)
-    return (keyed.withWatermark("timestamp", f"{memory_minutes} minutes")
-            .groupBy("dedup_key")
-            .applyInPandasWithState(keeper, schema, "first_ms long", "append",
-                                    "EventTimeTimeout"))
-
-
 def visitor_session_windows(page_views: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Per-visitor sessions closed by ``gap`` of inactivity, emitted when they close.
 

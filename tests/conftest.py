@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from shoplens.session import build_session, checkpoint_root
+from shoplens.session import build_session
 
 
 def _data_dir() -> str:
@@ -28,12 +28,13 @@ def small_tables(data_dir) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session("local[4]", app_name="shoplens-tests",
                             conf={"spark.sql.shuffle.partitions": "4",
                                   "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    checkpoint_root(session)
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 

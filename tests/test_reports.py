@@ -309,6 +309,7 @@ def test_readable_terms():
     assert readable("100%") == "100%" and readable("%zz") == "%zz"
     assert readable("café") == "café"
     assert readable("+") == ""
+    assert readable("%FF") == "%ff" and readable("%FE") == "%fe" and readable("a%ffb%20c") == "a%ffb c"
 
 
 def test_decoded_search_terms(spark, case):

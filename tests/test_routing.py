@@ -104,3 +104,17 @@ def test_route_counts_cover_every_decoded_row(spark, small_tables):
     total = counts.agg(F.sum("page_views")).first()[0]
     from shoplens.plans import decoding
     assert total == decoding.decode_raw_messages(spark, small_tables).count()
+
+
+def test_rule_list_of_any_length(spark):
+    from pyspark.sql import functions as F
+    from shoplens.functions.routing import first_route, rule_list
+    rules = spark.createDataFrame(
+        [("long", i, f"/page{i}.", f"r{i}") for i in range(1, 1501)] + [("other", 0, "/", "x")],
+        "rule_set string, priority int, marker string, route string")
+    urls = spark.createDataFrame([("/page1500.html",), ("/page7./page3.",), ("/none",), (None,)],
+                                 "url string")
+    got = urls.select("url", rule_list(rules, "long").alias("rules")).select(
+        "url", first_route(F.col("url"), F.col("rules")).alias("route")).collect()
+    assert {r["url"]: r["route"] for r in got} == {
+        "/page1500.html": "r1500", "/page7./page3.": "r3", "/none": None, None: None}

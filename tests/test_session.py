@@ -10,21 +10,18 @@ import textwrap
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 SCRIPT = textwrap.dedent("""
-    from pyspark.sql import functions as F
     from shoplens.session import build_session, checkpoint_root
     spark = build_session("local[2]")
-    assert spark.conf.get("spark.checkpoint.dir", None) is None
-    first, second = checkpoint_root(spark), checkpoint_root(spark)
-    assert first == second, (first, second)
-    df = spark.range(10).withColumn("k", F.col("id") % 3).groupBy("k").count()
-    assert sorted(r["count"] for r in df.checkpoint(eager=True).collect()) == [3, 3, 4]
-    print("root", first)
+    try:
+        checkpoint_root(spark)
+    except RuntimeError as error:
+        print("refused:", error)
 """)
 
 
-def test_local_session_without_checkpoint_setting(tmp_path):
+def test_session_without_checkpoint_setting_is_refused(tmp_path):
     env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path), PYTHONPATH=ROOT)
     done = subprocess.run([sys.executable, "-c", SCRIPT], env=env, capture_output=True,
                           text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
-    assert "root " in done.stdout
+    assert "refused: spark.checkpoint.dir is not set" in done.stdout

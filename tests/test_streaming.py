@@ -13,7 +13,9 @@ from shoplens.plans import decoding, ranking, routes
 from shoplens.streaming.common import folder_stream, table_stream
 from shoplens.streaming.matrix import read_matrix, start_matrix_stream
 from shoplens.streaming.ranking import read_ranking, start_live_ranking
-from shoplens.streaming.reports import drop_redeliveries, run_report
+from shoplens.streaming.deliveries import (keep_first_deliveries, read_deliveries,
+                                          start_deduplication)
+from shoplens.streaming.reports import run_report
 from shoplens.streaming.router import start_router
 
 DAY = dt.datetime(2020, 9, 21)
@@ -133,42 +135,39 @@ def test_pipeline_ranking_equals_batch(spark, small_tables):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _deduplicated(spark, scratch, inbox):
+    out = os.path.join(scratch, "out")
+    start_deduplication(folder_stream(spark, inbox + "/*", max_files_per_trigger=1), out,
+                        os.path.join(scratch, "ckpt")).awaitTermination()
+    return sorted((r["partition"], r["offset"]) for r in read_deliveries(spark, out).collect())
+
+
 def test_streaming_dedup_keeps_earliest_copy(spark, scratch):
     t0 = dt.datetime(2020, 9, 21, 10)
-    rows = [
-        (None, b"v1", "LogDataRaw", 5, 1, t0 + dt.timedelta(minutes=5), 0),
-        (None, b"v1", "LogDataRaw", 2, 9, t0 + dt.timedelta(minutes=20), 0),
-        (None, b"v1", "LogDataRaw", 1, 3, t0 + dt.timedelta(minutes=5), 0),
+    minute = dt.timedelta(minutes=1)
+    inbox = os.path.join(scratch, "in")
+    _drop_file(spark, inbox, "part0", [
+        (None, b"v1", "LogDataRaw", 5, 1, t0 + 5 * minute, 0),
+        (None, b"v1", "LogDataRaw", 2, 9, t0 + 20 * minute, 0),
+        (None, b"v1", "LogDataRaw", 1, 3, t0 + 5 * minute, 0),
         (None, None, "LogDataRaw", 1, 4, t0, 0),
         (None, None, "LogDataRaw", 1, 5, t0, 0),
         (None, b"v2", "LogDataRaw", 3, 1, t0, 0),
-    ]
-    inbox = os.path.join(scratch, "in")
-    _drop_file(spark, inbox, "part0", rows)
-    kept = run_report(spark, drop_redeliveries(folder_stream(spark, inbox + "/*")),
-                      os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
-    assert sorted((r["partition"], r["offset"]) for r in kept.collect()) == \
-        [(1, 3), (1, 4), (1, 5), (3, 1)]
-
-
-def test_streaming_dedup_many_copies_across_batches(spark, scratch):
-    t0 = dt.datetime(2020, 9, 21, 10)
-    # 60 copies of one value, the earliest in the middle, read four rows per Arrow batch.
-    rows = [(None, b"hot", "LogDataRaw", i % 4, i,
-             t0 + dt.timedelta(seconds=(i * 37 + 23) % 61), 0) for i in range(60)]
-    rows.append((None, b"cold", "LogDataRaw", 0, 100, t0, 0))
-    earliest = min(rows[:60], key=lambda r: (r[5], r[3], r[4]))
-    inbox = os.path.join(scratch, "in")
-    _drop_file(spark, inbox, "part0", rows)
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    try:
-        kept = run_report(spark, drop_redeliveries(folder_stream(spark, inbox + "/*")),
-                          os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
-        got = sorted((r["partition"], r["offset"]) for r in kept.collect())
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
-    assert got == sorted([(earliest[3], earliest[4]), (0, 100)])
+        (None, b"v3", "LogDataRaw", 3, 2, t0 + 300 * minute, 0)])
+    assert _deduplicated(spark, scratch, inbox) == [(1, 3), (1, 4), (1, 5), (3, 1), (3, 2)]
+    # Long after 15:00 was seen: late rows, a null value, a copy, and an earlier copy of v3.
+    _drop_file(spark, inbox, "part1", [
+        (None, None, "LogDataRaw", 7, 1, t0 + 30 * minute, 0),
+        (None, b"late", "LogDataRaw", 7, 2, t0 + 30 * minute, 0),
+        (None, b"v1", "LogDataRaw", 7, 3, t0 + 40 * minute, 0),
+        (None, b"v3", "LogDataRaw", 7, 4, t0 + 299 * minute, 0)])
+    want = [(1, 3), (1, 4), (1, 5), (3, 1), (7, 1), (7, 2), (7, 4)]
+    assert _deduplicated(spark, scratch, inbox) == want
+    out = os.path.join(scratch, "out")
+    batch = spark.read.parquet(inbox + "/part1*")
+    keep_first_deliveries(batch, 1, out)  # the same batch again
+    assert sorted((r["partition"], r["offset"])
+                  for r in read_deliveries(spark, out).collect()) == want
 
 
 def _closed(df, end_col, latest, grace):
