@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+INDEX_BUCKETS = 1024
+
 
 def dense_index(values: DataFrame, column: str, index_col: str) -> DataFrame:
     """Number the distinct values of ``column`` 0, 1, 2, ... across partitions.
 
-    Uses per-partition counts and offsets (``zipWithIndex``): one small job
-    and no single-partition sort.
+    Values are numbered in order within hash buckets, and each bucket starts
+    where the one before it ends.  An id depends on the values alone, so a
+    second evaluation of the plan gives the same ids.
     """
-    distinct = values.select(column).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return indexed.toDF(f"{column} string, {index_col} long").select(
-        column, F.col(index_col).cast("int").alias(index_col))
+    bucketed = values.select(column, F.pmod(F.xxhash64(column), F.lit(INDEX_BUCKETS))
+                             .alias("_bucket")).distinct()
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket: INDEX_BUCKETS rows at most.
+    starts = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+              .select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0))
+                      .alias("_start")))
+    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(column))
+    return (bucketed.withColumn("_position", position)
+            .join(F.broadcast(starts), "_bucket")
+            .select(column, (F.col("_start") + F.col("_position") - 1).cast("int")
+                    .alias(index_col)))

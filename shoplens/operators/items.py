@@ -7,8 +7,9 @@ latest last click, summed clicks).  The stored table keeps the order key
 of the click that gave the title, so merging two slices gives exactly the
 result for their union.
 
-Stored tables are partitioned by a hash bucket of the item id; a merge
-rewrites only the buckets the batch touches.
+The stored table keeps each batch's rows under the batch's id and combines
+them when it is read, so merging a batch rewrites no stored row and merging
+it twice counts it once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ITEM_BUCKETS = 64
+COMPACT_EVERY = 100
+# A stored row; it sums up the batches ``first`` to ``last``.
+ITEM_ROW = ("item_id string, title string, title_order struct<record_time timestamp, "
+            "message_time timestamp, partition int, offset bigint>, first_seen timestamp, "
+            "last_seen timestamp, clicks bigint, first bigint, last bigint")
 REPORT_COLUMNS = ["item_id", "title", "first_seen", "last_seen", "clicks"]
 
 
@@ -56,32 +61,38 @@ def merge_item_tables(left: DataFrame, right: DataFrame) -> DataFrame:
     return combine_item_rows(left.select(*cols).unionByName(right.select(*cols)))
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("item_id"), F.lit(ITEM_BUCKETS)))
+def add_item_batch(spark: SparkSession, table_path: str, clicks: DataFrame,
+                   batch_id: int) -> None:
+    """Merge one batch of clicks into the stored item table.
 
+    Writes the batch's rows, one per item, and leaves stored rows alone.  The
+    same batch written again takes its own place.  Every ``COMPACT_EVERY``
+    batches, all rows so far are also combined into one range, which readers
+    then start from.
+    """
+    item_rows(clicks).write.mode("overwrite").parquet(
+        f"{table_path}/first={batch_id}/last={batch_id}")
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        combined = combine_item_rows(_current(_stored(spark, table_path)
+                                              .where(F.col("last") <= batch_id)
+                                              .where((F.col("first") > 0)
+                                                     | (F.col("last") < batch_id))))
+        combined.write.mode("overwrite").parquet(f"{table_path}/first=0/last={batch_id}")
 
-def merge_into_item_table(spark: SparkSession, table_path: str, clicks: DataFrame,
-                          exists: bool) -> None:
-    """Merge a batch of clicks into the stored item table at ``table_path``.
 
-    Only the hash buckets that hold an item of the batch are read and
-    rewritten (dynamic partition overwrite); other buckets stay as they
-    are.  The merged rows are checkpointed before the overwrite, because
-    they are computed from the files being replaced.
-    """
-    batch = _with_bucket(item_rows(clicks))
-    if exists:
-        stored = spark.read.parquet(table_path)
-        touched = batch.select("bucket").distinct()
-        current = stored.join(touched, "bucket", "left_semi")
-        merged = _with_bucket(merge_item_tables(current.drop("bucket"), batch.drop("bucket")))
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = batch
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+def _stored(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(ITEM_ROW).parquet(table_path)
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """The longest range of batches from the first on, and the batches after it."""
+    longest = rows.where(F.col("first") == 0).agg(
+        F.coalesce(F.max("last"), F.lit(-1)).alias("longest"))
+    return (rows.join(F.broadcast(longest))  # one row
+            .where((F.col("first") > F.col("longest"))
+                   | ((F.col("first") == 0) & (F.col("last") == F.col("longest")))))
 
 
 def read_item_report(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*REPORT_COLUMNS)
+    """The stored item table, its batches combined."""
+    return combine_item_rows(_current(_stored(spark, table_path))).select(*REPORT_COLUMNS)

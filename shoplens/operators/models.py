@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.indexing import dense_index
+from shoplens.session import materialize
 
 
 def als_recommendations(totals: DataFrame, n: int = 10, rank: int = 16, max_iter: int = 10,
                         reg: float = 0.05, alpha: float = 10.0, seed: int = 7) -> DataFrame:
     """Top ``n`` items per visitor from implicit-feedback ALS on click counts."""
+    totals = materialize(totals)  # read by both indexes and the ratings
     visitors = dense_index(totals, "visitor_id", "u")
     items = dense_index(totals, "item_id", "i")
     ratings = (totals.join(visitors, "visitor_id").join(items, "item_id")

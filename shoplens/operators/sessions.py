@@ -1,10 +1,10 @@
 """Per-visitor sequences: sessions and search follow-up clicks.
 
-Both operators need each visitor's rows in time order.  A single visitor
-(a crawler) can hold a large share of all rows, so neither partitions by
-visitor alone: rows are split into (visitor, time bucket) partitions that
-each hold a bounded stretch of time, and what crosses a bucket boundary is
-settled on a much smaller table (segments, or copies of follow-up rows).
+A single visitor (a crawler) can hold a large share of all rows, so neither
+operator partitions by visitor alone: rows are grouped by (visitor, time
+bucket), which holds a bounded stretch of time, and what crosses a bucket
+boundary is settled on a much smaller table (segments, or copies of
+follow-up rows).
 """
 
 from __future__ import annotations
@@ -21,41 +21,33 @@ def _bucket(ts: Column, bucket_minutes: int) -> Column:
 
 def _segments(rows: DataFrame, gap_minutes: int, bucket_minutes: int, key: str,
               time_col: str) -> tuple[DataFrame, DataFrame]:
-    """Rows cut into segments per (key, bucket), and segments assigned to sessions.
-
-    One pass over the rows, partitioned by (key, bucket) and sorted by
-    time, cuts each bucket into segments at gaps; the first segment of a
-    bucket is only a tentative start.  A window over each key's (small)
-    segment table compares every tentative start with the end of the
-    segment before it and assigns each segment its session's start.
-    Returns (rows with ``k``, ``t``, ``b``, ``seg_start``; segments with
-    ``session_start``).
+    """Rows with their time bucket, and one segment per (key, bucket) with its session.
+
+    A bucket is no longer than the gap, so no session can end inside one: a
+    combinable aggregate per (key, bucket) is all that is needed of the rows.
+    A window over each key's (small) segment table compares every segment with
+    the end of the one before it and assigns it its session's start.
+    Returns (rows with ``k`` and ``b``; segments with ``session_start``).
     """
-    gap_micros = gap_minutes * MICROS_PER_MINUTE
-    base = rows.withColumn("k", F.col(key)).withColumn("t", F.col(time_col))
-    base = base.withColumn("b", _bucket(F.col("t"), bucket_minutes))
-
-    in_bucket = Window.partitionBy("k", "b").orderBy("t")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.lag("t").over(in_bucket)
-    cut = previous.isNull() | ((F.unix_micros("t") - F.unix_micros(previous)) > gap_micros)
-    cut_rows = (base.withColumn("cut", cut)
-                .withColumn("seg_start", F.last(F.when(F.col("cut"), F.col("t")),
-                                                ignorenulls=True).over(running)))
-    segments = (cut_rows.groupBy("k", "b", "seg_start")
+    if bucket_minutes > gap_minutes:
+        raise ValueError("bucket_minutes must not exceed gap_minutes")
+    base = (rows.withColumn("k", F.col(key))
+            .withColumn("b", _bucket(F.col(time_col), bucket_minutes)))
+    segments = (base.groupBy("k", "b")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.col("is_click").cast("int")).alias("clicks"),
                      F.max(F.col("is_order").cast("int")).alias("order"),
-                     F.max("t").alias("last_t")))
-    by_key = Window.partitionBy("k").orderBy("b", "seg_start")
+                     F.min(time_col).alias("first_t"), F.max(time_col).alias("last_t")))
+    by_key = Window.partitionBy("k").orderBy("b")
     before = F.lag("last_t").over(by_key)
-    opens = before.isNull() | ((F.unix_micros("seg_start") - F.unix_micros(before)) > gap_micros)
+    opens = before.isNull() | ((F.unix_micros("first_t") - F.unix_micros(before))
+                               > gap_minutes * MICROS_PER_MINUTE)
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     segments = (segments.withColumn("opens", opens)
                 .withColumn("session_start",
-                            F.last(F.when(F.col("opens"), F.col("seg_start")),
+                            F.last(F.when(F.col("opens"), F.col("first_t")),
                                    ignorenulls=True).over(upto)))
-    return cut_rows, segments
+    return base, segments
 
 
 def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 5,
@@ -84,9 +76,8 @@ def label_sessions(rows: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
 
     ``rows`` must carry ``is_click`` and ``is_order`` as for ``sessionize``.
     """
-    cut_rows, segments = _segments(rows, gap_minutes, bucket_minutes, key, time_col)
-    assignment = segments.select("k", "b", "seg_start", "session_start")
-    return (cut_rows.join(assignment, ["k", "b", "seg_start"])
+    base, segments = _segments(rows, gap_minutes, bucket_minutes, key, time_col)
+    return (base.join(segments.select("k", "b", "session_start"), ["k", "b"])
             .select(*rows.columns, "session_start"))
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import matrix, ranking
+from shoplens.operators import matrix
 from shoplens.plans import tables
 from shoplens.plans.decoding import DECODED_CLICK_MESSAGES_CTE
 from shoplens.plans.ranking import WINDOW_KEY_SQL
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
+from shoplens.session import scratch_path
+from shoplens.streaming.common import run_and_close, table_stream
+from shoplens.streaming.matrix import read_matrix, start_matrix_stream
 
 ALT_SIZE = "3 hours"
 ALT_SLIDE = "15 minutes"
@@ -45,15 +48,18 @@ def matrix_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrix.matrix_messages(matrix_documents(spark, tables_dir))
 
 
-def click_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final matrix documents of the click-log topic, with message keys.
+def click_matrix_job(spark: SparkSession, tables_dir: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the click-log topic through the matrix job; return the documents it emitted.
 
-    The batch form of the streaming matrix job: every window as it stands
-    once all clicks have arrived.
+    Where ``max_files_per_trigger`` cuts the topic into several batches, its
+    files must be in the order of message time.
     """
-    clicks = tables.decoded_click_log(spark, tables_dir).where(F.col("item_id").isNotNull())
-    docs = matrix.matrix_documents(matrix.visitor_item_counts(clicks))
-    return ranking.with_message_key(docs)
+    root = scratch_path(spark, "click-matrix")
+    messages = table_stream(spark, tables_dir, "click_log_messages", max_files_per_trigger)
+    run_and_close(spark, messages, root, lambda log: start_matrix_stream(
+        spark, log, f"{root}/out", f"{root}/checkpoint"))
+    return read_matrix(spark, f"{root}/out")
 
 
 def visitor_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

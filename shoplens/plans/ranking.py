@@ -13,13 +13,11 @@ from shoplens.plans import tables
 from shoplens.plans.decoding import DECODED_CLICK_MESSAGES_CTE
 from shoplens.plans.routes import ROUTED_PAGE_VIEWS_CTE
 from shoplens.session import materialize, scratch_path
-from shoplens.streaming.common import read_if_present, table_stream
+from shoplens.streaming.common import finish, table_stream
 from shoplens.streaming.items import start_item_table
-from shoplens.streaming.ranking import RANKING_GRACE
+from shoplens.streaming.ranking import RANKING_GRACE, read_ranking, start_live_ranking
 
 RANKING_DEPTH = 100
-ITEM_REPORT_SCHEMA = ("item_id string, title string, first_seen timestamp, "
-                      "last_seen timestamp, clicks bigint")
 
 
 def hourly_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,15 +40,18 @@ def ranking_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.ranking_messages(ranking_documents(spark, tables_dir))
 
 
-def click_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final hourly ranking documents of the click-log topic, with message keys.
+def click_ranking_job(spark: SparkSession, tables_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the click-log topic through the live ranking; return the ranking table.
 
-    This is the batch form of the streaming ranking job: the result it
-    converges to once every click has arrived.
+    Where ``max_files_per_trigger`` cuts the topic into several batches, its
+    files must be in the order of message time.
     """
-    clicks = tables.decoded_click_log(spark, tables_dir).where(F.col("item_id").isNotNull())
-    top = ranking.top_items(ranking.item_counts(clicks), RANKING_DEPTH)
-    return ranking.with_message_key(ranking.ranking_documents(top))
+    root = scratch_path(spark, "click-ranking")
+    messages = table_stream(spark, tables_dir, "click_log_messages", max_files_per_trigger)
+    finish(start_live_ranking(spark, messages, f"{root}/out", f"{root}/checkpoint",
+                              RANKING_DEPTH))
+    return read_ranking(spark, f"{root}/out")
 
 
 def wallclock_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,11 +190,8 @@ def latest_item_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     every micro-batch is merged into the stored table by item id.
     """
     root = scratch_path(spark, "item-table")
-    query = start_item_table(spark, table_stream(spark, tables_dir, "log_messages"),
-                             f"{root}/items", f"{root}/checkpoint")
-    query.awaitTermination()
-    if read_if_present(spark, f"{root}/items") is None:
-        return spark.createDataFrame([], ITEM_REPORT_SCHEMA)
+    finish([start_item_table(spark, table_stream(spark, tables_dir, "log_messages"),
+                             f"{root}/items", f"{root}/checkpoint")])
     return read_item_report(spark, f"{root}/items")
 
 

@@ -10,6 +10,9 @@ from shoplens.functions.timecols import utc_day
 from shoplens.operators import routing
 from shoplens.plans import tables
 from shoplens.plans.decoding import CATEGORY_SQL, DECODED_PAGE_VIEWS_CTE, ITEM_SQL
+from shoplens.session import scratch_path
+from shoplens.streaming.common import finish, table_stream
+from shoplens.streaming.router import read_routes, start_router
 
 
 def route_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,9 +62,17 @@ def order_attempt_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.order_attempt_log(tables.routed_page_views(spark, tables_dir))
 
 
-def router_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Everything the router publishes: click, search, cart and completed-order rows."""
-    return routing.router_output(tables.page_views(spark, tables_dir))
+def router_job(spark: SparkSession, tables_dir: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the raw log through the router and return what it published.
+
+    Click, search, cart and completed-order logs each go to their own folder
+    as JSON messages; undecodable messages go to the quarantine.
+    """
+    root = scratch_path(spark, "router")
+    messages = table_stream(spark, tables_dir, "log_messages", max_files_per_trigger)
+    finish(start_router(spark, messages, f"{root}/out", f"{root}/checkpoint"))
+    return read_routes(spark, f"{root}/out")
 
 
 def route_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,38 +2,43 @@
 
 Each query streams the raw log of a tables folder with an
 all-available-data trigger into a fresh folder below the session's
-checkpoint root, then returns what the job wrote.  Windows still open at
-the end of the input stay unwritten, as they would in a live deployment.
+checkpoint root, then returns what the job wrote.  The log has ended, so the
+windows and sessions still open after its last message are closed too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.session import scratch_path
 from shoplens.streaming import reports
-from shoplens.streaming.common import table_stream
+from shoplens.streaming.common import run_and_close, table_stream
 from shoplens.streaming.deliveries import read_deliveries, start_deduplication
 from shoplens.streaming.pipeline import PipelineLayout, run_pipeline_once
 from shoplens.streaming.ranking import read_ranking
 
 
-def _run(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, name: str,
+         report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     root = scratch_path(spark, name)
-    return reports.run_report(spark, report, f"{root}/out", f"{root}/checkpoint")
+    out = f"{root}/out"
+    messages = table_stream(spark, tables_dir, "log_messages")
+    run_and_close(spark, messages, root, lambda log: [reports.start_report(
+        report(reports.decoded_stream(log)), out, f"{root}/checkpoint")])
+    return spark.read.schema(report(reports.decoded_stream(messages)).schema).parquet(out)
 
 
 def streaming_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views per 10-minute window and route, each window written once closed."""
-    views = reports.decoded_stream(table_stream(spark, tables_dir, "log_messages"))
-    return _run(spark, "route-counts", reports.route_window_counts(views))
+    return _run(spark, tables_dir, "route-counts", reports.route_window_counts)
 
 
 def streaming_search_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw search terms per hour, each hour written once closed."""
-    views = reports.decoded_stream(table_stream(spark, tables_dir, "log_messages"))
-    return _run(spark, "search-terms", reports.search_term_window_counts(views))
+    return _run(spark, tables_dir, "search-terms", reports.search_term_window_counts)
 
 
 def streaming_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +51,7 @@ def streaming_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitor sessions closed by 30 minutes of inactivity, written when they close."""
-    views = reports.decoded_stream(table_stream(spark, tables_dir, "log_messages"))
-    return _run(spark, "sessions", reports.visitor_session_windows(views))
+    return _run(spark, tables_dir, "sessions", reports.visitor_session_windows)
 
 
 def run_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:

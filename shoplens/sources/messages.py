@@ -19,6 +19,8 @@ closing brace of the object makes the message ``not_json``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +74,12 @@ def _date_from_field(text: Column) -> Column:
             .when(text.rlike(DATE_TEXT), text.try_cast("date")))
 
 
-def decode_messages(messages: DataFrame, with_click_fields: bool = False) -> DataFrame:
-    """Parse every message; keep all decoded columns plus ``reason`` (null when accepted)."""
+def decode_messages(messages: DataFrame, with_click_fields: bool = False,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Parse every message; keep all decoded columns plus ``reason`` (null when accepted).
+
+    ``keep`` names further columns of ``messages`` to carry along.
+    """
     text = F.col("value").cast("string")
     payload = F.from_json(text, schemas.payload_schema(with_click_fields), JSON_OPTIONS)
     # The payload is produced by a generator (a one-element explode) so that
@@ -81,7 +87,7 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False) -> Dat
     # every field reference would re-parse the JSON.
     parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("message_time"),
-        F.col("value"), F.explode(F.array(payload)).alias("p"))
+        F.col("value"), *keep, F.explode(F.array(payload)).alias("p"))
 
     def p(name: str) -> Column:
         return F.col(f"p.{name}")
@@ -114,7 +120,7 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False) -> Dat
     ]
     if with_click_fields:
         columns += [p("itemId").alias("item_id"), p("categoryId").alias("category_id")]
-    return parsed.select(*columns, F.col("value"), reason.alias("reason"))
+    return parsed.select(*columns, *keep, F.col("value"), reason.alias("reason"))
 
 
 def accepted(decoded: DataFrame, with_click_fields: bool = False) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.messages import window_message_key
 from shoplens.operators import matrix
 from shoplens.operators.windows import flatten_window
+from shoplens.sources.encode import publish_windows
 from shoplens.sources.messages import accepted, decode_messages, rejected
-from shoplens.streaming.common import apply_trigger
+from shoplens.streaming.common import WINDOW_DOCUMENT, apply_trigger
 
 MATRIX_GRACE = "1 minute"
 
@@ -37,18 +38,24 @@ def final_visitor_item_counts(clicks: DataFrame, size: str = matrix.MATRIX_SIZE,
 def start_matrix_stream(spark: SparkSession, click_messages: DataFrame, out_dir: str,
                         checkpoint_dir: str, size: str = matrix.MATRIX_SIZE,
                         slide: str = matrix.MATRIX_SLIDE, grace: str = MATRIX_GRACE,
-                        trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the matrix query; documents land in ``out_dir/matrix/batch=<id>``."""
+                        trigger: dict | None = None,
+                        publish_options: dict[str, str] | None = None) -> list[StreamingQuery]:
+    """Start the matrix query; documents land in ``out_dir/matrix/batch=<id>``.
+
+    When ``publish_options`` name a Kafka cluster and ``topic``, each batch's
+    documents are also sent there, keyed by ``ALL`` and the window start.
+    """
     decoded = decode_messages(click_messages, with_click_fields=True)
     clicks = accepted(decoded, with_click_fields=True).where(F.col("item_id").isNotNull())
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        cells = flatten_window(batch)
-        if cells.isEmpty():
-            return
-        documents = (matrix.matrix_documents(cells)
+        documents = (matrix.matrix_documents(flatten_window(batch))
                      .withColumn("message_key", window_message_key(F.col("window_start"))))
-        documents.write.mode("overwrite").parquet(f"{out_dir}/matrix/batch={batch_id}")
+        path = f"{out_dir}/matrix/batch={batch_id}"
+        documents.write.mode("overwrite").parquet(path)
+        if publish_options:
+            publish_windows(spark.read.schema(WINDOW_DOCUMENT).parquet(path), "kafka",
+                            publish_options)
 
     cells = (final_visitor_item_counts(clicks, size, slide, grace).writeStream
              .outputMode("append").foreachBatch(emit)
@@ -60,5 +67,5 @@ def start_matrix_stream(spark: SparkSession, click_messages: DataFrame, out_dir:
 
 
 def read_matrix(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/matrix")
+    return (spark.read.schema(WINDOW_DOCUMENT).parquet(f"{out_dir}/matrix")
             .select("window_start", "window_end", "document", "message_key"))

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.streaming.common import folder_stream
+from shoplens.streaming.common import finish, routed_log_stream
 from shoplens.streaming.matrix import start_matrix_stream
 from shoplens.streaming.ranking import start_live_ranking
-from shoplens.streaming.router import start_router
+from shoplens.streaming.router import ROUTE_TOPICS, start_router
 
 
 @dataclass
@@ -31,8 +31,8 @@ class PipelineLayout:
         return f"{self.out_root}/router"
 
     @property
-    def click_log(self) -> str:
-        return f"{self.router_out}/routes/route=click"
+    def routes(self) -> str:
+        return f"{self.router_out}/routes"
 
     @property
     def ranking_out(self) -> str:
@@ -51,20 +51,28 @@ def start_router_stage(spark: SparkSession, raw_messages: DataFrame, layout: Pip
 
 def start_click_stages(spark: SparkSession, layout: PipelineLayout,
                        trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start ranking and matrix on the click log the router writes."""
-    clicks = folder_stream(spark, layout.click_log)
+    """Start ranking and matrix on the click log the router writes.
+
+    They may start before the router has written anything.
+    """
+    clicks = routed_log_stream(spark, layout.routes, ROUTE_TOPICS["click"])
     ranking = start_live_ranking(spark, clicks, layout.ranking_out,
                                  f"{layout.checkpoint_root}/ranking", trigger=trigger)
-    matrix = start_matrix_stream(spark, folder_stream(spark, layout.click_log),
-                                 layout.matrix_out, f"{layout.checkpoint_root}/matrix",
-                                 trigger=trigger)
+    matrix = start_matrix_stream(spark, clicks, layout.matrix_out,
+                                 f"{layout.checkpoint_root}/matrix", trigger=trigger)
     return ranking + matrix
 
 
+def start_pipeline(spark: SparkSession, raw_messages: DataFrame, layout: PipelineLayout,
+                   interval: str = "1 minute") -> list[StreamingQuery]:
+    """Start all three jobs together, each taking new input every ``interval``."""
+    trigger = {"processingTime": interval}
+    return (start_router_stage(spark, raw_messages, layout, trigger)
+            + start_click_stages(spark, layout, trigger))
+
+
 def run_pipeline_once(spark: SparkSession, raw_messages: DataFrame,
                       layout: PipelineLayout) -> None:
     """Process everything available now: route first, then feed both click jobs."""
-    for query in start_router_stage(spark, raw_messages, layout):
-        query.awaitTermination()
-    for query in start_click_stages(spark, layout):
-        query.awaitTermination()
+    finish(start_router_stage(spark, raw_messages, layout))
+    finish(start_click_stages(spark, layout))

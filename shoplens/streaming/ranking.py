@@ -26,7 +26,7 @@ from shoplens.functions.messages import window_message_key
 from shoplens.operators import ranking
 from shoplens.operators.windows import flatten_window
 from shoplens.sources.messages import accepted, decode_messages, rejected
-from shoplens.streaming.common import apply_trigger, read_if_present
+from shoplens.streaming.common import WINDOW_DOCUMENT, apply_trigger, read_if_present
 
 RANKING_GRACE = "23 hours"
 
@@ -85,10 +85,9 @@ def start_live_ranking(spark: SparkSession, click_messages: DataFrame, out_dir:
     table_path = f"{out_dir}/ranking"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = flatten_window(batch)
-        if changed.isEmpty():
-            return
+        changed = flatten_window(batch).persist()  # read twice by the merge
         documents = merge_ranking_batch(spark, changed, table_path, n)
+        changed.unpersist()
         published = documents.select(F.col("message_key").alias("key"),
                                      F.col("document").alias("value"))
         if publish_options:
@@ -106,5 +105,5 @@ def start_live_ranking(spark: SparkSession, click_messages: DataFrame, out_dir:
 
 
 def read_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/ranking")
+    return (spark.read.schema(WINDOW_DOCUMENT).parquet(f"{out_dir}/ranking")
             .select("window_start", "window_end", "document", "message_key"))

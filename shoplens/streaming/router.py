@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
+from shoplens import schemas
 from shoplens.operators.routing import router_output
 from shoplens.sources.encode import JSON_WRITE_OPTIONS, _page_view_fields
 from shoplens.sources.messages import accepted, decode_messages, rejected
@@ -29,9 +31,9 @@ def routed_messages(page_views: DataFrame) -> DataFrame:
 
     Click records carry ``itemId`` and ``categoryId``, search records
     ``searchQuery``; message position and time are those of the raw
-    message.
+    message, whose topic is kept as ``source_topic``.
     """
-    routed = router_output(page_views)
+    routed = router_output(page_views).withColumn("source_topic", F.col("topic"))
     base = _page_view_fields(False)
     click = F.to_json(F.struct(*base, F.col("item_id").alias("itemId"),
                                F.col("category_id").alias("categoryId")), JSON_WRITE_OPTIONS)
@@ -68,3 +70,21 @@ def start_router(spark: SparkSession, messages: DataFrame, out_dir: str, checkpo
                   .option("checkpointLocation", f"{checkpoint_dir}/rejected")
                   .option("path", f"{out_dir}/rejected"))
     return [apply_trigger(routes, trigger).start(), apply_trigger(quarantine, trigger).start()]
+
+
+def read_routes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the router has published, decoded from its messages.
+
+    Page-view columns as in the raw log, then ``route``, ``key`` and the
+    item, category and search term that the router extracted.
+    """
+    schema = StructType([*schemas.MESSAGE.fields, StructField("source_topic", StringType()),
+                         StructField("route", StringType())])
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/routes")
+    decoded = decode_messages(stored, True, keep=("key", "source_topic", "route"))
+    search_query = F.when(F.col("route") == "search", F.get_json_object(
+        F.col("value").cast("string"), "$.searchQuery"))
+    return decoded.select(
+        F.col("source_topic").alias("topic"), *schemas.DECODED_COLUMNS[1:], "route",
+        F.col("key").cast("string").alias("key"), "item_id", "category_id",
+        search_query.alias("search_query"))

@@ -424,8 +424,9 @@ def test_dedup(spark, data_dir):
     assert sorted(got) == sorted(keep)
 
 
-def test_item_table_merge_equals_whole(spark, small_tables, scratch):
-    from shoplens.operators.items import (item_rows, merge_into_item_table, merge_item_tables,
+def test_item_table_merge_equals_whole(spark, small_tables, scratch, monkeypatch):
+    from shoplens.operators import items
+    from shoplens.operators.items import (add_item_batch, item_rows, merge_item_tables,
                                           read_item_report)
     clicks = routes.valid_clicks(spark, small_tables)
     early = clicks.where(F.col("offset") % 2 == 0)
@@ -435,8 +436,13 @@ def test_item_table_merge_equals_whole(spark, small_tables, scratch):
     whole = ranking.latest_item_titles(spark, small_tables)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
     table = os.path.join(scratch, "items")
-    merge_into_item_table(spark, table, early, exists=False)
-    merge_into_item_table(spark, table, late, exists=True)
+    monkeypatch.setattr(items, "COMPACT_EVERY", 2)
+    third = F.col("offset") % 3 == 0
+    # Batch 2 is combined with those before it; batches 1 and 2 are retried.
+    for batch_id, part in [(0, early), (1, late.where(third)), (1, late.where(third)),
+                           (2, late.where(~third)), (2, late.where(~third)),
+                           (3, late.where("false"))]:
+        add_item_batch(spark, table, part, batch_id)
     stored = read_item_report(spark, table)
     assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.plans import decoding, ranking, routes
+from shoplens.operators.routing import router_output
+from shoplens.plans import decoding, matrix, ranking, routes, tables
 from shoplens.streaming.common import folder_stream, table_stream
 from shoplens.streaming.matrix import read_matrix, start_matrix_stream
+from shoplens.streaming.pipeline import (PipelineLayout, start_click_stages,
+                                         start_router_stage)
 from shoplens.streaming.ranking import read_ranking, start_live_ranking
 from shoplens.streaming.deliveries import (keep_first_deliveries, read_deliveries,
                                           start_deduplication)
@@ -113,7 +118,7 @@ def test_router_stream_equals_batch_and_survives_restart(spark, scratch, small_t
     # A second run over the same input resumes from the checkpoint and adds nothing.
     _run(start_router(spark, table_stream(spark, small_tables, "log_messages"), out, ckpt))
     streamed = spark.read.parquet(f"{out}/routes")
-    batch = routes.router_job(spark, small_tables)
+    batch = router_output(tables.page_views(spark, small_tables))
     got = streamed.select("partition", "offset", "route")
     want = batch.select("partition", "offset", "route")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -128,13 +133,68 @@ def test_router_stream_equals_batch_and_survives_restart(spark, scratch, small_t
     assert want_rejected.exceptAll(rejected).count() == 0
 
 
-def test_pipeline_ranking_equals_batch(spark, small_tables):
-    from shoplens.plans import streams
-    got = streams.run_all_jobs(spark, small_tables).select("window_start", "document")
-    want = ranking.ranking_documents(spark, small_tables).select("window_start", "document")
+def _same(got, want):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_linked_jobs_read_committed_clicks_only(spark, scratch, small_tables):
+    layout = PipelineLayout(f"{scratch}/out", f"{scratch}/ckpt")
+    _run(start_click_stages(spark, layout))  # before the router has written anything
+    raw = table_stream(spark, small_tables, "log_messages")
+    _run(start_router_stage(spark, raw, layout))
+    # A file that a failed write left behind.
+    spark.read.parquet(f"{layout.routes}/route=click").write.parquet(f"{scratch}/copy")
+    for name in os.listdir(f"{scratch}/copy"):
+        if name.endswith(".parquet"):
+            shutil.copy(f"{scratch}/copy/{name}", f"{layout.routes}/route=click/left-{name}")
+    _run(start_click_stages(spark, layout))
+    _same(read_ranking(spark, layout.ranking_out).select("window_start", "document"),
+          ranking.ranking_documents(spark, small_tables).select("window_start", "document"))
+
+
+def _in_files(spark, tables_dir, table, folder, n=3):
+    """The table cut by message time into ``n`` files, written one after the other."""
+    messages = spark.read.parquet(f"{tables_dir}/{table}.parquet")
+    part = F.ntile(n).over(Window.orderBy("timestamp"))
+    for i in range(1, n + 1):
+        (messages.withColumn("part", part).where(F.col("part") == i).drop("part").coalesce(1)
+         .write.mode("append").parquet(f"{folder}/{table}.parquet"))
+    return folder
+
+
+def test_router_over_several_files(spark, scratch, small_tables):
+    folder = _in_files(spark, small_tables, "log_messages", scratch)
+    _same(routes.router_job(spark, folder, max_files_per_trigger=1),
+          router_output(tables.page_views(spark, small_tables)))
+
+
+def test_click_jobs_over_several_files(spark, scratch, small_tables):
+    """Every click on time counts; those past the grace may be left out."""
+    folder = _in_files(spark, small_tables, "click_log_messages", scratch)
+    clicks = tables.decoded_click_log(spark, small_tables).where("item_id IS NOT NULL")
+
+    def check(got, keys, clicks, grace, *window):
+        late = F.col("message_time") > F.col("w.end") + F.expr(f"INTERVAL {grace}")
+        bounds = (clicks.withColumn("w", F.window("record_time", *window))
+                  .groupBy(F.col("w.start").alias("window_start"), *keys)
+                  .agg(F.count(F.when(~late, 1)).alias("low"), F.count("*").alias("high")))
+        both = bounds.join(got, ["window_start", *keys], "full").fillna(0, ["low", "high", "n"])
+        assert got.count() > 0
+        assert both.where("n < low OR n > high").count() == 0
+
+    live = matrix.click_matrix_job(spark, folder, max_files_per_trigger=1)
+    assert live.groupBy("window_start").count().where("count > 1").count() == 0
+    cells = (live.select("window_start", F.explode(F.from_json(
+                 "document", "map<string,map<string,bigint>>")).alias("visitor_id", "items"))
+             .select("window_start", "visitor_id", F.explode("items").alias("item_id", "n")))
+    check(cells, ["visitor_id", "item_id"], clicks.where("visitor_id IS NOT NULL"), "1 MINUTE",
+          "2 minutes", "1 minute")
+    live = ranking.click_ranking_job(spark, folder, max_files_per_trigger=1)
+    counts = live.select("window_start", F.explode(F.from_json(
+        "document", "map<string,bigint>")).alias("item_id", "n"))
+    check(counts, ["item_id"], clicks, "23 HOURS", "1 hour")
+
+
 def _deduplicated(spark, scratch, inbox):
     out = os.path.join(scratch, "out")
     start_deduplication(folder_stream(spark, inbox + "/*", max_files_per_trigger=1), out,
@@ -170,51 +230,30 @@ def test_streaming_dedup_keeps_earliest_copy(spark, scratch):
                   for r in read_deliveries(spark, out).collect()) == want
 
 
-def _closed(df, end_col, latest, grace):
-    return df.where(F.col(end_col) <= F.lit(latest - grace))
-
-
 def test_windowed_report_streams_equal_batch(spark, small_tables):
     from shoplens.operators import routing
-    from shoplens.plans import streams, tables
+    from shoplens.plans import streams
     views = tables.page_views(spark, small_tables)
-    latest = views.agg(F.max("record_time")).first()[0]
     got = streams.streaming_route_counts(spark, small_tables)
     want = (routing.route_or_none(views)
             .groupBy(F.window("record_time", "10 minutes").alias("w"), "route")
             .agg(F.count("*").alias("page_views"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "route", "page_views"))
-    closed = _closed(want, "window_end", latest, dt.timedelta(minutes=10))
-    assert got.exceptAll(want).count() == 0
-    assert closed.exceptAll(got).count() == 0
+    _same(got, want)
 
     got = streams.streaming_search_term_counts(spark, small_tables)
     searches = tables.searches(spark, small_tables).where(F.col("search_query").isNotNull())
     want = (searches.groupBy(F.window("record_time", "1 hour").alias("w"), "search_query")
             .agg(F.count("*").alias("searches"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "search_query", "searches"))
-    closed = _closed(want, "window_end", latest, dt.timedelta(hours=1)).drop("window_end")
-    assert got.exceptAll(want.drop("window_end")).count() == 0
-    assert closed.exceptAll(got).count() == 0
+            .select(F.col("w.start").alias("window_start"), "search_query", "searches"))
+    _same(got, want)
 
 
 def test_streaming_sessions_close(spark, small_tables):
     from shoplens.plans import audience, streams
-    from shoplens.plans import tables
     got = streams.streaming_visitor_sessions(spark, small_tables)
-    batch = audience.visitor_sessions(spark, small_tables)
-    latest = (tables.page_views(spark, small_tables).where(F.col("visitor_id").isNotNull())
-              .agg(F.max("record_time")).first()[0])
-    # The watermark ends 30 minutes behind the latest row; a session closes once the
-    # watermark passes its last row plus the gap.
-    watermark = latest - dt.timedelta(minutes=30)
-    closed = batch.where(F.col("session_end") + F.expr("INTERVAL 30 MINUTES 1 MICROSECOND")
-                         <= F.lit(watermark))
-    assert got.count() > 0
-    assert got.exceptAll(batch).count() == 0
-    assert closed.exceptAll(got).count() == 0
+    _same(got, audience.visitor_sessions(spark, small_tables))
 
 
 def test_streaming_sessions_keep_an_exact_gap(spark, scratch):
