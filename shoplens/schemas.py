@@ -19,7 +19,8 @@ MESSAGE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-CORRUPT_FIELD = "_corrupt_record"
+# Marks the end of a message's text while it is parsed.
+END_FIELD = "_end"
 
 # JSON fields of a page view, in the order they are written.
 PAGE_VIEW_FIELDS = ["piwikId", "time", "visitCount", "isApp", "isMobile",
@@ -29,10 +30,10 @@ CLICK_FIELDS = ["itemId", "categoryId"]
 
 
 def payload_schema(with_click_fields: bool) -> T.StructType:
-    """Every payload field as text plus the parser's corrupt-record column."""
-    names = PAGE_VIEW_FIELDS + (CLICK_FIELDS if with_click_fields else [])
-    return T.StructType([T.StructField(n, T.StringType()) for n in names]
-                        + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    """Every payload field as text, the URL with its JSON type, and the end mark."""
+    names = PAGE_VIEW_FIELDS + (CLICK_FIELDS if with_click_fields else []) + [END_FIELD]
+    return T.StructType([T.StructField(n, T.VariantType() if n == "url" else T.StringType())
+                         for n in names])
 
 
 # A row of the stored page-view history table.

@@ -10,11 +10,11 @@ typed page views, the rest carry the first reason that applies:
 * ``not_json``   the value is not a JSON object (truncated text, ``null``)
 * ``bad_field``  ``time``, ``visitCount`` or ``dateId`` is present, not null
                  and not readable
-* ``no_url``     the ``url`` field is absent or null
+* ``no_url``     the ``url`` field is absent, null or no string
 
 Accepted and rejected rows together are exactly the input.  Unknown JSON
-fields are ignored and no text is trimmed or normalised.  Text after the
-closing brace of the object makes the message ``not_json``.
+fields are ignored and no text is trimmed or normalised.  Any text after the
+object's closing brace, a second object included, makes the message ``not_json``.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoplens import schemas
 from shoplens.functions.timecols import (DATE_TEXT, INTEGER_TEXT, epoch_millis_to_date,
@@ -30,7 +31,6 @@ from shoplens.functions.timecols import (DATE_TEXT, INTEGER_TEXT, epoch_millis_t
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
@@ -80,18 +80,30 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False,
 
     ``keep`` names further columns of ``messages`` to carry along.
     """
-    text = F.col("value").cast("string")
-    payload = F.from_json(text, schemas.payload_schema(with_click_fields), JSON_OPTIONS)
-    # The payload is produced by a generator (a one-element explode) so that
+    # Spark's parser stops after the first complete value.  As the first element of an array
+    # with an end mark behind it, a message is read only if it is one value as a whole.  The
+    # mark is the message's length, so text inside a message does not pass for it.
+    size = F.length("value").cast("string")
+    text = F.concat(F.lit("["), F.col("value").cast("string"),
+                    F.lit(f',{{"{schemas.END_FIELD}":"'), size, F.lit('"}]'))
+    elements = F.from_json(text, ArrayType(schemas.payload_schema(with_click_fields)),
+                           JSON_OPTIONS)
+    # The elements are produced by a generator (a one-element explode) so that
     # filters on parsed fields stay above it: pushed below a projection,
     # every field reference would re-parse the JSON.
     parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("message_time"),
-        F.col("value"), *keep, F.explode(F.array(payload)).alias("p"))
+        F.col("value"), *keep, F.explode(F.array(elements)).alias("elements"))
+    payload = F.get("elements", F.lit(0))
+    is_object = (payload.isNotNull() & (F.size("elements") == 2)
+                 & (F.get("elements", F.lit(1))[schemas.END_FIELD] == size))
 
     def p(name: str) -> Column:
-        return F.col(f"p.{name}")
+        return payload[name]
 
+    # As a variant the URL keeps its JSON type: a number or an object is no URL.
+    url = F.when(F.schema_of_variant(p("url")) == "STRING",
+                 F.variant_get(p("url"), "$", "string"))
     event_time = parse_utc_seconds(p("time"))
     visit_count = _integer_text(p("visitCount"), "int")
     log_date = _date_from_field(p("dateId"))
@@ -99,10 +111,9 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False,
                  | (p("visitCount").isNotNull() & visit_count.isNull())
                  | (p("dateId").isNotNull() & log_date.isNull()))
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit(REASON_EMPTY))
-              .when(F.col("p").isNull() | p(schemas.CORRUPT_FIELD).isNotNull()
-                    | ~text.rlike(r"\}[ \t\n\r]*\z"), F.lit(REASON_NOT_JSON))
+              .when(~F.coalesce(is_object, F.lit(False)), F.lit(REASON_NOT_JSON))
               .when(bad_field, F.lit(REASON_BAD_FIELD))
-              .when(p("url").isNull(), F.lit(REASON_NO_URL)))
+              .when(url.isNull(), F.lit(REASON_NO_URL)))
 
     columns = [
         "topic", "partition", "offset",
@@ -112,7 +123,7 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False,
         p("isApp").alias("is_app"),
         p("isMobile").alias("is_mobile"),
         p("title").alias("title"),
-        p("url").alias("url"),
+        url.alias("url"),
         p("urlref").alias("referrer_url"),
         log_date.alias("log_date"),
         "message_time",

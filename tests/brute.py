@@ -78,7 +78,7 @@ def decode(value: bytes | None, message_time, click_fields=False):
     if (t is not None and et is None) or (vc is not None and vcount is None) \
             or (di is not None and ld is None):
         return None, "bad_field"
-    if obj.get("url") is None:
+    if not isinstance(obj.get("url"), str):
         return None, "no_url"
     row = {
         "visitor_id": obj.get("piwikId"), "event_time": et,

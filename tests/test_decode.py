@@ -48,6 +48,10 @@ def test_worked_messages(spark):
         "[1, 2]",
         GOOD + "x",
         GOOD + " \n",
+        GOOD + GOOD, GOOD + "," + GOOD, GOOD + "x}", GOOD + ',{"_end":"1"}],{}', "{}",
+        *[GOOD.replace('"/m/product.html?branduid=10"', url)
+          for url in ("5", "true", '{"x":1}', '["a"]')],
+        GOOD.replace('"/m/product.html?branduid=10"', '"5"'),
     ]
     good, bad = _decode(spark, values)
     assert good[0]["log_date"] == dt.date(2020, 9, 21)
@@ -64,6 +68,9 @@ def test_worked_messages(spark):
     assert bad[10] == "no_url" and bad[14] == "no_url"
     assert good[11]["visit_count"] == 3
     assert bad[16] == "not_json" and 17 in good
+    assert [bad[i] for i in range(18, 22)] == ["not_json"] * 4
+    assert [bad[i] for i in range(22, 27)] == ["no_url"] * 5
+    assert good[27]["url"] == "5"
     assert set(good) | set(bad) == set(range(len(values)))
     assert not set(good) & set(bad)
 
