@@ -3,7 +3,7 @@
 Every group (a visitor in a matrix window) holding both items of a pair
 adds one to the pair's count.  The counts are the off-diagonal entries of
 the item-by-item product of the binary group-by-item matrix, computed as a
-blocked product (``block_pair_totals``): numpy accumulates each pair of
+blocked product (``pair_products``): numpy accumulates each pair of
 item blocks, so a crawler window holding many items adds to a dense block
 instead of producing one row per item pair, and only the resulting pairs
 leave the task.
@@ -16,16 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.similarity import block_pair_totals
+from shoplens.operators.indexing import dense_index
+from shoplens.operators.similarity import SLICE_ENTRIES, pair_products
+from shoplens.session import materialize, write_scratch
 
 BLOCK_SIZE = 1024
 
 
 def cooccurrence(cells: DataFrame, group_cols: Sequence[str] = ("window_start", "visitor_id"),
-                 block_size: int = BLOCK_SIZE) -> DataFrame:
+                 block_size: int = BLOCK_SIZE, slice_entries: int = SLICE_ENTRIES) -> DataFrame:
     """Number of groups holding both items, per unordered item pair (``item_a < item_b``)."""
     members = (cells.select(F.to_json(F.struct(*group_cols)).alias("v"), "item_id")
                .distinct()
                .withColumn("c", F.lit(1).cast("bigint")))
-    return (block_pair_totals(members, block_size)
-            .select("item_a", "item_b", F.col("total").alias("windows")))
+    members = materialize(members)  # read by the dense ids and the entries
+    items, _ = write_scratch(dense_index(members, "item_id", "idx"), "items")
+    first, second = (items.select(F.col("idx").alias(i), F.col("item_id").alias(f"item_{i}"))
+                     for i in ("a", "b"))
+    return (pair_products(members, items, block_size, slice_entries)
+            .join(first, "a").join(second, "b")
+            .select(F.least("item_a", "item_b").alias("item_a"),
+                    F.greatest("item_a", "item_b").alias("item_b"),
+                    F.col("dot").alias("windows")))

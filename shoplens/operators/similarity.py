@@ -1,20 +1,15 @@
-"""Cosine item neighbours as a blocked sparse matrix product.
+"""Item-by-item products of a click matrix: shared visitors and cosine neighbours.
 
 The dot product of two items' visitor vectors sums ``c(v, a) * c(v, b)``
 over visitors.  Forming that term as a row for every pair of items a
 visitor clicked is quadratic in the visitor's items: a crawler that sweeps
 the catalogue would produce N^2 / 2 rows.  Instead, items get dense
-indices and are cut into blocks of ``block_size``; every (block, block)
-pair is a group that receives the entries of the visitors touching both
-blocks, and a vectorised pandas function accumulates the group's dot
-product block in numpy (one dense outer product per large visitor, one
-weighted count over merged entries for the many small ones).  From each
-block it emits only the best ``n`` candidates of each item in that block,
-by the same order as the final ranking, so the shuffle carries at most
-``n * number_of_blocks`` rows per item.  Spark then picks the exact top
-``n`` per item.  A visitor's entries are copied once per block it
-touches, so a catalogue-wide crawler costs N^2 / block_size copies, not
-N^2 pair rows.
+indices and are cut into blocks of ``block_size``, and visitors into as many
+slices as their entries need.  Every (block, block, slice) is a group that
+receives the entries of its visitors touching both blocks; numpy adds up
+their products in integers, and the slices' sums are then added per item
+pair.  A group's size is bounded by the slice, whatever the catalogue, and a
+catalogue-wide crawler costs N^2 / block_size copies of its entries.
 """
 
 from __future__ import annotations
@@ -28,143 +23,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.indexing import dense_index
-from shoplens.session import materialize
+from shoplens.session import materialize, write_scratch
 
 # Ship this module's code with its pandas function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SIZE = 2048
-CANDIDATE_SCHEMA = "item_id string, neighbor_id string, dot long, ss_a long, ss_b long"
-# A visitor with at least this many item pairs in a block pair gets its own outer product.
-DENSE_VISITOR_PAIRS = 4096
+# Entries per slice of visitors, on average.
+SLICE_ENTRIES = 500_000
+# Products formed at a time within a group.
+PIECE = 1 << 22
 
 
-def _block_dots(side_a: pd.DataFrame, side_b: pd.DataFrame, na: int, nb: int) -> np.ndarray:
+def _block_dots(side_a: pd.DataFrame, side_b: pd.DataFrame, block_size: int) -> np.ndarray:
     """Dot products between the items of two blocks, summed over shared visitors."""
-    dots = np.zeros((na, nb), dtype=np.int64)
-    size_a = side_a.groupby("v").size()
-    size_b = side_b.groupby("v").size()
-    shared = size_a.index.intersection(size_b.index)
-    pairs = size_a.loc[shared] * size_b.loc[shared]
-    big = set(pairs.index[pairs >= DENSE_VISITOR_PAIRS])
-    if big:
-        a_groups = side_a[side_a["v"].isin(big)].groupby("v")
-        b_groups = side_b[side_b["v"].isin(big)].groupby("v")
-        for v, a_rows in a_groups:
-            b_rows = b_groups.get_group(v)
-            dots[np.ix_(a_rows["pos"].to_numpy(), b_rows["pos"].to_numpy())] += np.outer(
-                a_rows["c"].to_numpy(), b_rows["c"].to_numpy())
-    small = shared.difference(pd.Index(list(big)))
-    if len(small):
-        merged = side_a[side_a["v"].isin(small)].merge(
-            side_b[side_b["v"].isin(small)], on="v", suffixes=("_a", "_b"))
-        flat = merged["pos_a"].to_numpy() * nb + merged["pos_b"].to_numpy()
-        weights = (merged["c_a"].to_numpy() * merged["c_b"].to_numpy()).astype(np.float64)
-        dots += np.rint(np.bincount(flat, weights=weights, minlength=na * nb)
-                        .reshape(na, nb)).astype(np.int64)
-    return dots
-
-
-def _row_candidates(dots: np.ndarray, ss_cols: np.ndarray, id_rank_cols: np.ndarray,
-                    n: int) -> tuple:
-    """Per row, the best ``n`` columns by (dot^2 / ss desc, id asc) among positive dots."""
-    key = np.where(dots > 0, dots.astype(np.float64) ** 2 / ss_cols[None, :], -1.0)
-    ranks = np.broadcast_to(id_rank_cols[None, :], key.shape)
-    order = np.lexsort((ranks, -key), axis=1)[:, :n]
-    rows = np.repeat(np.arange(key.shape[0]), order.shape[1])
-    cols = order.ravel()
-    keep = dots[rows, cols] > 0
-    return rows[keep], cols[keep]
-
-
-def _candidates_for(n: int):
-    def candidates(group: pd.DataFrame) -> pd.DataFrame:
-        same, items_a, items_b, dots = _block_sides(group)
-        ss_a = items_a["ss"].to_numpy()
-        ss_b = items_b["ss"].to_numpy()
-        parts = []
-        rank_a = items_a["item_id"].rank(method="first").to_numpy()
-        rank_b = items_b["item_id"].rank(method="first").to_numpy()
-        rows, cols = _row_candidates(dots, ss_b.astype(np.float64), rank_b, n)
-        parts.append(pd.DataFrame({
-            "item_id": items_a["item_id"].to_numpy()[rows],
-            "neighbor_id": items_b["item_id"].to_numpy()[cols],
-            "dot": dots[rows, cols], "ss_a": ss_a[rows], "ss_b": ss_b[cols]}))
-        if not same:
-            cols_t, rows_t = _row_candidates(dots.T, ss_a.astype(np.float64), rank_a, n)
-            parts.append(pd.DataFrame({
-                "item_id": items_b["item_id"].to_numpy()[cols_t],
-                "neighbor_id": items_a["item_id"].to_numpy()[rows_t],
-                "dot": dots[rows_t, cols_t], "ss_a": ss_b[cols_t], "ss_b": ss_a[rows_t]}))
-        return pd.concat(parts, ignore_index=True)
-    return candidates
-
-
-def block_entries(members: DataFrame, block_size: int) -> DataFrame:
-    """Route (v, item_id, c, ss) entries to every (block, block) group they take part in.
-
-    Items get dense ids cut into blocks; an entry of group ``v`` in block I
-    goes to group (min(I, J), max(I, J)) for every block J that ``v``
-    touches, so each block pair sees all groups that touch both blocks.
+    dots = np.zeros(block_size * block_size, dtype=np.int64)
+    side_b = side_b.sort_values("v")
+    v_b, pos_b, c_b = (side_b[name].to_numpy() for name in ("v", "pos", "c"))
+    v_a, pos_a, c_a = (side_a[name].to_numpy() for name in ("v", "pos", "c"))
+    first = np.searchsorted(v_b, v_a, "left")
+    partners = np.searchsorted(v_b, v_a, "right") - first
+    piece = np.cumsum(partners) // PIECE
+    for start, end in zip(*(np.searchsorted(piece, np.unique(piece), side)
+                            for side in ("left", "right"))):
+        n = partners[start:end]
+        a = np.repeat(np.arange(start, end), n)
+        b = first[a] + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+        np.add.at(dots, pos_a[a] * block_size + pos_b[b], c_a[a] * c_b[b])
+    return dots.reshape(block_size, block_size)
+
+
+def _pair_sums(block_size: int):
+    def pair_sums(group: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = int(group["lo"].iloc[0]), int(group["hi"].iloc[0])
+        group = group.assign(v=pd.factorize(group["v"])[0], pos=group["idx"] % block_size)
+        block = group["idx"] // block_size
+        dots = _block_dots(group[block == lo], group[block == hi], block_size)
+        if lo == hi:
+            dots = np.triu(dots, 1)
+        rows, cols = np.nonzero(dots)
+        return pd.DataFrame({"a": lo * block_size + rows, "b": hi * block_size + cols,
+                             "dot": dots[rows, cols]})
+    return pair_sums
+
+
+def pair_products(members: DataFrame, index: DataFrame, block_size: int = BLOCK_SIZE,
+                  slice_entries: int = SLICE_ENTRIES) -> DataFrame:
+    """Sum over ``v`` of ``c(v, a) * c(v, b)`` for every pair of items with a shared ``v``.
+
+    ``members`` has one row per (``v``, ``item_id``) with a positive weight
+    ``c``, and should be a written table; ``index`` numbers the items as
+    ``idx``.  Each pair comes once, as ``a < b`` by ``idx``, with ``dot``.
     """
-    index = dense_index(members, "item_id", "idx")
-    entries = (members.join(index, "item_id")
-               .withColumn("block", (F.col("idx") / block_size).cast("int")))
-    group_blocks = entries.groupBy("v").agg(F.collect_set("block").alias("blocks"))
-    return (entries.join(group_blocks, "v")
-            .select("v", "item_id", "c", "ss", "block", F.explode("blocks").alias("other"))
-            .select("v", "item_id", "c", "ss", "block",
-                    F.least("block", "other").alias("lo"),
-                    F.greatest("block", "other").alias("hi")))
-
-
-def _block_sides(group: pd.DataFrame):
-    """Split a block-pair group into its two sides with local item positions."""
-    lo, hi = int(group["lo"].iloc[0]), int(group["hi"].iloc[0])
-    side_a = group[group["block"] == lo]
-    side_b = group[group["block"] == hi]
-    items_a = side_a.drop_duplicates("item_id")[["item_id", "ss"]].reset_index(drop=True)
-    items_b = side_b.drop_duplicates("item_id")[["item_id", "ss"]].reset_index(drop=True)
-    pos_a = pd.Series(np.arange(len(items_a)), index=items_a["item_id"])
-    pos_b = pd.Series(np.arange(len(items_b)), index=items_b["item_id"])
-    side_a = side_a.assign(pos=side_a["item_id"].map(pos_a).to_numpy())
-    side_b = side_b.assign(pos=side_b["item_id"].map(pos_b).to_numpy())
-    dots = _block_dots(side_a, side_b, len(items_a), len(items_b))
-    if lo == hi:
-        np.fill_diagonal(dots, 0)
-    return lo == hi, items_a, items_b, dots
-
-
-def _pair_counts(group: pd.DataFrame) -> pd.DataFrame:
-    """Every item pair with a positive product sum in this block pair, smaller id first."""
-    same, items_a, items_b, dots = _block_sides(group)
-    ids_a = items_a["item_id"].to_numpy()
-    ids_b = items_b["item_id"].to_numpy()
-    mask = dots > 0
-    if same:
-        mask &= ids_a[:, None] < ids_b[None, :]
-    rows, cols = np.nonzero(mask)
-    first, second = ids_a[rows], ids_b[cols]
-    swap = first > second
-    return pd.DataFrame({"item_a": np.where(swap, second, first),
-                         "item_b": np.where(swap, first, second),
-                         "total": dots[rows, cols]})
-
-
-def block_pair_totals(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Sum over groups of ``c(v, a) * c(v, b)`` for every item pair ``item_a < item_b``.
-
-    ``members`` has one row per (group ``v``, ``item_id``) with weight ``c``.
-    """
-    # Read by the dense ids and the entries; written once so the input runs once.
-    with_ss = materialize(members).withColumn("ss", F.lit(0).cast("bigint"))
-    keyed = block_entries(with_ss, block_size)
-    return keyed.groupBy("lo", "hi").applyInPandas(
-        _pair_counts, "item_a string, item_b string, total long")
+    slices = members.count() // slice_entries + 1
+    entries = (members.join(index.select("item_id", "idx"), "item_id")
+               .select("v", "c", "idx", F.floor(F.col("idx") / block_size).alias("block")))
+    touched = entries.groupBy("v").agg(F.collect_set("block").alias("blocks"))
+    routed = (entries.join(touched, "v")
+              .select("v", "c", "idx", "block", F.explode("blocks").alias("other"),
+                      F.pmod(F.xxhash64("v"), F.lit(slices)).alias("slice"))
+              .select("v", "c", "idx", "slice", F.least("block", "other").alias("lo"),
+                      F.greatest("block", "other").alias("hi")))
+    sums = routed.groupBy("lo", "hi", "slice").applyInPandas(
+        _pair_sums(block_size), "a int, b int, dot long")
+    return sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
 
 
 def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visitor_id",
-                         block_size: int = BLOCK_SIZE) -> DataFrame:
+                         block_size: int = BLOCK_SIZE,
+                         slice_entries: int = SLICE_ENTRIES) -> DataFrame:
     """Each item's ``n`` most similar items by cosine of their per-visitor click vectors.
 
     ``totals`` has one row per (visitor, item) with ``click_count``.  Items
@@ -176,13 +103,19 @@ def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visit
                             F.col("click_count").cast("bigint").alias("c"))
     members = materialize(members)  # read by the norms, the dense ids and the entries
     squares = members.groupBy("item_id").agg(F.sum(F.col("c") * F.col("c")).alias("ss"))
-    keyed = block_entries(members.join(squares, "item_id"), block_size)
-    candidates = keyed.groupBy("lo", "hi").applyInPandas(_candidates_for(n), CANDIDATE_SCHEMA)
+    items, _ = write_scratch(dense_index(members, "item_id", "idx").join(squares, "item_id"),
+                             "items")
+    pairs = pair_products(members, items, block_size, slice_entries)
+    both = pairs.select("dot", F.explode(F.array(
+        F.struct(F.col("a").alias("idx"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("idx"), F.col("a").alias("other")))).alias("p"))
+    neighbors = items.select(F.col("idx").alias("other"), F.col("item_id").alias("neighbor_id"),
+                             F.col("ss").alias("ss_b"))
     dot = F.col("dot").cast("double")
-    order_key = dot * dot / F.col("ss_b").cast("double")
-    order = Window.partitionBy("item_id").orderBy(F.col("order_key").desc(),
-                                                  F.col("neighbor_id"))
-    return (candidates.withColumn("order_key", order_key)
+    order = Window.partitionBy("idx").orderBy(
+        (dot * dot / F.col("ss_b").cast("double")).desc(), F.col("neighbor_id"))
+    return (both.select("dot", "p.idx", "p.other").join(neighbors, "other")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .join(items, "idx")
             .select("item_id", "neighbor_id", F.col("rank").cast("int").alias("rank"),
-                    (F.col("dot") / (F.sqrt("ss_a") * F.sqrt("ss_b"))).alias("similarity")))
+                    (F.col("dot") / (F.sqrt("ss") * F.sqrt("ss_b"))).alias("similarity")))

@@ -110,6 +110,31 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessionize(rows, gap_minutes=30)
 
 
+def session_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: the pages that open sessions, and how many of those sessions
+    reach a product click or a completed order.
+
+    A page is the URL without its query and fragment.  A session counts on the
+    day it starts.
+    """
+    page = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
+    rows = routing.with_route(_visitor_rows(spark, tables_dir)).select(
+        "visitor_id", "record_time",
+        F.struct("record_time", "message_time", "topic", "partition", "offset",
+                 page.alias("page")).alias("view"),
+        F.coalesce(F.col("route") == "click", F.lit(False)).alias("is_click"),
+        F.coalesce(F.col("route") == "order_complete", F.lit(False)).alias("is_order"))
+    labeled = label_sessions(materialize(rows), gap_minutes=30)
+    sessions = (labeled.groupBy("visitor_id", "session_start")
+                .agg(F.min("view")["page"].alias("entry_page"),
+                     F.max(F.col("is_click").cast("int")).alias("clicked"),
+                     F.max(F.col("is_order").cast("int")).alias("ordered")))
+    return (sessions.groupBy(utc_day(F.col("session_start")).alias("day"), "entry_page")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.sum("clicked").cast("bigint").alias("clicked_sessions"),
+                 F.sum("ordered").cast("bigint").alias("ordered_sessions")))
+
+
 def item_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: visitors who clicked it, and how many of them completed an order in a
     session in which they clicked it (sessions split at more than 30 idle minutes)."""
@@ -253,6 +278,29 @@ SELECT visitor_id, min(record_time) AS session_start, max(record_time) AS sessio
        count(*) AS page_views, count(*) FILTER (WHERE route = 'click') AS clicks,
        bool_or(coalesce(route = 'order_complete', false)) AS ordered
 FROM numbered GROUP BY visitor_id, session_no"""
+SESSION_ENTRY_PAGES_SQL = ROUTED_PAGE_VIEWS_CTE + """, gaps AS (
+    SELECT *, CASE WHEN lag(record_time) OVER w IS NULL
+                     OR record_time - lag(record_time) OVER w > INTERVAL 30 MINUTE
+                   THEN 1 ELSE 0 END AS opens
+    FROM routed WHERE visitor_id IS NOT NULL
+    WINDOW w AS (PARTITION BY visitor_id
+                 ORDER BY record_time, message_time, topic, "partition", "offset")
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY visitor_id
+                               ORDER BY record_time, message_time, topic, "partition", "offset"
+                               ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM gaps
+), sessions AS (
+    SELECT CAST(min(record_time) AS DATE) AS day,
+           max(CASE WHEN opens = 1 THEN split_part(split_part(url, '?', 1), '#', 1) END)
+               AS entry_page,
+           coalesce(bool_or(route = 'click'), false) AS clicked,
+           coalesce(bool_or(route = 'order_complete'), false) AS ordered
+    FROM numbered GROUP BY visitor_id, session_no
+)
+SELECT day, entry_page, count(*) AS sessions, count(*) FILTER (WHERE clicked) AS clicked_sessions,
+       count(*) FILTER (WHERE ordered) AS ordered_sessions
+FROM sessions GROUP BY day, entry_page"""
 SEARCH_CLICK_THROUGH_SQL = ROUTED_PAGE_VIEWS_CTE + """, s AS (
     SELECT visitor_id, record_time, search_query FROM searches
     WHERE visitor_id IS NOT NULL AND length(search_query) > 0

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.timecols import utc_day
 from shoplens.operators import matrix, ranking, routing
 from shoplens.plans import tables
 from shoplens.plans.routes import ITEM_SQL, ROUTE_CASE_SQL
@@ -70,6 +71,22 @@ def _all_history_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_clicks(rows)
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen on each day, the share that comes back on each later day."""
+    views = normalize_history_rows(spark, tables_dir).where(F.col("visitor_id").isNotNull())
+    days = views.select("visitor_id", utc_day(F.col("event_time")).alias("day")).distinct()
+    first_day = F.min("day").over(Window.partitionBy("visitor_id"))
+    # One row per pair of days from here on.
+    counts = (days.withColumn("cohort_day", first_day)
+              .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_since"))
+              .agg(F.count(F.lit(1)).alias("visitors")))
+    cohort_size = F.max(F.when(F.col("days_since") == 0, F.col("visitors"))).over(
+        Window.partitionBy("cohort_day"))
+    return (counts.withColumn("cohort_size", cohort_size)
+            .select("cohort_day", "days_since", "cohort_size", "visitors",
+                    (F.col("visitors") / F.col("cohort_size")).alias("retention")))
+
+
 def history_hourly_ranking(spark: SparkSession, tables_dir: str,
                            n: int = 100) -> DataFrame:
     """Hourly top ``n`` items over all stored history."""
@@ -125,3 +142,16 @@ HISTORY_MATRIX_BACKFILL_SQL = _HISTORY_CLICKS_CTE + """, starts AS (
 SELECT window_start, window_start + INTERVAL 2 MINUTE AS window_end, visitor_id, item_id,
        count(*) AS click_count
 FROM starts GROUP BY ALL"""
+VISITOR_RETENTION_SQL = """
+WITH days AS (
+    SELECT DISTINCT piwik_id AS visitor_id, CAST(timezone('UTC', "time") AS DATE) AS day
+    FROM logdata WHERE piwik_id IS NOT NULL
+), cohorts AS (
+    SELECT visitor_id, min(day) AS cohort_day FROM days GROUP BY visitor_id
+), sizes AS (
+    SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY cohort_day
+)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_since, cohort_size,
+       count(*) AS visitors, count(*) / cohort_size AS retention
+FROM days JOIN cohorts USING (visitor_id) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, day, cohort_size"""

@@ -43,6 +43,16 @@ def matrix_documents_3h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrix.matrix_documents(visitor_item_counts_3h(spark, tables_dir))
 
 
+def category_matrix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each 2-minute window's visitor-by-category matrix as one JSON document.
+
+    Coarser and smaller than the item matrix, for dashboards.
+    """
+    clicks = (tables.good_clicks(spark, tables_dir).where(F.col("category_id").isNotNull())
+              .withColumn("item_id", F.col("category_id")))
+    return matrix.matrix_documents(matrix.visitor_item_counts(clicks))
+
+
 def matrix_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2-minute matrix documents keyed by ``ALL`` and the window start."""
     return matrix.matrix_messages(matrix_documents(spark, tables_dir))
@@ -104,6 +114,9 @@ _CELLS_2M_CTE = _sliding_cells_sql(2, 1)
 VISITOR_ITEM_WINDOW_COUNTS_SQL = _CELLS_2M_CTE + "\nSELECT * FROM cells"
 VISITOR_ITEM_COUNTS_3H_SQL = _sliding_cells_sql(180, 15) + "\nSELECT * FROM cells"
 MATRIX_DOCUMENTS_SQL = _CELLS_2M_CTE + _MATRIX_DOCUMENTS_TAIL + "\nSELECT * FROM documents"
+CATEGORY_MATRIX_DOCUMENTS_SQL = (_sliding_cells_sql(2, 1, ROUTED_PAGE_VIEWS_CTE + """, by_category AS (
+    SELECT visitor_id, category_id AS item_id, record_time FROM clicks WHERE item_id IS NOT NULL
+)""", "by_category") + _MATRIX_DOCUMENTS_TAIL + "\nSELECT * FROM documents")
 MATRIX_DOCUMENTS_3H_SQL = (_sliding_cells_sql(180, 15) + _MATRIX_DOCUMENTS_TAIL
                            + "\nSELECT * FROM documents")
 MATRIX_MESSAGES_SQL = _CELLS_2M_CTE + _MATRIX_DOCUMENTS_TAIL + f"""

@@ -40,14 +40,21 @@ def test_pair_cooccurrence(spark, tables_dir):
 
 
 def test_block_split_gives_same_pairs(spark):
-    from shoplens.operators.similarity import block_pair_totals
+    from shoplens.operators.indexing import dense_index
+    from shoplens.operators.similarity import pair_products
     rows = [("g1", f"i{k:03d}", k % 3 + 1) for k in range(40)] + \
            [("g2", f"i{k:03d}", 1) for k in range(0, 40, 3)] + [("g3", "i001", 2)]
     df = spark.createDataFrame(rows, "v string, item_id string, c long")
-    small = {(r["item_a"], r["item_b"]): r["total"]
-             for r in block_pair_totals(df, block_size=4).collect()}
-    large = {(r["item_a"], r["item_b"]): r["total"]
-             for r in block_pair_totals(df, block_size=1000).collect()}
+    index = dense_index(df, "item_id", "idx")
+    names = {r["idx"]: r["item_id"] for r in index.collect()}
+    assert sorted(names) == list(range(40))
+
+    def products(**sizes):
+        return {tuple(sorted((names[r["a"]], names[r["b"]]))): r["dot"]
+                for r in pair_products(df, index, **sizes).collect()}
+
+    small = products(block_size=4, slice_entries=10)
+    large = products(block_size=1000)
     want = collections.Counter()
     by_group = collections.defaultdict(dict)
     for g, i, w in rows:
@@ -87,7 +94,7 @@ def test_similarity_top10(spark, tables_dir):
 def test_similarity_blocks_agree(spark, tables_dir):
     from shoplens.operators.similarity import cosine_top_neighbors
     totals = matrix.visitor_item_totals(spark, tables_dir)
-    small = cosine_top_neighbors(totals, n=10, block_size=64)
+    small = cosine_top_neighbors(totals, n=10, block_size=64, slice_entries=50)
     whole = items.item_similarity_top10(spark, tables_dir)
     assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
 
