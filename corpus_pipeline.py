@@ -18,13 +18,14 @@ from shoplens.session import write_scratch
 def without_rejected(docs: DataFrame, scores: DataFrame, rejected: int) -> DataFrame:
     """``docs`` without those predicted ``rejected``.
 
-    Repeated rows of a doc_id go together, if any of them is rejected; a null
-    doc_id is compared like any other value.
+    A row is known by its doc_id, null included, together with its text, so
+    other texts with the same doc_id or without one stay.
     """
-    gone = (scores.where(F.col("predicted") == rejected).select(F.col("doc_id").alias("_gone"))
-            .distinct())
+    gone = (scores.where(F.col("predicted") == rejected)
+            .select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct())
     gone, _ = write_scratch(gone, "rejected")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"])
+                     & (F.xxhash64(docs["text"]) == gone["_hash"]), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,13 +26,13 @@ def vocabulary_file(folder: str | None = None) -> str:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document by compression distance."""
     return scoring.toxicity_scores(table(spark, tables_dir, "documents"),
-                                   table(spark, tables_dir, "labels"))
+                                   table(spark, tables_dir, "labels")).drop("text_hash")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document by a sparse ensemble of rules."""
     return scoring.quality_scores(table(spark, tables_dir, "documents"),
-                                  table(spark, tables_dir, "labels"))
+                                  table(spark, tables_dir, "labels")).drop("text_hash")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

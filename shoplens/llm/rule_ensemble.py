@@ -58,13 +58,14 @@ def text_statistics(text: str | None) -> list[float]:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of every text."""
+    """``doc_id``, ``text_hash`` and the statistics of every text."""
     @F.pandas_udf("array<double>")
     def statistics(texts: pd.Series) -> pd.Series:
         return pd.Series([text_statistics(t) for t in texts], dtype=object)
 
-    rows = docs.select("doc_id", statistics("text").alias("_values"))
-    return rows.select("doc_id", *[F.col("_values")[i].alias(name)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                       statistics("text").alias("_values"))
+    return rows.select("doc_id", "text_hash", *[F.col("_values")[i].alias(name)
                                    for i, name in enumerate(STATISTICS)])
 
 

@@ -35,7 +35,7 @@ def training_labels(labels: DataFrame, name: str, folds: int, fold: int) -> Data
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 3,
                     fold: int = 1) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1: toxic) for every document.
+    """``doc_id``, ``text_hash``, ``held_out``, ``score`` and ``predicted`` (1: toxic).
 
     Null and empty texts are scored like a text without toxic windows.  One
     row per input row, repeated ones included.
@@ -55,7 +55,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 3,
 
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5,
                    fold: int = 0) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1: good) for every document.
+    """``doc_id``, ``text_hash``, ``held_out``, ``score`` and ``predicted`` (1: good).
 
     Null and empty texts are scored by their statistics, which are all 0.  One
     row per input row, repeated ones included.
@@ -68,6 +68,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 5,
 
 def with_prediction(rows: DataFrame, score: Column, folds: int, fold: int,
                     least: float) -> DataFrame:
-    scored = rows.select("doc_id", held_out(F.col("doc_id"), folds, fold).alias("held_out"),
+    scored = rows.select("doc_id", "text_hash",
+                         held_out(F.col("doc_id"), folds, fold).alias("held_out"),
                          score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))

@@ -165,7 +165,7 @@ def fitted_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
 
 
 def profiled(docs: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
-    """``doc_id`` and the window ``profile`` of every text."""
+    """``doc_id``, ``text_hash`` and the window ``profile`` of every text."""
     made: list[Windows] = []
 
     @F.pandas_udf("array<double>")
@@ -174,7 +174,8 @@ def profiled(docs: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
             made.append(Windows(toxic, ordinary))
         return pd.Series([made[0].profile(t) for t in texts], dtype=object)
 
-    return docs.select("doc_id", profile("text").alias("profile"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                       profile("text").alias("profile"))
 
 
 def fitted_curve(labelled: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import tiktoken
@@ -172,3 +173,15 @@ def test_held_out_accuracy(spark, data_dir, score, name, least):
     assert right >= least
     assert got.where("score is null or score < 0 or score > 1").count() == 0
     assert score(docs.limit(0), labels).count() == 0
+
+
+def test_only_rejected_texts_are_dropped(spark):
+    docs = documents(spark, [(None, "bad", "a"), (None, "fine", "a"), (None, None, "a"),
+                             (1, "bad", "a"), (1, "fine", "a"), (2, "bad", "a")])
+    scores = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                         F.expr("int(text <=> 'bad' and not doc_id <=> 2)").alias("predicted"))
+    kept = corpus_pipeline.without_rejected(docs, scores, 1)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").toLocalIterator())) == sorted(
+        map(str, docs.where("text is null or text = 'fine' or doc_id = 2").select("doc_id", "text")
+            .toLocalIterator()))
