@@ -57,10 +57,7 @@ def phrase_pattern(phrase: str) -> str:
 
 def words_before(text: Column, pattern: str, last: bool) -> Column:
     """Number of words before the first or last place of a pattern that the text holds."""
-    if last:
-        head = F.regexp_extract(text, rf"(?s)^(.*){pattern}", 1)
-    else:
-        head = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(pattern)) - 1)
+    head = F.regexp_extract(text, rf"(?s)^({'.*' if last else '.*?'}){pattern}", 1)
     return F.regexp_count(head, F.lit(f"{LETTER}+")).cast("long")
 
 

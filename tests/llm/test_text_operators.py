@@ -129,6 +129,12 @@ def test_license_scan(spark):
     assert license_blocks.license_scan(docs.limit(0)).count() == 0
 
 
+def test_first_phrase_after_wide_characters(spark):
+    text = "\U0001f600" * 20 + " one two mit license"
+    row = license_blocks.license_scan(documents(spark, [(1, text, "a")])).first()
+    assert (row.n_words, row.first_word, row.last_word) == (5, 3, 3)
+
+
 def test_template_blocks_equal_all_pairs(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(12)]
