@@ -1,17 +1,18 @@
-"""Licence notices in texts: phrases, and blocks that hold nearly all words of a template.
+"""Licence notices in texts: phrases, and places that hold nearly all words of a template.
 
 Phrases are found where their words stand one after the other.  Notices are
-found by an exact set-similarity join of text blocks (lines) with notice
-templates: a block matches if it holds at least ``CONTAINED`` of a template's
-distinct words.  Words are ordered by how few blocks of the whole table hold
-them.  A match must then share one of a template's first, rarest words, and
-blocks that are too short, or whose remaining words after the shared one are
-too few, are dropped before any sets are compared.
+found by an exact set-similarity join of overlapping text blocks with notice
+templates: a text matches if at least ``CONTAINED`` of a template's distinct
+words stand within ``REACH`` times the template's length, across line breaks.
+Words are ordered by how few blocks of the whole table hold them.  A match must
+then share one of a template's first, rarest words, so only blocks with such a
+word are compared.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from shoplens.session import write_scratch
 
 CONTAINED = 0.9
+# Notices have words of their own between those of the template, such as names and versions.
+REACH = 1.5
 # A word is a run of ASCII letters and digits and of all characters beyond ASCII.
 LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -86,58 +89,66 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
                           places(True).alias("last_word"), labels.alias("_base"))
 
 
-def text_blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Every line of every text: its number of distinct words and those in the vocabulary."""
-    line = F.explode(F.split(F.lower("text"), "\n")).alias("line")
-    words = F.array_distinct(F.split("line", f"{GAP}+"))
+def reach(words: int) -> int:
+    """How many words of a text in a row may hold a template of so many words."""
+    return ceil(REACH * words)
+
+
+def text_blocks(docs: DataFrame, vocabulary: list[str], longest: int) -> DataFrame:
+    """Every text in overlapping blocks: their words and those in the vocabulary.
+
+    A block has twice ``longest`` words and starts ``longest`` words after the
+    one before, so any ``longest`` words in a row are together in a block.
+    """
+    words = F.array_remove(F.split(F.lower("text"), f"{GAP}+"), "").alias("all")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - longest, F.lit(1)), F.lit(longest))
     known = F.array(*[F.lit(w) for w in vocabulary])
-    return (docs.select("doc_id", F.xxhash64("text").alias("_text"), line)
-            .select("doc_id", "_text", words.alias("words"))
-            .select("doc_id", "_text", (F.size("words") - F.array_contains("words", "").cast("int"))
-                    .alias("size"), F.array_intersect("words", known).alias("known"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("_text"), words)
+            .select("doc_id", "_text", F.explode(F.transform(
+                starts, lambda at: F.slice("all", at, F.lit(2 * longest)))).alias("words"))
+            .select("doc_id", "_text", "words", F.array_intersect("words", known).alias("known"))
             .where(F.size("known") > 0))
 
 
 def template_blocks(docs: DataFrame, templates: list[tuple[str, str]],
                     contained: float = CONTAINED) -> DataFrame:
-    """All pairs of a text block and a template whose words it holds to the given share.
+    """Texts and templates whose words they hold to the given share within the template's reach.
 
-    Returns ``doc_id``, ``_text`` (hash of the text), ``label`` and ``containment``.
+    Returns ``doc_id``, ``_text`` (hash of the text), ``label`` and
+    ``containment``, the highest share in a block, for each block that matches.
     """
     spark = docs.sparkSession
     vocabulary = sorted({word for _, text in templates for word in text.split()})
-    blocks = text_blocks(docs, vocabulary)
+    blocks = text_blocks(docs, vocabulary, max(reach(len(text.split())) for _, text in templates))
     # A row per word of the templates, which bounds the order and everything made from it.
     seen = blocks.select(F.explode("known").alias("word")).groupBy("word").count()
     every = spark.createDataFrame([(w,) for w in vocabulary], "word string")
     ranked = every.join(seen, "word", "left").select("word", (F.row_number().over(
         Window.orderBy(F.coalesce("count", F.lit(0)), "word")) - 1).alias("rank"))
     ranks, _ = write_scratch(ranked, "word-order")
-    sets = (spark.createDataFrame([(i, label, word) for i, (label, text) in enumerate(templates)
+    sets = (spark.createDataFrame([(i, label, reach(len(text.split())), word)
+                                   for i, (label, text) in enumerate(templates)
                                    for word in sorted(set(text.split()))],
-                                  "template int, label string, word string")
-            .join(ranks, "word").groupBy("template", "label")
-            .agg(F.sort_array(F.collect_list("rank")).alias("wanted"))
+                                  "template int, label string, reach int, word string")
+            .join(ranks, "word").groupBy("template", "label", "reach")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("_ranked"))
+            .select("template", "label", "reach", F.col("_ranked.word").alias("wanted"))
             .withColumn("needed", F.ceil(F.size("wanted") * contained).cast("int")))
     # The join's index: the words of which a match must hold at least one.
-    index = sets.select("*", F.posexplode(F.slice(
-        "wanted", F.lit(1), F.size("wanted") - F.col("needed") + 1)).alias("at", "rank"))
-    order = ranks.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("word", "rank")))
-                                .alias("order"))
-    held = F.sort_array(F.transform("known", lambda word: F.col("order")[word]))
-    found = (blocks.select("*", order.scalar().alias("order"))
-             .select("doc_id", "_text", "size", held.alias("held"))
-             .select("*", F.posexplode("held").alias("place", "rank"))
-             .join(F.broadcast(index), "rank")  # a row per word of a template at most
-             .where((F.col("size") >= F.col("needed"))
-                    & (F.least(F.size("wanted") - F.col("at"), F.size("held") - F.col("place"))
-                       >= F.col("needed"))))
-    shared = F.array_intersect("held", "wanted")
-    return (found.withColumn("shared", shared)
-            # A pair that shares several index words is kept at the first of them.
-            .where((F.size("shared") >= F.col("needed")) & (F.col("shared")[0] == F.col("rank")))
-            .select("doc_id", "_text", "label",
-                    (F.size("shared") / F.size("wanted")).alias("containment")))
+    index, _ = write_scratch(sets.select("*", F.explode(F.slice(
+        "wanted", F.lit(1), F.size("wanted") - F.col("needed") + 1)).alias("word")), "word-index")
+    rare = index.agg(F.collect_set("word"))
+    found = (blocks.select("*", F.explode(F.array_intersect("known", rare.scalar())).alias("word"))
+             .join(F.broadcast(index), "word")  # a row per word of a template at most
+             # A pair that shares several index words is kept at the first of them.
+             .where((F.size(F.array_intersect("known", "wanted")) >= F.col("needed"))
+                    & (F.array_intersect("wanted", "known")[0] == F.col("word"))))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("reach") + 1, F.lit(1)))
+    most = F.array_max(F.transform(starts, lambda at: F.size(F.array_intersect(
+        F.slice("words", at, F.col("reach")), F.col("wanted")))))
+    return (found.select("*", most.alias("most")).where(F.col("most") >= F.col("needed"))
+            .select("doc_id", "_text", "label", (F.col("most") / F.size("wanted"))
+                    .alias("containment")))
 
 
 def license_scan(docs: DataFrame, phrases: dict[str, str] | None = None,

@@ -5,6 +5,7 @@ All texts, licence lines and insults here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -125,7 +126,7 @@ def test_license_scan(spark):
     assert (row.n_base, row.first_word, row.last_word, row.base_labels) == (3, 0, 7, "apache,mit")
     noted = next(r for (doc, _), r in got.items() if doc == 11)
     assert (noted.n_base, noted.base_labels, noted.labels, noted.score) == (0, "", "cc-by-nc", 1.0)
-    assert got[12, 5].labels == "" and got[1, 0].first_word is None and got[5, 60_000].n_base == 0
+    assert got[12, 5].labels == "cc-by-nc" and got[1, 0].first_word is None and got[5, 60_000].n_base == 0
     assert license_blocks.license_scan(docs.limit(0)).count() == 0
 
 
@@ -138,16 +139,27 @@ def test_first_phrase_after_wide_characters(spark):
 def test_template_blocks_equal_all_pairs(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(12)]
-    lines = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 9))) for _ in range(300)]
+    texts = [rng.choices(vocabulary + ["other"] * 9, k=rng.randint(1, 60)) for _ in range(300)]
     templates = [(f"t{i}", " ".join(rng.sample(vocabulary, rng.randint(2, 6)))) for i in range(8)]
-    docs = documents(spark, [(i, line, "a") for i, line in enumerate(lines)])
+    docs = documents(spark, [(i, rng.choice(" \n").join(text), "a") for i, text in enumerate(texts)])
     got = {(r.doc_id, r.label) for r in
            license_blocks.template_blocks(docs, templates, contained=0.7).collect()}
-    want = {(i, label) for i, line in enumerate(lines) for label, text in templates
-            if len(set(line.split()) & set(text.split())) >= 0.7 * len(set(text.split()))}
+    want = {(i, label) for i, words in enumerate(texts) for label, text in templates
+            for at in range(len(words))
+            if len(set(words[at:at + math.ceil(1.5 * len(text.split()))]) & set(text.split()))
+            >= 0.7 * len(set(text.split()))}
     assert got == want
 
 
+def test_notices_across_lines_but_not_scattered(spark):
+    notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+              "of this software and associated documentation files (the \"Software\"), to deal\n"
+              "in the Software without restriction, including")
+    scattered = " filler".join("licensed under cc by nc".split(" ")).replace(" filler", " x" * 50 + " ")
+    got = license_blocks.license_scan(documents(spark, [(1, notice, "a"), (2, scattered, "a")]))
+    assert {r.doc_id: r.labels for r in got.collect()} == {1: "mit", 2: ""}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     rows = [(i, "word " * rng.randint(0, 40), rng.choice(["a", "a", "a", "b", "c", None]))
