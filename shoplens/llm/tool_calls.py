@@ -3,8 +3,8 @@
 An assistant calls a tool with an identifier and JSON arguments; the tool's
 result comes back under the same identifier, possibly out of order.  Calls and
 results meet in a hash join.  An argument ``"$id"`` stands for the result of
-another call, so calls are levelled such that every call comes after those it
-uses.  Arguments are checked against the tools' parameters.
+another call of the conversation, so calls are levelled such that every call
+comes after those it uses.  Arguments are checked against the tools' parameters.
 """
 
 from __future__ import annotations
@@ -27,42 +27,62 @@ def json_type(value: Column) -> Column:
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``level`` of every call that uses other calls: one above the highest it uses.
+    """``level`` of every call that uses other calls, and the ids it ``uses``.
 
-    Calls without a row are at level 0.  A call that uses itself, directly or
-    through others, or that uses such a call, has a null level.  References to
-    unknown calls count as no use.
+    ``calls``: ``_row`` (a number of its own), conv_id, call_id (null for a call
+    that others cannot use) and arguments.  A level is one above the highest
+    used.  A call that uses itself, directly or through others, or that uses
+    such a call, has a null level.  Calls that use no known call have no row.
     """
-    spark = calls.sparkSession
-    used = calls.select(*KEY, F.explode(F.array_distinct(
+    spark, node = calls.sparkSession, ["_row", *KEY]
+    used = calls.select(*node, F.explode(F.array_distinct(
         F.regexp_extract_all("arguments", F.lit(REFERENCE)))).alias("used_id"))
     known = calls.select("conv_id", F.col("call_id").alias("used_id")).distinct()
-    uses, uses_path = write_scratch(used.join(known, ["conv_id", "used_id"], "left_semi").distinct(),
-                                    "uses")
+    uses, uses_path = write_scratch(used.join(known, ["conv_id", "used_id"], "left_semi"), "uses")
     # Each step keeps the calls that use a call of the step before; a call's level is its last step.
     steps, size, cyclic = [], uses.count(), None
-    above, path = write_scratch(uses.select(*KEY).distinct(), "levels")
+    above, path = write_scratch(uses.select(*node).distinct(), "levels")
     while (size := above.count()) and cyclic is None:
         steps.append((above, path))
-        following = (uses.join(above.withColumnRenamed("call_id", "used_id"),
-                               ["conv_id", "used_id"], "left_semi").select(*KEY).distinct())
+        following = (uses.join(above.select("conv_id", F.col("call_id").alias("used_id")),
+                               ["conv_id", "used_id"], "left_semi").select(*node).distinct())
         above, path = write_scratch(following, "levels")
         if above.count() == size:
             cyclic = above
-    levels = spark.createDataFrame([], calls.select(*KEY).schema)
+    levels = uses.groupBy("_row").agg(F.collect_list("used_id").alias("uses"))
+    reached = spark.createDataFrame([], "_row long")
     for step, _ in steps:
-        levels = levels.union(step)
-    levels = levels.groupBy(*KEY).agg(F.count(F.lit(1)).cast("int").alias("level"))
+        reached = reached.union(step.select("_row"))
+    levels = levels.join(reached.groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("level")),
+                         "_row")
     if cyclic is not None:
-        stuck = cyclic.withColumn("_stuck", F.lit(True))
-        levels = levels.join(stuck, KEY, "left").select(
-            *KEY, F.when(F.col("_stuck").isNull(), F.col("level")).alias("level"))
+        stuck = cyclic.select("_row", F.lit(True).alias("_stuck"))
+        levels = levels.join(stuck, "_row", "left").select(
+            "_row", "uses", F.when(F.col("_stuck").isNull(), F.col("level")).alias("level"))
     levels, _ = write_scratch(levels, "call-levels")
     for old in [uses_path, path, *(p for _, p in steps)]:
         remove_scratch(spark, old)
     return levels
 
 
+def with_faults(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """All ``rows`` with a number ``_row`` and, if they cannot be linked, the reason as ``_fault``.
+
+    Of the rows with one identifier the first by ``columns`` can be linked.
+    """
+    numbered, path = write_scratch(rows.select(
+        *KEY, *columns, F.monotonically_increasing_id().alias("_row")), name)
+    missing = F.col("conv_id").isNull() | F.col("call_id").isNull()
+    first = (numbered.where(~missing).groupBy(*KEY)
+             .agg(F.min(F.struct(*columns, "_row")).alias("_first"))
+             .select(F.col("_first._row").alias("_row"), F.lit(True).alias("_linked")))
+    marked, _ = write_scratch(numbered.join(first, "_row", "left").withColumn(
+        "_fault", F.when(missing, "no identifier")
+        .when(F.col("_linked").isNull(), "repeated identifier")).drop("_linked"), name)
+    remove_scratch(rows.sparkSession, path)
+    return marked
+
+
 def argument_errors(arguments: Column, types: Column, required: Column) -> Column:
     """Sorted list of what is wrong with a call's arguments, given as a map of variants."""
     keys = F.map_keys(arguments)
@@ -86,35 +106,41 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
 
     Returns conv_id, call_id, level, turn, name, errors and message.  Within a
     conversation (level, turn, call_id) is an order in which every call comes
-    after those it uses.  Of calls with the same identifier, or of results,
-    the earliest counts.  A result without a call has a row with the error
-    ``no call``.  ``message`` is a JSON object without spaces and with sorted
-    keys at every depth; it is null where the arguments are no JSON object.
-    Rows with a null conv_id or call_id link to nothing and are left out.
+    after those it uses; calls in a cycle have a null level.  A result without a
+    call has a row with the error ``no call``.  ``message`` is a JSON object
+    without spaces and with sorted keys at every depth; it is null where the
+    arguments are no JSON object.
+
+    Of calls with the same identifier, or of results, the earliest is linked.
+    The others link to nothing and have rows of their own with the error
+    ``repeated identifier``, and those with a null conv_id or call_id have
+    ``no identifier``.
     """
-    def earliest(rows: DataFrame, *columns: str) -> DataFrame:
-        rows = rows.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
-        first = rows.groupBy(*KEY).agg(F.min(F.struct(*columns)).alias("_first"))
-        return first.select(*KEY, *[F.col("_first")[c].alias(c) for c in columns])
-
-    asked, _ = write_scratch(earliest(calls, "turn", "name", "arguments"), "calls")
-    answered = earliest(results, "turn", "content").withColumnRenamed("turn", "_answered")
+    asked = with_faults(calls, "calls", "turn", "name", "arguments")
+    answers = with_faults(results, "results", "turn", "content")
+    usable = F.when(F.col("_fault").isNull(), F.col("call_id"))
+    levels = call_levels(asked.select("_row", "conv_id", usable.alias("call_id"), "arguments"))
+    asked = asked.withColumn("_call", F.lit(True)).join(levels, "_row", "left").drop("_row")
+    answered = answers.where(F.col("_fault").isNull()).select(
+        *KEY, F.col("turn").alias("_answered"), "content", F.lit(True).alias("_result"))
     tools = parameters.groupBy(F.col("name").alias("_tool")).agg(
         F.map_from_entries(F.collect_list(F.struct("parameter", "type"))).alias("_types"),
         F.collect_list(F.when(F.col("required"), F.col("parameter"))).alias("_required"))
     tools, _ = write_scratch(tools, "tools")
     parsed = F.try_parse_json("arguments")
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    linked = (asked.withColumn("_call", F.lit(True))
+    linked = (asked.where(F.col("_fault").isNull())
               .join(answered.hint("shuffle_hash"), KEY, "full")
-              .join(call_levels(asked), KEY, "left")
+              .withColumn("turn", F.coalesce("turn", "_answered"))
+              .unionByName(asked.where(F.col("_fault").isNotNull()), allowMissingColumns=True)
+              .unionByName(answers.where(F.col("_fault").isNotNull()).drop("_row"),
+                           allowMissingColumns=True)
               .join(tools, F.col("name") == F.col("_tool"), "left")
               .withColumn("_json", F.when(is_object, parsed)))
-    given = F.col("_json").cast("map<string,variant>")
-    levelled = F.regexp_count("arguments", F.lit(REFERENCE)) > 0
-    errors = (F.when(F.col("_call").isNull(), F.array(F.lit("no call")))
+    given, fault = F.col("_json").cast("map<string,variant>"), F.col("_fault")
+    errors = (F.when(F.col("_call").isNull(), F.array(F.coalesce(fault, F.lit("no call"))))
               .otherwise(F.array_compact(F.concat(
-                  F.array(F.when(F.col("_answered").isNull(), F.lit("no result")),
+                  F.array(F.coalesce(fault, F.when(F.col("_result").isNull(), F.lit("no result"))),
                           F.when(F.col("_tool").isNull(), F.lit("unknown tool")),
                           F.when(F.col("_json").isNull(), F.lit("no JSON object"))),
                   F.coalesce(argument_errors(given, F.col("_types"), F.col("_required")),
@@ -123,6 +149,6 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
                                  F.col("name"), F.col("content").alias("result")),
                         {"ignoreNullFields": "false"})
     return linked.select(
-        *KEY, F.when(levelled, F.col("level")).otherwise(0).alias("level"),
-        F.coalesce("turn", "_answered").alias("turn"), "name", errors.alias("errors"),
+        *KEY, F.when(F.col("uses").isNotNull(), F.col("level")).otherwise(0).alias("level"),
+        "turn", "name", errors.alias("errors"),
         F.when(F.col("_json").isNotNull(), message).alias("message"))

@@ -66,7 +66,13 @@ def test_linked_calls(spark):
                                     "conv_id long, turn long, call_id string, content string")
     tools = spark.createDataFrame([("add", "x", "number", True), ("add", "y", "number", True)],
                                   "name string, parameter string, type string, required boolean")
-    got = {(r.conv_id, r.call_id): r for r in linked_calls(calls, results, tools).collect()}
+    rows = linked_calls(calls, results, tools).collect()
+    assert len(rows) == 11
+    spare = {(r.conv_id, r.call_id, r.turn): r.errors for r in rows
+             if {"no identifier", "repeated identifier"} & set(r.errors)}
+    assert spare == {(None, "a", 1): ["no identifier", "missing x", "missing y"],
+                     (1, "a", 4): ["repeated identifier"]}
+    got = {(r.conv_id, r.call_id): r for r in rows if (r.conv_id, r.call_id, r.turn) not in spare}
     assert len(got) == 9
     assert [got[1, c].level for c in "abcd"] == [0, 1, 2, 0]
     assert got[2, "p"].level is None and got[2, "q"].level is None
