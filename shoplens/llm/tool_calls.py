@@ -4,7 +4,7 @@ An assistant calls a tool with an identifier and JSON arguments; the tool's
 result comes back under the same identifier, possibly out of order.  Calls and
 results meet in a hash join.  An argument ``"$id"`` stands for the result of
 another call of the conversation, so calls are levelled such that every call
-comes after those it uses.  Arguments are checked against the tools' parameters.
+comes after those it uses.  Without such a call it is a string like any other.  Arguments are checked against the tools' parameters.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shoplens.session import remove_scratch, write_scratch
 
 KEY = ["conv_id", "call_id"]
-REFERENCE = r'"\$([^"\\]+)"'
+# A string, not a key, that may name a call.
+REFERENCE = r'"\$([^"\\]+)"(?!\s*:)'
 
 
 def json_type(value: Column) -> Column:
@@ -83,8 +84,12 @@ def with_faults(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     return marked
 
 
-def argument_errors(arguments: Column, types: Column, required: Column) -> Column:
-    """Sorted list of what is wrong with a call's arguments, given as a map of variants."""
+def argument_errors(arguments: Column, types: Column, required: Column, uses: Column) -> Column:
+    """Sorted list of what is wrong with a call's arguments, given as a map of variants.
+
+    Arguments that stand for the result of a call in ``uses`` can have any type.
+    """
+    references = F.transform(uses, lambda used: F.concat(F.lit("$"), used))
     keys = F.map_keys(arguments)
     missing = F.transform(F.array_except(required, keys), lambda k: F.concat(F.lit("missing "), k))
     extra = F.transform(F.array_except(keys, F.map_keys(types)),
@@ -92,7 +97,7 @@ def argument_errors(arguments: Column, types: Column, required: Column) -> Colum
     wrong = F.filter(F.array_intersect(keys, F.map_keys(types)), lambda k: ~(
         (json_type(arguments[k]) == types[k])
         | ((types[k] == "number") & (json_type(arguments[k]) == "integer"))
-        | arguments[k].cast("string").rlike(r"^\$")))
+        | F.array_contains(references, F.coalesce(arguments[k].cast("string"), F.lit("")))))
     return F.array_sort(F.concat(missing, extra, F.transform(
         wrong, lambda k: F.concat(F.lit("type of "), k))))
 
@@ -138,12 +143,13 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
               .join(tools, F.col("name") == F.col("_tool"), "left")
               .withColumn("_json", F.when(is_object, parsed)))
     given, fault = F.col("_json").cast("map<string,variant>"), F.col("_fault")
+    uses = F.coalesce("uses", F.array().cast("array<string>"))
     errors = (F.when(F.col("_call").isNull(), F.array(F.coalesce(fault, F.lit("no call"))))
               .otherwise(F.array_compact(F.concat(
                   F.array(F.coalesce(fault, F.when(F.col("_result").isNull(), F.lit("no result"))),
                           F.when(F.col("_tool").isNull(), F.lit("unknown tool")),
                           F.when(F.col("_json").isNull(), F.lit("no JSON object"))),
-                  F.coalesce(argument_errors(given, F.col("_types"), F.col("_required")),
+                  F.coalesce(argument_errors(given, F.col("_types"), F.col("_required"), uses),
                              F.array().cast("array<string>"))))))
     message = F.to_json(F.struct(F.col("_json").alias("arguments"), F.col("call_id").alias("id"),
                                  F.col("name"), F.col("content").alias("result")),

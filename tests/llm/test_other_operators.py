@@ -84,6 +84,23 @@ def test_linked_calls(spark):
     assert json.loads(got[1, "b"].message)["arguments"] == {"x": "$a", "y": 3}
 
 
+def test_dollar_strings_and_repeated_calls(spark):
+    calls = spark.createDataFrame([
+        (1, 1, "a", "buy", '{"n": "$5.99", "s": "$HOME"}'), (1, 2, "b", "buy", '{"n": "$a", "s": "$a"}'),
+        (1, 3, "b", "buy", '{"n": "$b", "s": "x"}'), (1, 3, "b", "buy", '{"n": "$b", "s": "x"}'),
+        (1, 4, None, "buy", '{"n": 1, "s": "$b"}')],
+        "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 5, "a", "r"), (1, 5, "a", "r"), (1, 6, None, "r"), (1, 7, "b", "r")],
+                                    "conv_id long, turn long, call_id string, content string")
+    tools = spark.createDataFrame([("buy", "n", "integer", True), ("buy", "s", "string", True)],
+                                  "name string, parameter string, type string, required boolean")
+    got = sorted((r.turn, r.call_id or "", r.level, r.errors)
+                 for r in linked_calls(calls, results, tools).collect())
+    again, unnamed = ["repeated identifier"], ["no identifier"]
+    assert got == [(1, "a", 0, ["type of n"]), (2, "b", 1, []), (3, "b", 2, again), (3, "b", 2, again),
+                   (4, "", 2, unnamed), (5, "a", 0, again), (6, "", 0, unnamed)]
+
+
 def test_judged_captures(spark):
     day = dt.datetime(2024, 1, 1)
     days = [day + dt.timedelta(i) for i in range(10)]
