@@ -63,11 +63,12 @@ def nearest_by_pivots(vectors: DataFrame, queries: DataFrame, k: int = 20, pivot
     non-finite component take no part.  The pivots are at most ``pivots``
     vectors of the table, chosen by hash; every vector is indexed.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller vec_id.
+    Of a vec_id with several vectors the best one counts, for queries too.
     """
     def usable(rows: DataFrame) -> DataFrame:
         some = F.exists("embedding", lambda x: x != 0)
         return rows.where(F.col("vec_id").isNotNull() & finite(F.col("embedding")) & some) \
-            .select("vec_id", "embedding")
+            .select("vec_id", "embedding").distinct()
 
     kept = without_spare_copies(usable(vectors), k + 1)
     sample = [r[0] for r in kept.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots)

@@ -50,11 +50,12 @@ def exact_top(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int =
     Every component x counts as floor(scale * x).  Vectors that are null,
     empty or hold a null or non-finite component take no part.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller vec_id.
+    Of a vec_id with several vectors the best one counts, for queries too.
     """
     def scaled(rows: DataFrame) -> DataFrame:
         whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
         return (rows.where(F.col("vec_id").isNotNull() & finite(F.col("embedding")))
-                .select("vec_id", whole.alias("embedding")))
+                .select("vec_id", whole.alias("embedding")).distinct())
 
     def sorted_lists(matrix):
         return np.argsort(matrix.T, axis=1, kind="stable")

@@ -31,7 +31,7 @@ def finite(vector: Column) -> Column:
 
 def packed(vectors: DataFrame, rows: int, count: int, width: int,
            prepare: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, int]:
-    """Pack ``vec_id``, ``embedding`` into parts of about ``rows`` vectors.
+    """Pack distinct rows of ``vec_id``, ``embedding`` into parts of about ``rows`` vectors.
 
     Shorter vectors are filled up with zeros to ``width``.  What ``prepare``
     makes of a part's matrix (32-bit numbers) is kept with it.  Returns the parts
@@ -49,7 +49,7 @@ def packed(vectors: DataFrame, rows: int, count: int, width: int,
                              "vectors": [matrix.tobytes()],
                              "prepared": [prepare(matrix).astype(np.int32).tobytes()]})
 
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
+    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).alias("part")
     return (vectors.select(part, "vec_id", F.col("embedding").cast("array<double>"))
             .groupBy("part").applyInPandas(pack, PACK)), parts
 
@@ -66,8 +66,12 @@ def best_of_blocks(vectors: DataFrame, queries: DataFrame, k: int, prepare: Call
 
     ``search`` gets ids, matrix and prepared numbers of a block, then those of a
     chunk of queries.  For each query it yields ``(query_id, ids, scores)`` with at
-    least the block's own best ``k``, the query left out.  Ties go to the
+    least the block's own best ``k`` ids, the query left out.  Ties go to the
     smaller vec_id.
+
+    A vec_id with several vectors stands for all of them: two ids score as high
+    as their best pair of vectors, and an id is found once.  Both inputs have
+    distinct rows.
     """
     both = vectors.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     width = both[1] or 0
@@ -93,22 +97,34 @@ def best_of_blocks(vectors: DataFrame, queries: DataFrame, k: int, prepare: Call
     found = met.repartition(min(tasks, 4 * parts), "part", "chunk").mapInPandas(
         run, f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # Dealt by query once, for both the best score of each id and the ranking.
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(
+        F.max("score").alias("score"))
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
 def top(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` highest scores, ties to the smaller id."""
-    if len(scores) > k:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        near = np.flatnonzero(scores >= least)
-    else:
-        near = np.arange(len(scores))
-    return near[np.lexsort((ids[near], -scores[near]))[:k]]
+    """Positions of the ``k`` ids with the highest scores, each at its best, ties to the smaller id."""
+    take = k
+    while True:
+        if len(scores) > take:
+            least = np.partition(scores, len(scores) - take)[len(scores) - take]
+            near = np.flatnonzero(scores >= least)
+        else:
+            near = np.arange(len(scores))
+        near = near[np.lexsort((ids[near], -scores[near]))]
+        first = np.sort(np.unique(ids[near], return_index=True)[1])
+        if len(first) >= k or len(near) == len(scores):
+            return near[first[:k]]
+        take *= 4
 
 
 def without_spare_copies(vectors: DataFrame, keep: int) -> DataFrame:
-    """Of equal vectors, the ``keep`` with the smallest ids; no others can be among the nearest."""
+    """Of equal vectors, the ``keep`` with the smallest ids; no others can be among the nearest.
+
+    ``vectors`` has distinct rows, so that each copy has another id.
+    """
     order = Window.partitionBy("embedding").orderBy("vec_id")
     kept = (vectors.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") <= keep)
             .drop("_copy"))

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import numpy as np
+import pytest
 
 from shoplens.llm.pivot_index import nearest_by_pivots
 from shoplens.llm.threshold_topk import exact_top
@@ -53,6 +54,17 @@ def test_nearest_by_pivots(spark):
     assert nearest_by_pivots(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("search", [exact_top, nearest_by_pivots])
+def test_repeated_vector_ids(spark, search):
+    rows = [(1, [1.0, 0.0])] * 4 + [(2, [3.0, 0.0])] * 4 + [(3, [3.0, 0.0]), (4, [2.0, 0.0]),
+                                                           (4, [5.0, 1.0]), (5, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, VECTORS)
+    got = search(table, table.where("vec_id in (1, 4)"), 3).orderBy("query_id", "rank").collect()
+    scale = 1024 ** 2 if search is exact_top else 1
+    assert [(r.query_id, r.rank, r.vec_id, r.score / scale) for r in got] == [
+        (1, 1, 4, 5), (1, 2, 2, 3), (1, 3, 3, 3), (4, 1, 2, 15), (4, 2, 3, 15), (4, 3, 5, 6)]
+
+
 def test_linked_calls(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "add", '{"y": 2, "x": 1}'), (1, 3, "b", "add", '{"x": "$a", "y": 3}'),
