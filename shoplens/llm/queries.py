@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (license_blocks, pivot_index, prefix_tokens, scoring, simhash_anchors,
-                          source_mix, threshold_topk)
+from shoplens.llm import (license_blocks, minhash_bits, pivot_index, prefix_tokens, scoring,
+                          simhash_anchors, source_mix, threshold_topk)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -71,3 +71,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
     return source_mix.mixed_sizes(table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def similar_shingle_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of those that share at least 80% of their four-word shingles."""
+    return minhash_bits.near_duplicate_sets(table(spark, tables_dir, "documents"))

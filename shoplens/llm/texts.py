@@ -1,10 +1,15 @@
-"""Helpers for reading long texts in bounded pieces inside tasks."""
+"""Helpers for long texts and for joins that should not move them."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a few numbers that every executor can hold.
+SMALL_ROWS = 1_000_000
 SPACE = re.compile(rb"[ \t-\r]")
 
 
@@ -21,3 +26,11 @@ def byte_blocks(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         yield data[start:cut.start()]
         start = cut.start()
     yield data[start:]
+
+
+def small_side(rows: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
+    """``rows``, broadcast in joins if there are at most ``most`` of them.
+
+    ``rows`` is a written table of short rows, so counting it is cheap.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
