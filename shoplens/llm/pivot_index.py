@@ -1,11 +1,15 @@
 """Approximate nearest neighbours by a permutation index.
 
+Vectors get one more component that makes all of them equally long; queries
+have 0 there.  Inner products stay as they are, and the largest then belongs to
+the nearest vector, so long vectors do not seem near to everything.
+
 A vector is represented by the order of its nearest pivots: vectors that are
 close see the pivots in a similar order.  Each block of vectors posts its
 vectors under their nearest pivots, with the place of the pivot in their order.
-A query reads only the postings of its own nearest pivots, ranks the vectors by
-Spearman's footrule between the two orders, and scores the best tenth by
-their true inner product.
+A query reads only the postings of its own nearest pivots, ranks the vectors it
+finds there by Spearman's footrule between the two orders, and scores the best
+tenth by their true inner product.
 """
 
 from __future__ import annotations
@@ -14,10 +18,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.vector_blocks import best_of_blocks, finite, top, without_spare_copies
+from shoplens.llm.vector_blocks import (best_of_blocks, finite, matrix_of, top,
+                                        without_spare_copies)
+from shoplens.session import write_scratch
 
 PIVOTS = 4096
-NEAREST_PIVOTS = 96
+NEAREST_PIVOTS = 64
 RERANKED = 0.1
 LEAST_RERANKED = 256
 
@@ -71,26 +77,47 @@ def nearest_by_pivots(vectors: DataFrame, queries: DataFrame, k: int = 20, pivot
             .select("vec_id", "embedding").distinct()
 
     kept = without_spare_copies(usable(vectors), k + 1)
-    sample = [r[0] for r in kept.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots)
-              .select("embedding").collect()]
-    width = max(map(len, sample), default=0)
-    centers = np.array([[*v, *[0.0] * (width - len(v))] for v in sample]).reshape(len(sample), width)
-    length = min(length, len(centers))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda sum, x: sum + x.cast("double") ** 2)
+    longest, width = kept.agg(F.max(squares), F.max(F.size("embedding"))).first()
+    width = width or 0
+    sample = kept.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("embedding").toPandas()
 
-    def orders(matrix):
-        shared = min(width, matrix.shape[1])
-        return pivot_orders(matrix[:, :shared], centers[:, :shared], length)
+    def lifted(matrix):
+        rest = np.maximum((longest or 0.0) - (matrix ** 2).sum(axis=1), 0)
+        return np.column_stack([matrix, np.sqrt(rest)])
+
+    centers = lifted(matrix_of(sample["embedding"], width))
+    length = min(length, len(centers))
 
-    def search(ids, matrix, near_pivots, query_ids, query_matrix, query_pivots):
-        postings = PivotPostings(near_pivots.reshape(len(ids), -1), len(centers))
+    def build(block):
+        matrix = matrix_of(block["embedding"], width)
+        orders = np.concatenate([pivot_orders(part, centers, length)
+                                 for part in np.array_split(lifted(matrix), -(-len(matrix) // 1024))])
+        return block["vec_id"].to_numpy(), matrix, PivotPostings(orders, len(centers))
+
+    def with_orders(batches):
+        for batch in batches:
+            if len(batch):
+                matrix = matrix_of(batch["embedding"], width)[:, :width]
+                orders = pivot_orders(np.column_stack([matrix, np.zeros(len(matrix))]), centers, length)
+                yield batch.assign(near_pivots=[o.astype(np.int32).tobytes() for o in orders])
+
+    asked = usable(queries)
+    asked = asked.mapInPandas(with_orders, f"vec_id {asked.schema['vec_id'].dataType.simpleString()}, "
+                              f"embedding {asked.schema['embedding'].dataType.simpleString()}, "
+                              "near_pivots binary")
+    asked, _ = write_scratch(asked, "pivot-queries")
+
+    def search(index, batch):
+        ids, matrix, postings = index
         take = min(len(ids), max(LEAST_RERANKED, int(reranked * len(ids))))
-        query_pivots = query_pivots.reshape(len(query_ids), -1)
-        for query, vector, order in zip(query_ids, query_matrix, query_pivots, strict=True):
-            closeness = postings.closeness(order)
+        vectors = matrix_of(batch["embedding"], width)[:, :width]
+        for query, vector, order in zip(batch["vec_id"], vectors, batch["near_pivots"], strict=True):
+            closeness = postings.closeness(np.frombuffer(order, np.int32))
             least = np.partition(closeness, len(ids) - take)[len(ids) - take]
             near = np.flatnonzero((closeness >= least) & (ids != query))
             scores = (matrix[near] * vector).sum(axis=1)
             best = top(ids[near], scores, k)
             yield query, ids[near][best], scores[best]
 
-    return best_of_blocks(kept, usable(queries), k, orders, search, "double")
+    return best_of_blocks(kept, asked, k, build, search, "double")

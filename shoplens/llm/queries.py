@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (license_blocks, minhash_bits, pivot_index, prefix_tokens, scoring,
-                          simhash_anchors, source_mix, threshold_topk)
+from shoplens.llm import (license_blocks, minhash_bits, phrase_growth, pivot_index, prefix_tokens,
+                          scoring, simhash_anchors, source_mix, threshold_topk)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -76,3 +76,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_shingle_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of those that share at least 80% of their four-word shingles."""
     return minhash_bits.near_duplicate_sets(table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most tellingly."""
+    return phrase_growth.collocations(table(spark, tables_dir, "documents"))

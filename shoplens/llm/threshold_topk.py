@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.vector_blocks import best_of_blocks, finite, top
+from shoplens.llm.vector_blocks import best_of_blocks, finite, matrix_of, top
 
 FIRST_DEPTH = 32
 
@@ -57,12 +57,14 @@ def exact_top(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int =
         return (rows.where(F.col("vec_id").isNotNull() & finite(F.col("embedding")))
                 .select("vec_id", whole.alias("embedding")).distinct())
 
-    def sorted_lists(matrix):
-        return np.argsort(matrix.T, axis=1, kind="stable")
+    def sorted_lists(block):
+        matrix = matrix_of(block["embedding"]).astype(np.int64)
+        return block["vec_id"].to_numpy(), matrix, np.argsort(matrix.T, axis=1, kind="stable")
 
-    def search(ids, matrix, lists, query_ids, query_matrix, _):
-        matrix, lists = matrix.astype(np.int64), lists.reshape(matrix.shape[::-1])
-        for query_id, query in zip(query_ids, query_matrix.astype(np.int64), strict=True):
+    def search(index, batch):
+        ids, matrix, lists = index
+        asked = matrix_of(batch["embedding"], matrix.shape[1]).astype(np.int64)[:, :matrix.shape[1]]
+        for query_id, query in zip(batch["vec_id"], asked, strict=True):
             found, scores = threshold_top(ids, matrix, lists, query_id, query, k)
             yield query_id, found, scores
 

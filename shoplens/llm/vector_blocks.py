@@ -1,13 +1,14 @@
-"""Vectors packed in blocks, so that a stated set of queries can meet all of them.
+"""A stated set of queries meets all vectors of a table, block by block.
 
-A block holds a few thousand vectors as one row with their matrix; queries are
-packed in smaller chunks and each chunk visits every block.  Both sides stay
-rows of a join, so Spark deals out the work and nothing passes the driver.
+Vectors are dealt out into blocks of a few thousand.  Each block goes to one
+task, which builds its index from it once; the queries stream past behind it.
+So a vector is moved once, a query once per block, and the number of blocks
+grows much more slowly than the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from shoplens.session import write_scratch
 
-BLOCK = 4096
-CHUNK = 256
-PACK = "part long, ids binary, vectors binary, prepared binary"
+LEAST_BLOCK = 4096
+MOST_BLOCK = 65536
+FEW_BLOCKS = 32
 
 
 def finite(vector: Column) -> Column:
@@ -29,73 +30,72 @@ def finite(vector: Column) -> Column:
                       F.lit(False))
 
 
-def packed(vectors: DataFrame, rows: int, count: int, width: int,
-           prepare: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, int]:
-    """Pack distinct rows of ``vec_id``, ``embedding`` into parts of about ``rows`` vectors.
+def block_count(vectors: int) -> int:
+    """Small blocks while they are few, then larger ones up to what a task can hold."""
+    return max(1, -(-vectors // MOST_BLOCK), min(-(-vectors // LEAST_BLOCK), FEW_BLOCKS))
 
-    Shorter vectors are filled up with zeros to ``width``.  What ``prepare``
-    makes of a part's matrix (32-bit numbers) is kept with it.  Returns the parts
-    and how many there are at most.
-    """
-    parts = max(1, -(-count // rows))
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id", kind="stable")
-        matrix = np.zeros((len(group), width))
-        for row, vector in zip(matrix, group["embedding"], strict=True):
-            row[:len(vector)] = vector
-        return pd.DataFrame({"part": group["part"].iloc[:1],
-                             "ids": [group["vec_id"].to_numpy(np.int64).tobytes()],
-                             "vectors": [matrix.tobytes()],
-                             "prepared": [prepare(matrix).astype(np.int32).tobytes()]})
+def matrix_of(vectors: pd.Series, width: int = 0) -> np.ndarray:
+    """Vectors as rows of 64-bit numbers, filled up with zeros to the longest or to ``width``."""
+    sizes = np.array([len(v) for v in vectors])
+    matrix = np.zeros((len(sizes), max(width, sizes.max(initial=0))))
+    if len(sizes) and sizes.min() == matrix.shape[1]:
+        return np.stack(vectors.to_numpy()).astype(np.float64)
+    for row, vector in zip(matrix, vectors, strict=True):
+        row[:len(vector)] = vector
+    return matrix
 
-    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).alias("part")
-    return (vectors.select(part, "vec_id", F.col("embedding").cast("array<double>"))
-            .groupBy("part").applyInPandas(pack, PACK)), parts
 
+def visited_blocks(vectors: DataFrame, queries: DataFrame, build: Callable[[pd.DataFrame], object],
+                   search: Callable[[object, pd.DataFrame], Iterator[pd.DataFrame]],
+                   schema: str) -> DataFrame:
+    """What ``search`` yields for every block of ``vectors`` and all ``queries``.
 
-def unpacked(ids: bytes, vectors: bytes, prepared: bytes) -> tuple[np.ndarray, ...]:
-    """Ids, matrix and prepared numbers (flat) of one part."""
-    ids = np.frombuffer(ids, np.int64)
-    return ids, np.frombuffer(vectors).reshape(len(ids), -1), np.frombuffer(prepared, np.int32)
+    ``build`` makes an index of a block's rows; ``search`` gets it with a batch of queries.
+    Both tables have ``vec_id``; other columns of one name have one type.
+    """
+    parts = block_count(vectors.count())
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    rows = vectors.select(own.alias("block"), F.lit(False).alias("is_query"), "*")
+    visits = queries.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("block"),
+                            F.lit(True).alias("is_query"), "*")
+    dealt = (rows.unionByName(visits, allowMissingColumns=True).repartitionById(parts, "block")
+             .sortWithinPartitions("is_query"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, index = [], None
+        for batch in batches:
+            asks = batch["is_query"].to_numpy()
+            if not asks.all():
+                block.append(batch[~asks])
+            if asks.any() and block:
+                index, block = build(pd.concat(block, ignore_index=True)), []
+            if asks.any() and index is not None:
+                yield from search(index, batch[asks].reset_index(drop=True))
 
+    return dealt.mapInPandas(run, schema)
 
-def best_of_blocks(vectors: DataFrame, queries: DataFrame, k: int, prepare: Callable,
+
+def best_of_blocks(vectors: DataFrame, queries: DataFrame, k: int, build: Callable,
                    search: Callable, score_type: str) -> DataFrame:
     """The ``k`` highest-scored vectors of each query: ``query_id, rank, vec_id, score``.
 
-    ``search`` gets ids, matrix and prepared numbers of a block, then those of a
-    chunk of queries.  For each query it yields ``(query_id, ids, scores)`` with at
-    least the block's own best ``k`` ids, the query left out.  Ties go to the
-    smaller vec_id.
+    ``search`` gets what ``build`` made of a block, and a batch of queries.  For each query it
+    yields ``(query_id, ids, scores)`` with at least the block's own best ``k`` ids, the query
+    left out.  Ties go to the smaller vec_id.
 
     A vec_id with several vectors stands for all of them: two ids score as high
     as their best pair of vectors, and an id is found once.  Both inputs have
     distinct rows.
     """
-    both = vectors.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
-    width = both[1] or 0
-    blocks, parts = packed(vectors, BLOCK, both[0], width, prepare)
-    chunks, pieces = packed(queries, CHUNK, queries.count(), width, prepare)
-    visits = chunks.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-                           .alias("part"), F.col("part").alias("chunk"),
-                           F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-                           F.col("prepared").alias("query_prepared"))
-    tasks = parts * pieces
-    met = blocks.repartition(parts, "part").join(visits.repartition(parts, "part"), "part")
-
-    def run(batches):
-        for batch in batches:
-            for row in batch.itertuples():
-                found = [(np.full(len(ids), query), ids, scores) for query, ids, scores in search(
-                    *unpacked(row.ids, row.vectors, row.prepared),
-                    *unpacked(row.query_ids, row.query_vectors, row.query_prepared))]
-                if found:
-                    query, ids, scores = map(np.concatenate, zip(*found, strict=True))
-                    yield pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores})
-
-    found = met.repartition(min(tasks, 4 * parts), "part", "chunk").mapInPandas(
-        run, f"query_id long, vec_id long, score {score_type}")
+    def searched(index, batch):
+        found = [(np.full(len(ids), query), ids, scores) for query, ids, scores in search(index, batch)]
+        if found:
+            query, ids, scores = map(np.concatenate, zip(*found, strict=True))
+            yield pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores})
+
+    found = visited_blocks(vectors, queries, build, searched,
+                           f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     # Dealt by query once, for both the best score of each id and the ranking.
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(
