@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 20
-CHUNK = 8 << 20
+CHUNK = 2 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 JOIN = np.uint64(0xD1342543DE82EF95)
@@ -82,11 +82,11 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
     Null texts count as empty; a longer text forms a chunk of its own.
     """
-    column = column.cast(pa.large_binary())
     if not len(column):
         return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset
-                                                          + len(column) + 1]
+    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
+    offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)
+    offsets = offsets[column.offset:column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
