@@ -57,16 +57,13 @@ def text_statistics(text: str | None) -> list[float]:
             max(words.values(), default=0) / count, float(np.log1p(total / max(1, len(lines))))]
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the statistics of every text."""
+def statistics(text: Column) -> Column:
+    """The ``STATISTICS`` of a text as an array column."""
     @F.pandas_udf("array<double>")
-    def statistics(texts: pd.Series) -> pd.Series:
+    def measured(texts: pd.Series) -> pd.Series:
         return pd.Series([text_statistics(t) for t in texts], dtype=object)
 
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       statistics("text").alias("_values"))
-    return rows.select("doc_id", "text_hash", *[F.col("_values")[i].alias(name)
-                                   for i, name in enumerate(STATISTICS)])
+    return measured(text)
 
 
 def tree_rules(described: str, names: list[str]) -> set[Rule]:
@@ -84,9 +81,15 @@ def tree_rules(described: str, names: list[str]) -> set[Rule]:
     return rules
 
 
-def holds(rule: Rule) -> Column:
-    """1.0 where all comparisons of a rule hold, else 0.0."""
-    tests = [F.col(name) > limit if above else F.col(name) <= limit for name, above, limit in rule]
+def holds(rule: Rule, values: Column | None = None) -> Column:
+    """1.0 where all comparisons of a rule hold, else 0.0.
+
+    Reads columns named as the ``STATISTICS``, or the array ``values`` of them.
+    """
+    def value(name: str) -> Column:
+        return F.col(name) if values is None else values[STATISTICS.index(name)]
+
+    tests = [value(name) > limit if above else value(name) <= limit for name, above, limit in rule]
     return F.when(reduce(and_, tests), 1.0).otherwise(0.0)
 
 
@@ -116,8 +119,9 @@ def fitted_rules(labelled: DataFrame, rows: int = TRAINING_ROWS,
                              if w]
 
 
-def rule_score(intercept: float, rules: list[tuple[float, Rule]]) -> Column:
-    """Probability of label 1 as a column expression over the ``STATISTICS``."""
-    total = reduce(lambda so_far, rule: so_far + F.lit(rule[0]) * holds(rule[1]), rules,
+def rule_score(intercept: float, rules: list[tuple[float, Rule]],
+               values: Column | None = None) -> Column:
+    """Probability of label 1 as a column expression over the statistics, as for ``holds``."""
+    total = reduce(lambda so_far, rule: so_far + F.lit(rule[0]) * holds(rule[1], values), rules,
                    F.lit(intercept))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))

@@ -178,28 +178,42 @@ def test_mix_meets_targets(spark):
     assert source_mix.mixed_sizes(docs.limit(0), [3, 1, 2]).count() == 0
 
 
-@pytest.mark.parametrize("score, name, least", [(scoring.quality_scores, "quality", 0.95),
-                                                (scoring.toxicity_scores, "toxic", 0.9)])
-def test_held_out_accuracy(spark, data_dir, score, name, least):
-    tables = os.path.join(data_dir, "sf0.01")
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+@pytest.mark.parametrize("score, name, least", [(scoring.quality_scores, "quality", (0.95, 0.95)),
+                                                (scoring.toxicity_scores, "toxic", (0.9, 0.8))])
+def test_held_out_precision_and_recall(spark, data_dir, score, name, least):
+    tables = os.path.join(data_dir, "sf0.1")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("label", F.lit("x"))
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    got = score(docs.unionByName(documents(spark, ODD).select("doc_id", "text", "source"),
-                                 allowMissingColumns=True), labels)
-    right = (got.where("held_out").join(labels, "doc_id")
-             .agg(F.avg((F.col("predicted") == F.col(name)).cast("int"))).first()[0])
-    assert right >= least
+    odd = documents(spark, ODD).select("doc_id", "text", "source")
+    got = score(docs.unionByName(odd, allowMissingColumns=True), labels).cache()
+    held = got.where("held_out").join(labels, "doc_id")
+    both, found, real = held.agg(F.sum(F.col("predicted") * F.col(name)), F.sum("predicted"),
+                                 F.sum(name)).first()
+    assert both / found >= least[0] and both / real >= least[1]
+    assert got.count() == docs.count() + len(ODD)
     assert got.where("score is null or score < 0 or score > 1").count() == 0
     assert score(docs.limit(0), labels).count() == 0
 
 
-def test_only_rejected_texts_are_dropped(spark):
-    docs = documents(spark, [(None, "bad", "a"), (None, "fine", "a"), (None, None, "a"),
-                             (1, "bad", "a"), (1, "fine", "a"), (2, "bad", "a")])
-    scores = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                         F.expr("int(text <=> 'bad' and not doc_id <=> 2)").alias("predicted"))
-    kept = corpus_pipeline.without_rejected(docs, scores, 1)
-    assert kept.columns == docs.columns
-    assert sorted(map(str, kept.select("doc_id", "text").toLocalIterator())) == sorted(
-        map(str, docs.where("text is null or text = 'fine' or doc_id = 2").select("doc_id", "text")
-            .toLocalIterator()))
+def test_pipeline_on_odd_rows(spark, data_dir, tmp_path):
+    """Null and repeated ids, repeated rows, an empty table and columns that the stages use inside."""
+    tables = os.path.join(data_dir, "sf0.001")
+    docs = (spark.read.parquet(f"{tables}/documents.parquet")
+            .withColumn("label", F.lit("x")).withColumn("score", F.lit(1)))
+    odd = documents(spark, ODD).select("doc_id", "text", "source")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    for name, rows in (("odd", docs.unionByName(odd, allowMissingColumns=True)), ("none", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+    assert corpus_pipeline.run(spark, f"{tmp_path}/odd").where("n_tokens > 0").count() > 50
+
+
+def test_toxic_rows_are_dropped_by_their_own_text(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("doc_id", F.lit(None).cast("long"))
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    scored = scoring.without_toxic(spark.read.parquet(f"{tables}/documents.parquet"), labels)
+    assert scored.columns == docs.columns
+    assert 0 < scored.count() < docs.count()
+    assert scoring.without_toxic(docs, labels).count() == docs.count()  # nothing to learn from
