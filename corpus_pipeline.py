@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which is
 written as parquet and read again as the next stage's ``docs``.  All stages but
 the last return the columns of the documents table.
+
+Texts are judged row by row, so null and repeated doc_ids do no harm; an empty
+table gives an empty result, and further columns are carried along.
 """
 
 from __future__ import annotations
@@ -15,29 +18,14 @@ from shoplens.llm.queries import SOURCE_WEIGHTS, table, vocabulary_file
 from shoplens.session import write_scratch
 
 
-def without_rejected(docs: DataFrame, scores: DataFrame, rejected: int) -> DataFrame:
-    """``docs`` without those predicted ``rejected``.
-
-    A row is known by its doc_id, null included, together with its text, so
-    other texts with the same doc_id or without one stay.
-    """
-    gone = (scores.where(F.col("predicted") == rejected)
-            .select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct())
-    gone, _ = write_scratch(gone, "rejected")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"])
-                     & (F.xxhash64(docs["text"]) == gone["_hash"]), "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    return without_rejected(docs, scoring.toxicity_scores(docs, table(spark, tables_dir, "labels")),
-                            1)
+    return scoring.without_toxic(docs, table(spark, tables_dir, "labels"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of good quality."""
-    return without_rejected(docs, scoring.quality_scores(docs, table(spark, tables_dir, "labels")),
-                            0)
+    return scoring.of_good_quality(docs, table(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
