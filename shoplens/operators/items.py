@@ -73,10 +73,9 @@ def add_item_batch(spark: SparkSession, table_path: str, clicks: DataFrame,
     item_rows(clicks).write.mode("overwrite").parquet(
         f"{table_path}/first={batch_id}/last={batch_id}")
     if batch_id and batch_id % COMPACT_EVERY == 0:
-        combined = combine_item_rows(_current(_stored(spark, table_path)
-                                              .where(F.col("last") <= batch_id)
-                                              .where((F.col("first") > 0)
-                                                     | (F.col("last") < batch_id))))
+        combined = combine_item_rows(current_batches(
+            _stored(spark, table_path).where(F.col("last") <= batch_id)
+            .where((F.col("first") > 0) | (F.col("last") < batch_id))))
         combined.write.mode("overwrite").parquet(f"{table_path}/first=0/last={batch_id}")
 
 
@@ -84,8 +83,9 @@ def _stored(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(ITEM_ROW).parquet(table_path)
 
 
-def _current(rows: DataFrame) -> DataFrame:
-    """The longest range of batches from the first on, and the batches after it."""
+def current_batches(rows: DataFrame) -> DataFrame:
+    """Of rows that each sum up the batches ``first`` to ``last``, those that count now: the
+    longest range of batches from the first on, and the batches after it."""
     longest = rows.where(F.col("first") == 0).agg(
         F.coalesce(F.max("last"), F.lit(-1)).alias("longest"))
     return (rows.join(F.broadcast(longest))  # one row
@@ -95,4 +95,4 @@ def _current(rows: DataFrame) -> DataFrame:
 
 def read_item_report(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored item table, its batches combined."""
-    return combine_item_rows(_current(_stored(spark, table_path))).select(*REPORT_COLUMNS)
+    return combine_item_rows(current_batches(_stored(spark, table_path))).select(*REPORT_COLUMNS)

@@ -9,6 +9,9 @@ fragments that are rendered in parallel and only concatenated per window.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +24,19 @@ MATRIX_SLIDE = "1 minute"
 
 def visitor_item_counts(clicks: DataFrame, size: str = MATRIX_SIZE, slide: str = MATRIX_SLIDE,
                         time_col: str = "record_time") -> DataFrame:
-    """Clicks per sliding window, visitor and item; clicks without a visitor are left out."""
-    counted = (clicks.where(F.col("visitor_id").isNotNull())
-               .groupBy(window_column(time_col, size, slide).alias("window"),
-                        "visitor_id", "item_id")
-               .agg(F.count(F.lit(1)).alias("click_count")))
+    """Clicks per sliding window, visitor and item; clicks without a visitor are left out.
+
+    Clicks are counted per step first, the longest stretch of time that no
+    window cuts, and only those counts are copied into the windows over them.
+    """
+    step = math.gcd(*[int(pd.Timedelta(length).total_seconds()) for length in (size, slide)])
+    steps = (clicks.where(F.col("visitor_id").isNotNull())
+             .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds(time_col) / step) * step)
+                      .alias("step"), "visitor_id", "item_id")
+             .agg(F.count(F.lit(1)).alias("clicks")))
+    counted = (steps.groupBy(window_column("step", size, slide).alias("window"),
+                             "visitor_id", "item_id")
+               .agg(F.sum("clicks").alias("click_count")))
     return flatten_window(counted).select("window_start", "window_end", "visitor_id",
                                           "item_id", "click_count")
 

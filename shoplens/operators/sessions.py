@@ -1,6 +1,6 @@
-"""Per-visitor sequences: sessions and search follow-up clicks.
+"""Per-visitor sequences: sessions, search follow-up clicks and the search before a click.
 
-A single visitor (a crawler) can hold a large share of all rows, so neither
+A single visitor (a crawler) can hold a large share of all rows, so no
 operator partitions by visitor alone: rows are grouped by (visitor, time
 bucket), which holds a bounded stretch of time, and what crosses a bucket
 boundary is settled on a much smaller table (segments, or copies of
@@ -9,6 +9,8 @@ follow-up rows).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,3 +110,32 @@ def followed_within(events: DataFrame, window_minutes: int = 10,
             .withColumn("followed", F.coalesce(F.col("next_us") - F.col("t_us") <= span,
                                                F.lit(False)))
             .drop("next_us", "b", "t_us"))
+
+
+def with_latest_lead(events: DataFrame, carried: str, order: Sequence[str],
+                     window_minutes: int = 10, key: str = "visitor_id",
+                     time_col: str = "record_time") -> DataFrame:
+    """Give each follow-up row ``carried`` of the latest lead row before it.
+
+    ``events`` holds lead rows (``is_lead`` true, e.g. searches) and
+    follow-up rows, as for ``followed_within``.  The lead belongs to the same
+    key and lies in [t - window, t) of the follow-up's time t; among leads at one time the
+    greatest by the columns ``order`` is taken.  Follow-up rows without such a
+    lead are left out, and so are the leads.
+
+    Leads are placed in their own time bucket and the next one, so a busy key
+    is split by time and every follow-up finds its lead in one pass over its
+    own bucket.
+    """
+    span = window_minutes * MICROS_PER_MINUTE
+    t_us = F.unix_micros(F.col(time_col))
+    b = F.floor(t_us / span)
+    buckets = F.when(F.col("is_lead"), F.array(b, b + 1)).otherwise(F.array(b))
+    placed = events.select("*", t_us.alias("t_us"), F.explode(buckets).alias("b"))
+    earlier = Window.partitionBy(key, "b").orderBy("t_us").rangeBetween(
+        Window.unboundedPreceding, -1)
+    lead = F.max(F.when(F.col("is_lead"), F.struct("t_us", *order, carried))).over(earlier)
+    return (placed.withColumn("lead", lead)
+            .where(~F.col("is_lead") & (F.col("t_us") - F.col("lead.t_us") <= span))
+            .withColumn(carried, F.col(f"lead.{carried}"))
+            .select(*events.columns))

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import hour_start, utc_day
+from shoplens.operators.visitors import store_daily_visitors, unique_visitors_by_range
 from shoplens.plans import tables
 from shoplens.plans.audience import _lag_rows
+from shoplens.session import scratch_path
+from shoplens.sources.history import normalize_history_rows
 
 QUANTILES = [0.5, 0.9, 0.99]
 # Rank error of the quantile summaries: 1 / accuracy of the count.
@@ -73,3 +76,19 @@ def approx_hourly_top_items(spark: SparkSession, tables_dir: str, k: int = 20) -
     return (top.select("window_start", F.explode("top").alias("e"))
             .select("window_start", F.col("e.item").alias("item_id"),
                     F.col("e.count").cast("bigint").alias("est_count")))
+
+
+def unique_visitors_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated unique visitors of any range of days, over stored history and the raw log.
+
+    The history is summarised first and the log added to its summaries; the
+    ranges are answered from the summaries alone.
+    """
+    summaries = scratch_path(spark, "daily-visitors")
+    history = normalize_history_rows(tables.history_source(tables_dir).read(spark))
+    store_daily_visitors(history.select("visitor_id", utc_day(F.col("event_time")).alias("day")),
+                         summaries, "history")
+    log = tables.page_views(spark, tables_dir)
+    store_daily_visitors(log.select("visitor_id", utc_day(F.col("record_time")).alias("day")),
+                         summaries, "log")
+    return unique_visitors_by_range(spark, summaries)

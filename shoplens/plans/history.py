@@ -11,7 +11,8 @@ from shoplens.functions.timecols import utc_day
 from shoplens.operators import matrix, ranking, routing
 from shoplens.plans import tables
 from shoplens.plans.routes import ITEM_SQL, ROUTE_CASE_SQL
-from shoplens.sources import history
+from shoplens.operators.visitors import visitor_profiles
+from shoplens.sources import archive, history
 from shoplens.sources.encode import encode_page_views, write_messages
 from shoplens.session import scratch_path
 
@@ -20,6 +21,27 @@ DAYS_BACK = 1
 SINCE = dt.datetime(2020, 9, 20)
 
 
+def raw_log_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history after the raw log's new page views were archived into it."""
+    root = scratch_path(spark, "history-archive")
+    source = tables.history_source(tables_dir)
+    archive.archive_messages(spark, tables.raw_messages(spark, tables_dir), source,
+                             f"{root}/added", f"{root}/rejected")
+    return archive.archived_history(spark, source, f"{root}/added")
+
+
+def visitor_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per visitor over stored history, raw log and click log."""
+    stored = history.normalize_history_rows(tables.history_source(tables_dir).read(spark))
+    sources = [stored.withColumn("seen_at", F.col("event_time"))]
+    sources += [log(spark, tables_dir).withColumn("seen_at", F.col("record_time"))
+                for log in (tables.page_views, tables.decoded_click_log)]
+    first, *others = [views.select("visitor_id", "seen_at", "url") for views in sources]
+    for views in others:
+        first = first.unionByName(views)
+    return visitor_profiles(first)
+
+
 def extract_log_days(spark: SparkSession, tables_dir: str, anchor: dt.date = ANCHOR,
                      days_back: int = DAYS_BACK) -> DataFrame:
     """History rows of ``days_back + 1`` whole UTC days ending at ``anchor``."""

@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 
 from shoplens.session import scratch_path
 from shoplens.streaming import reports
-from shoplens.streaming.common import run_and_close, table_stream
+from shoplens.streaming.common import EMPTY_SEARCH, run_and_close, table_stream
 from shoplens.streaming.deliveries import read_deliveries, start_deduplication
-from shoplens.streaming.pipeline import PipelineLayout, run_pipeline_once
+from shoplens.streaming.pipeline import PipelineLayout, run_pipeline_to_end
 from shoplens.streaming.ranking import read_ranking
+from shoplens.streaming.reminders import cart_reminders
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str,
-         report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+         report: Callable[[DataFrame], DataFrame], closing_url: str = EMPTY_SEARCH) -> DataFrame:
     root = scratch_path(spark, name)
     out = f"{root}/out"
     messages = table_stream(spark, tables_dir, "log_messages")
     run_and_close(spark, messages, root, lambda log: [reports.start_report(
-        report(reports.decoded_stream(log)), out, f"{root}/checkpoint")])
+        report(reports.decoded_stream(log)), out, f"{root}/checkpoint")], closing_url)
     return spark.read.schema(report(reports.decoded_stream(messages)).schema).parquet(out)
 
 
@@ -54,9 +55,14 @@ def streaming_visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFram
     return _run(spark, tables_dir, "sessions", reports.visitor_session_windows)
 
 
+def cart_reminder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reminder for each basket that its visitor leaves for an hour without an order."""
+    return _run(spark, tables_dir, "cart-reminders", cart_reminders, "/m/basket.html")
+
+
 def run_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run router, ranking and matrix over the raw log; return the ranking table."""
     root = scratch_path(spark, "pipeline")
     layout = PipelineLayout(f"{root}/out", f"{root}/checkpoint")
-    run_pipeline_once(spark, table_stream(spark, tables_dir, "log_messages"), layout)
+    run_pipeline_to_end(spark, table_stream(spark, tables_dir, "log_messages"), layout)
     return read_ranking(spark, layout.ranking_out).orderBy(F.col("window_start"))

@@ -65,9 +65,14 @@ class HistorySource:
             return spark.read.jdbc(self.url, self.table, properties=self.properties)
         raise ValueError(f"unknown history source kind {self.kind!r}")
 
-    def _range_predicate(self, start: dt.datetime, end: dt.datetime) -> str:
-        """A day's range as database SQL, with JDBC escape timestamps that every driver reads."""
-        col = f'"{self.time_column}"'
+    def range_predicate(self, spark: SparkSession, start: dt.datetime, end: dt.datetime) -> str:
+        """A time range as SQL of the connected database.
+
+        The column is quoted as that database quotes names; JDBC escape
+        timestamps are read by every driver.
+        """
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        col = dialect.quoteIdentifier(self.time_column)
         return (f"{col} >= {{ts '{_ts_literal(start)}'}} "
                 f"AND {col} < {{ts '{_ts_literal(end)}'}}")
 
@@ -84,8 +89,8 @@ class HistorySource:
             for start, end in days:
                 step = (end - start) / slices_per_day
                 for i in range(slices_per_day):
-                    predicates.append(self._range_predicate(start + i * step,
-                                                            start + (i + 1) * step))
+                    predicates.append(self.range_predicate(spark, start + i * step,
+                                                           start + (i + 1) * step))
             return spark.read.jdbc(self.url, self.table, predicates=predicates,
                                    properties=self.properties)
         # Over files the days are one scan: a disjunction of the (disjoint) day

@@ -74,20 +74,32 @@ def _date_from_field(text: Column) -> Column:
             .when(text.rlike(DATE_TEXT), text.try_cast("date")))
 
 
+def end_mark() -> Column:
+    """What stands behind a message's value while it is parsed: a hash of that value.
+
+    No message can hold its own hash, so text inside a message does not pass for the mark.
+    """
+    return F.xxhash64("value").cast("string")
+
+
+def marked_json(mark: Column) -> Column:
+    """The value as the first element of a JSON array, with the end mark as the second.
+
+    Spark's parser stops after the first complete value.  Read this way, a
+    message counts only if it is one value as a whole.
+    """
+    return F.concat(F.lit("["), F.col("value").cast("string"),
+                    F.lit(f',{{"{schemas.END_FIELD}":"'), mark, F.lit('"}]'))
+
+
 def decode_messages(messages: DataFrame, with_click_fields: bool = False,
                     keep: Sequence[str] = ()) -> DataFrame:
     """Parse every message; keep all decoded columns plus ``reason`` (null when accepted).
 
     ``keep`` names further columns of ``messages`` to carry along.
     """
-    # Spark's parser stops after the first complete value.  As the first element of an array
-    # with an end mark behind it, a message is read only if it is one value as a whole.  The
-    # mark is the message's length, so text inside a message does not pass for it.
-    size = F.length("value").cast("string")
-    text = F.concat(F.lit("["), F.col("value").cast("string"),
-                    F.lit(f',{{"{schemas.END_FIELD}":"'), size, F.lit('"}]'))
-    elements = F.from_json(text, ArrayType(schemas.payload_schema(with_click_fields)),
-                           JSON_OPTIONS)
+    elements = F.from_json(marked_json(end_mark()),
+                           ArrayType(schemas.payload_schema(with_click_fields)), JSON_OPTIONS)
     # The elements are produced by a generator (a one-element explode) so that
     # filters on parsed fields stay above it: pushed below a projection,
     # every field reference would re-parse the JSON.
@@ -96,7 +108,7 @@ def decode_messages(messages: DataFrame, with_click_fields: bool = False,
         F.col("value"), *keep, F.explode(F.array(elements)).alias("elements"))
     payload = F.get("elements", F.lit(0))
     is_object = (payload.isNotNull() & (F.size("elements") == 2)
-                 & (F.get("elements", F.lit(1))[schemas.END_FIELD] == size))
+                 & (F.get("elements", F.lit(1))[schemas.END_FIELD] == end_mark()))
 
     def p(name: str) -> Column:
         return payload[name]

@@ -73,10 +73,11 @@ def routed_log_stream(spark: SparkSession, routes_dir: str, topic: str,
             .select(*schemas.MESSAGE.names))
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str,
+                    schema: StructType | None = None) -> DataFrame | None:
     """The parquet table at ``path``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -94,26 +95,36 @@ def finish(queries: list[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
-# A valid message of either topic, far past any real one: a search and a click on an empty item.
+# Far past any real message.
 CLOSING_TIME = dt.datetime(2999, 12, 31)
-CLOSING_VALUE = json.dumps({"piwikId": "", "time": str(CLOSING_TIME), "itemId": "",
-                            "url": "/m/search.html?s="}).encode()
+EMPTY_SEARCH = "/m/search.html?s="
+
+
+def send_closing_message(spark: SparkSession, inbox: str, url: str = EMPTY_SEARCH) -> None:
+    """Add a valid message of either topic, far in the future, to a folder being streamed.
+
+    It is a page view of ``url`` and, on the click log, a click on an empty item.
+    """
+    value = json.dumps({"piwikId": "", "time": str(CLOSING_TIME), "itemId": "", "url": url})
+    rows = [(None, value.encode(), "closing", 0, 0, CLOSING_TIME, 0)]
+    spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.mode("append").parquet(inbox)
 
 
 def run_and_close(spark: SparkSession, messages: DataFrame, root: str,
-                  start: Callable[[DataFrame], list[StreamingQuery]]) -> None:
+                  start: Callable[[DataFrame], list[StreamingQuery]],
+                  closing_url: str = EMPTY_SEARCH) -> None:
     """Run final-result streams over a log that has ended, its last windows included.
 
     A window is emitted once a later message moves the watermark past it, so
     the last windows of a finite log would stay open.  After the input is
     drained, ``start`` runs again from the same checkpoints with one message
-    far in the future.  That message's own window stays open and is never emitted.
+    far in the future, a view of ``closing_url``, which must be a page that the streams use.
+    That message's own window stays open and is never emitted.
     """
     inbox = make_folder(spark, f"{root}/closing")
     messages = messages.unionByName(folder_stream(spark, inbox))
     finish(start(messages))
-    closing = [(None, CLOSING_VALUE, "closing", 0, 0, CLOSING_TIME, 0)]
-    spark.createDataFrame(closing, schemas.MESSAGE).coalesce(1).write.mode("append").parquet(inbox)
+    send_closing_message(spark, inbox, closing_url)
     finish(start(messages))
 
 

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.streaming.common import finish, routed_log_stream
+from shoplens.streaming.common import (finish, folder_stream, make_folder, routed_log_stream,
+                                       send_closing_message)
 from shoplens.streaming.matrix import start_matrix_stream
 from shoplens.streaming.ranking import start_live_ranking
 from shoplens.streaming.router import ROUTE_TOPICS, start_router
@@ -58,9 +59,14 @@ def start_click_stages(spark: SparkSession, layout: PipelineLayout,
     clicks = routed_log_stream(spark, layout.routes, ROUTE_TOPICS["click"])
     ranking = start_live_ranking(spark, clicks, layout.ranking_out,
                                  f"{layout.checkpoint_root}/ranking", trigger=trigger)
-    matrix = start_matrix_stream(spark, clicks, layout.matrix_out,
-                                 f"{layout.checkpoint_root}/matrix", trigger=trigger)
-    return ranking + matrix
+    return ranking + start_matrix_stage(spark, layout, trigger)
+
+
+def start_matrix_stage(spark: SparkSession, layout: PipelineLayout,
+                       trigger: dict | None = None) -> list[StreamingQuery]:
+    clicks = routed_log_stream(spark, layout.routes, ROUTE_TOPICS["click"])
+    return start_matrix_stream(spark, clicks, layout.matrix_out,
+                               f"{layout.checkpoint_root}/matrix", trigger=trigger)
 
 
 def start_pipeline(spark: SparkSession, raw_messages: DataFrame, layout: PipelineLayout,
@@ -76,3 +82,18 @@ def run_pipeline_once(spark: SparkSession, raw_messages: DataFrame,
     """Process everything available now: route first, then feed both click jobs."""
     finish(start_router_stage(spark, raw_messages, layout))
     finish(start_click_stages(spark, layout))
+
+
+def run_pipeline_to_end(spark: SparkSession, raw_messages: DataFrame,
+                        layout: PipelineLayout) -> None:
+    """Run all jobs over a log that has ended, its last matrix windows included.
+
+    A far-future click passes through the router to the matrix job and closes
+    the windows still open.  The ranking, which has no open windows, never sees it.
+    """
+    inbox = make_folder(spark, f"{layout.out_root}/closing")
+    messages = raw_messages.unionByName(folder_stream(spark, inbox))
+    run_pipeline_once(spark, messages, layout)
+    send_closing_message(spark, inbox, "/m/product.html?branduid=")
+    finish(start_router_stage(spark, messages, layout))
+    finish(start_matrix_stage(spark, layout))

@@ -99,6 +99,11 @@ def test_click_log_matches_row_by_row_decoding(spark, data_dir, folder):
     _compare_table(spark, os.path.join(data_dir, folder, "click_log_messages.parquet"), True)
 
 
+def test_a_message_cannot_pass_for_its_own_end(spark):
+    forged = '{"url":"x"},{"_end":"26"}]'  # states its own length; made up for the test
+    assert _decode(spark, [forged]) == ({}, {0: "not_json"})
+
+
 def test_decoding_has_no_python_udf(spark, small_tables):
     good, _ = decode_page_views(
         spark.read.schema(schemas.MESSAGE).parquet(f"{small_tables}/log_messages.parquet"))

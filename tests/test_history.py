@@ -48,6 +48,16 @@ def test_day_slices_over_parquet(spark, scratch):
     _check(spark, HistorySource(kind="parquet", path=path))
 
 
+def test_time_ranges_quote_the_column_as_the_database_does(spark):
+    def text(url):
+        return HistorySource(kind="jdbc", url=url).range_predicate(
+            spark, dt.datetime(2020, 9, 21), dt.datetime(2020, 9, 22))
+
+    assert text("jdbc:mysql://db/shop") == ("`time` >= {ts '2020-09-21 00:00:00'} "
+                                            "AND `time` < {ts '2020-09-22 00:00:00'}")
+    assert text("jdbc:postgresql://db/shop").startswith('"time" >=')
+
+
 def test_day_slices_over_jdbc(spark):
     url = "jdbc:derby:memory:shoplens_history;create=true"
     spark.createDataFrame(_rows(), schemas.HISTORY_ROW).write.mode("overwrite").jdbc(

@@ -80,3 +80,17 @@ def test_top_n_plan_limits_before_exchange(spark, small_tables):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_processing_time_counts_fall_into_the_hours_of_the_run(spark, small_tables):
+    hour = dt.timedelta(hours=1)
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = ranking_plans.wallclock_item_counts(spark, small_tables).collect()
+    after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert all(before - hour < r["window_start"] <= after for r in rows)
+    by_event_time = ranking_plans.hourly_item_counts(spark, small_tables).collect()
+    totals = [collections.Counter(), collections.Counter()]
+    for total, counts in zip(totals, (rows, by_event_time)):
+        for r in counts:
+            total[r["item_id"]] += r["click_count"]
+    assert totals[0] == totals[1]

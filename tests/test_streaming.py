@@ -11,13 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.operators.items import COMPACT_EVERY
 from shoplens.operators.routing import router_output
 from shoplens.plans import decoding, matrix, ranking, routes, tables
 from shoplens.streaming.common import folder_stream, table_stream
 from shoplens.streaming.matrix import read_matrix, start_matrix_stream
-from shoplens.streaming.pipeline import (PipelineLayout, start_click_stages,
+from shoplens.streaming.pipeline import (PipelineLayout, run_pipeline_to_end, start_click_stages,
                                          start_router_stage)
-from shoplens.streaming.ranking import read_ranking, start_live_ranking
+from shoplens.streaming.ranking import merge_ranking_batch, read_ranking, start_live_ranking
 from shoplens.streaming.deliveries import (keep_first_deliveries, read_deliveries,
                                           start_deduplication)
 from shoplens.streaming.reports import run_report
@@ -72,6 +73,46 @@ def test_live_ranking_file_by_file(spark, scratch):
     assert {bytes(r["key"]).hex().upper() for r in published} >= {"414C4C00000174B01B1900"}
 
 
+def _counts(spark, rows):
+    """Running counts ``(hour, item, count)`` of one batch, made up for the test."""
+    hours = [(DAY + dt.timedelta(hours=h), DAY + dt.timedelta(hours=h + 1), item, n)
+             for h, item, n in rows]
+    return spark.createDataFrame(hours, "window_start timestamp, window_end timestamp, "
+                                        "item_id string, click_count bigint")
+
+
+def test_live_ranking_survives_a_lost_batch(spark, scratch):
+    table = f"{scratch}/ranking"
+
+    def documents():
+        return {r["window_start"].hour: r["document"] for r in read_ranking(spark, scratch).collect()}
+
+    merge_ranking_batch(spark, _counts(spark, [(1, "A", 5), (1, "B", 4), (2, "A", 1)]), table, 0, 2)
+    second = _counts(spark, [(1, "C", 5)])
+    merge_ranking_batch(spark, second, table, 1, 2)
+    want = {1: '{"A":5,"C":5}', 2: '{"A":1}'}
+    assert documents() == want
+    # The batch's files are lost before it counts as done; the stream sends it again.
+    shutil.rmtree(f"{table}/first=1")
+    merge_ranking_batch(spark, second, table, 1, 2)
+    assert documents() == want
+    # From time to time all batches are combined, and a batch sent again still fits in.
+    for _ in range(2):
+        merge_ranking_batch(spark, _counts(spark, [(2, "B", 9)]), table, COMPACT_EVERY, 2)
+        assert documents() == {1: want[1], 2: '{"B":9,"A":1}'}
+    merge_ranking_batch(spark, _counts(spark, [(1, "B", 6)]), table, COMPACT_EVERY + 1, 2)
+    assert documents() == {1: '{"B":6,"A":5}', 2: '{"B":9,"A":1}'}
+
+
+def test_all_jobs_close_the_last_matrix_windows(spark, scratch, small_tables):
+    layout = PipelineLayout(f"{scratch}/out", f"{scratch}/ckpt")
+    run_pipeline_to_end(spark, table_stream(spark, small_tables, "log_messages"), layout)
+    _same(read_matrix(spark, layout.matrix_out).select("window_start", "document"),
+          matrix.matrix_documents(spark, small_tables).select("window_start", "document"))
+    _same(read_ranking(spark, layout.ranking_out).select("window_start", "document"),
+          ranking.ranking_documents(spark, small_tables).select("window_start", "document"))
+
+
 def test_matrix_stream_emits_each_window_once(spark, scratch):
     inbox, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     files = [
@@ -228,6 +269,17 @@ def test_streaming_dedup_keeps_earliest_copy(spark, scratch):
     keep_first_deliveries(batch, 1, out)  # the same batch again
     assert sorted((r["partition"], r["offset"])
                   for r in read_deliveries(spark, out).collect()) == want
+    # A batch reads only the hours that its messages can repeat: other hours may be unreadable.
+    kept_at_ten = f"{out}/batch=0/hour={int((t0 - dt.datetime(1970, 1, 1)).total_seconds()) // 3600}"
+    for name in os.listdir(kept_at_ten):
+        if name.endswith(".parquet"):
+            with open(f"{kept_at_ten}/{name}", "wb") as broken:
+                broken.write(b"made up for the test: no parquet")
+            os.remove(f"{kept_at_ten}/.{name}.crc")
+    later = spark.createDataFrame([(None, b"v3", "LogDataRaw", 8, 1, t0 + 330 * minute, 0)],
+                                  schemas.MESSAGE)
+    keep_first_deliveries(later, 2, out)
+    assert spark.read.schema(schemas.MESSAGE).parquet(f"{out}/batch=2").count() == 0
 
 
 def test_windowed_report_streams_equal_batch(spark, small_tables):
