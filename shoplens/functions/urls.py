@@ -48,6 +48,11 @@ def search_term_from_url(url: Column) -> Column:
     return text_after_marker(url, SEARCH_MARKER, ["&"])
 
 
+def order_number_from_url(url: Column) -> Column:
+    """Order number: after the first ``ordernum=``, cut at ``&`` or ``#``; null when empty."""
+    return F.nullif(F.regexp_extract(url, r"ordernum=([^&#]*)", 1), F.lit(""))
+
+
 def page_of(url: Column) -> Column:
     """URL up to, not including, its first ``?`` or ``#``."""
     return F.regexp_extract(url, r"^[^?#]*", 0)

@@ -1,10 +1,14 @@
-"""Dense integer ids for string keys, assigned across partitions."""
+"""Dense integer ids and places in an order, assigned across partitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import materialize
+
 INDEX_BUCKETS = 1024
 
 
@@ -27,3 +31,23 @@ def dense_index(values: DataFrame, column: str, index_col: str) -> DataFrame:
             .join(F.broadcast(starts), "_bucket")
             .select(column, (F.col("_start") + F.col("_position") - 1).cast("int")
                     .alias(index_col)))
+
+
+def ordered_index(rows: DataFrame, order: Sequence[Column], index_col: str) -> DataFrame:
+    """``rows`` with their place 1, 2, 3, ... in ``order``, which must have no ties.
+
+    Rows are sorted into ranges, numbered within each, and each range starts
+    where the one before it ends.  The ranges are written once, so that every
+    reader sees the same ones.
+    """
+    ranged = materialize(rows.repartitionByRange(*order)
+                         .withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, so no more than there are shuffle partitions.
+    starts = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+              .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0))
+                      .alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.withColumn("_place", place).join(F.broadcast(starts), "_range")
+            .select(*rows.columns, (F.col("_start") + F.col("_place")).cast("int")
+                    .alias(index_col)))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import hour_start, utc_day
-from shoplens.functions.urls import item_from_url, referrer_host, search_term_from_url
+from shoplens.functions.urls import (item_from_url, order_number_from_url, referrer_host,
+                                     search_term_from_url)
 from shoplens.operators import routing
+from shoplens.operators.journeys import ROW_ORDER, order_journeys
 from shoplens.operators.sessions import followed_within, label_sessions, sessionize
 from shoplens.plans import tables
 from shoplens.plans.routes import ITEM_SQL, ROUTED_PAGE_VIEWS_CTE
@@ -135,6 +137,20 @@ def session_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum("ordered").cast("bigint").alias("ordered_sessions")))
 
 
+def order_journey_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every completed order with its session's start, entry host, last search and items viewed."""
+    url, route = F.col("url"), F.col("route")
+    rows = routing.with_route(_visitor_rows(spark, tables_dir)).select(
+        "visitor_id", *ROW_ORDER, referrer_host(F.col("referrer_url")).alias("host"),
+        F.when(route == "order_complete", order_number_from_url(url)).alias("order_number"),
+        F.when(route == "search", search_term_from_url(url)).alias("search_query"),
+        F.when(route == "click", item_from_url(url)).alias("item_id"),
+        F.coalesce(route == "click", F.lit(False)).alias("is_click"),
+        F.coalesce(route == "order_complete", F.lit(False)).alias("is_order"))
+    # Written before labelling and after it: both results are read several times.
+    return order_journeys(materialize(label_sessions(materialize(rows), gap_minutes=30)))
+
+
 def item_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: visitors who clicked it, and how many of them completed an order in a
     session in which they clicked it (sessions split at more than 30 idle minutes)."""

@@ -11,6 +11,7 @@ from shoplens.functions.routing import NO_ROUTE
 from shoplens.functions.timecols import utc_day
 from shoplens.functions.urls import item_from_url, page_of
 from shoplens.operators import routing
+from shoplens.operators.backtest import recommendation_hits
 from shoplens.operators.graph import damped_rank, group_components
 from shoplens.operators.models import als_recommendations, propensity_scores
 from shoplens.operators.pairs import cooccurrence
@@ -21,6 +22,7 @@ from shoplens.plans.matrix import (VISITOR_ITEM_WINDOW_COUNTS_SQL, visitor_item_
 from shoplens.session import materialize
 
 TRAIN_UNTIL = dt.date(2020, 9, 26)
+BACKTEST_FROM = dt.datetime(2020, 9, 27, tzinfo=dt.timezone.utc)
 
 
 def item_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,6 +86,17 @@ def purchase_propensity(spark: SparkSession, tables_dir: str,
     return propensity_scores(visitor_day_examples(spark, tables_dir), train_until)
 
 
+def recommendation_backtest(spark: SparkSession, tables_dir: str,
+                            split: dt.datetime = BACKTEST_FROM) -> DataFrame:
+    """Recommend from clicks before ``split`` and count what visitors then clicked.
+
+    Compares items co-clicked with a visitor's past items with the most popular ones.
+    """
+    clicks = tables.good_clicks(spark, tables_dir).where(
+        F.col("visitor_id").isNotNull() & (F.col("item_id") != ""))
+    return recommendation_hits(clicks, split)
+
+
 # Reference SQL (DuckDB dialect) for item pair counts.
 ITEM_PAIR_COOCCURRENCE_SQL = VISITOR_ITEM_WINDOW_COUNTS_SQL.replace(
     "\nSELECT * FROM cells", """
