@@ -7,14 +7,16 @@ the catalogue would produce N^2 / 2 rows.  Instead, items get dense
 indices and are cut into blocks of ``block_size``, and visitors into as many
 slices as their entries need.  Every (block, block, slice) is a group that
 receives the entries of its visitors touching both blocks; numpy adds up
-their products in integers, and the slices' sums are then added per item
-pair.  A group's size is bounded by the slice, whatever the catalogue, and a
+their products in integers, and the slices' sums are then added up: per item
+pair where all pairs are wanted, and block by block where only each item's
+nearest are, so that no row per pair is ever made.  A group's size is bounded by the slice, whatever the catalogue, and a
 catalogue-wide crawler costs N^2 / block_size copies of its entries.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.indexing import dense_index
+from shoplens.operators.indexing import ordered_index
 from shoplens.session import materialize, write_scratch
 
 # Ship this module's code with its pandas function.
@@ -33,6 +35,8 @@ BLOCK_SIZE = 2048
 SLICE_ENTRIES = 500_000
 # Products formed at a time within a group.
 PIECE = 1 << 22
+# Item pairs of a block pair that one row carries.
+CELLS_PER_ROW = 1 << 16
 
 
 def _block_dots(side_a: pd.DataFrame, side_b: pd.DataFrame, block_size: int) -> np.ndarray:
@@ -53,20 +57,95 @@ def _block_dots(side_a: pd.DataFrame, side_b: pd.DataFrame, block_size: int) ->
     return dots.reshape(block_size, block_size)
 
 
+def _group_dots(group: pd.DataFrame, block_size: int) -> np.ndarray:
+    """Dot products of one (block, block, slice) group; each pair once within a block."""
+    lo, hi = group["lo"].iloc[0], group["hi"].iloc[0]
+    group = group.assign(v=pd.factorize(group["v"])[0], pos=group["idx"] % block_size)
+    block = group["idx"] // block_size
+    dots = _block_dots(group[block == lo], group[block == hi], block_size)
+    return np.triu(dots, 1) if lo == hi else dots
+
+
 def _pair_sums(block_size: int):
     def pair_sums(group: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(group["lo"].iloc[0]), int(group["hi"].iloc[0])
-        group = group.assign(v=pd.factorize(group["v"])[0], pos=group["idx"] % block_size)
-        block = group["idx"] // block_size
-        dots = _block_dots(group[block == lo], group[block == hi], block_size)
-        if lo == hi:
-            dots = np.triu(dots, 1)
+        dots = _group_dots(group, block_size)
         rows, cols = np.nonzero(dots)
-        return pd.DataFrame({"a": lo * block_size + rows, "b": hi * block_size + cols,
+        return pd.DataFrame({"a": int(group["lo"].iloc[0]) * block_size + rows,
+                             "b": int(group["hi"].iloc[0]) * block_size + cols,
                              "dot": dots[rows, cols]})
     return pair_sums
 
 
+def _packed_sums(block_size: int):
+    """The sums of ``_pair_sums`` as arrays: cell numbers within the block pair and their dots."""
+    def packed_sums(group: pd.DataFrame) -> pd.DataFrame:
+        dots = _group_dots(group, block_size).ravel()
+        cells = np.flatnonzero(dots)
+        parts = [cells[i:i + CELLS_PER_ROW] for i in range(0, len(cells), CELLS_PER_ROW)]
+        norms = group[["idx", "ss"]].drop_duplicates()
+        # The squared lengths of the items travel once, with the first part.
+        sent = [norms if i == 0 else norms[:0] for i in range(len(parts))]
+        lists = {"cells": parts, "dots": [dots[part] for part in parts],
+                 "items": [part["idx"].to_numpy() for part in sent],
+                 "squares": [part["ss"].to_numpy() for part in sent]}
+        packed = pd.DataFrame({name: pd.Series(found, dtype=object)
+                               for name, found in lists.items()})
+        packed.insert(0, "lo", int(group["lo"].iloc[0]))
+        packed.insert(1, "hi", int(group["hi"].iloc[0]))
+        return packed
+    return packed_sums
+
+
+def _nearest(dots: np.ndarray, squares: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``n`` greatest ``dot^2 / square``, ties by column."""
+    scores = dots.astype(np.float64) ** 2 / squares
+    nth = max(scores.shape[1] - n, 0)
+    least = np.partition(scores, nth, axis=1)[:, nth]
+    rows, cols = np.nonzero((dots > 0) & (scores >= least[:, None]))
+    order = np.lexsort((cols, -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
+    return rows[first], cols[first]
+
+
+def _nearest_of_blocks(block_size: int, n: int):
+    def nearest_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        dots = np.zeros(block_size * block_size, dtype=np.int64)
+        squares = {}
+        for batch in batches:
+            lo, hi = int(batch["lo"].iloc[0]), int(batch["hi"].iloc[0])
+            for cells, found, items, lengths in zip(batch["cells"], batch["dots"],
+                                                    batch["items"], batch["squares"]):
+                dots[cells] += found
+                for block in {lo, hi}:
+                    here = items // block_size == block
+                    squares.setdefault(block, np.ones(block_size, dtype=np.int64))[
+                        items[here] % block_size] = lengths[here]
+        dots = dots.reshape(block_size, block_size)
+        if lo == hi:
+            dots += dots.T
+        for block, other, side in [(lo, hi, dots), (hi, lo, dots.T)][:1 if lo == hi else 2]:
+            rows, cols = _nearest(side, squares[other], n)
+            yield pd.DataFrame({"idx": block * block_size + rows,
+                                "other": other * block_size + cols, "dot": side[rows, cols]})
+    return nearest_of_blocks
+
+
+def _by_block_pair(members: DataFrame, index: DataFrame, block_size: int,
+                   slice_entries: int) -> DataFrame:
+    """Each entry once for every block its ``v`` touches, with the block pair and the slice."""
+    slices = members.count() // slice_entries + 1
+    carried = [c for c in index.columns if c != "item_id"]
+    entries = (members.join(index, "item_id")
+               .select("v", "c", *carried, F.floor(F.col("idx") / block_size).alias("block")))
+    touched = entries.groupBy("v").agg(F.collect_set("block").alias("blocks"))
+    return (entries.join(touched, "v")
+            .select("v", "c", *carried, "block", F.explode("blocks").alias("other"),
+                    F.pmod(F.xxhash64("v"), F.lit(slices)).alias("slice"))
+            .select("v", "c", *carried, "slice", F.least("block", "other").alias("lo"),
+                    F.greatest("block", "other").alias("hi")))
+
+
 def pair_products(members: DataFrame, index: DataFrame, block_size: int = BLOCK_SIZE,
                   slice_entries: int = SLICE_ENTRIES) -> DataFrame:
     """Sum over ``v`` of ``c(v, a) * c(v, b)`` for every pair of items with a shared ``v``.
@@ -75,15 +154,7 @@ def pair_products(members: DataFrame, index: DataFrame, block_size: int = BLOCK_
     ``c``, and should be a written table; ``index`` numbers the items as
     ``idx``.  Each pair comes once, as ``a < b`` by ``idx``, with ``dot``.
     """
-    slices = members.count() // slice_entries + 1
-    entries = (members.join(index.select("item_id", "idx"), "item_id")
-               .select("v", "c", "idx", F.floor(F.col("idx") / block_size).alias("block")))
-    touched = entries.groupBy("v").agg(F.collect_set("block").alias("blocks"))
-    routed = (entries.join(touched, "v")
-              .select("v", "c", "idx", "block", F.explode("blocks").alias("other"),
-                      F.pmod(F.xxhash64("v"), F.lit(slices)).alias("slice"))
-              .select("v", "c", "idx", "slice", F.least("block", "other").alias("lo"),
-                      F.greatest("block", "other").alias("hi")))
+    routed = _by_block_pair(members, index.select("item_id", "idx"), block_size, slice_entries)
     sums = routed.groupBy("lo", "hi", "slice").applyInPandas(
         _pair_sums(block_size), "a int, b int, dot long")
     return sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
@@ -98,23 +169,29 @@ def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visit
     sharing no visitor have similarity 0 and are never listed.  Neighbours
     are ordered by similarity, compared as dot^2 / |b|^2 in double precision
     (|a| is fixed per item, so this orders like the cosine), then by item id.
+
+    Each pair of blocks gives every item its ``n`` best of the other block, so the rows
+    ranked at the end grow with items times blocks.  Items are numbered in the order
+    of their ids, which settles ties by number.
     """
     members = totals.select(F.col(group_col).alias("v"), "item_id",
                             F.col("click_count").cast("bigint").alias("c"))
-    members = materialize(members)  # read by the norms, the dense ids and the entries
+    members = materialize(members)  # read by the squares and the entries
     squares = members.groupBy("item_id").agg(F.sum(F.col("c") * F.col("c")).alias("ss"))
-    items, _ = write_scratch(dense_index(members, "item_id", "idx").join(squares, "item_id"),
-                             "items")
-    pairs = pair_products(members, items, block_size, slice_entries)
-    both = pairs.select("dot", F.explode(F.array(
-        F.struct(F.col("a").alias("idx"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("idx"), F.col("a").alias("other")))).alias("p"))
+    items, _ = write_scratch(ordered_index(squares, [F.col("item_id")], "place")
+                             .select("item_id", (F.col("place") - 1).alias("idx"), "ss"), "items")
+    nearest = (_by_block_pair(members, items, block_size, slice_entries)
+               .groupBy("lo", "hi", "slice")
+               .applyInPandas(_packed_sums(block_size), "lo long, hi long, cells array<int>, "
+                              "dots array<long>, items array<int>, squares array<long>")
+               .groupBy("lo", "hi")
+               .applyInPandas(_nearest_of_blocks(block_size, n), "idx int, other int, dot long"))
     neighbors = items.select(F.col("idx").alias("other"), F.col("item_id").alias("neighbor_id"),
                              F.col("ss").alias("ss_b"))
     dot = F.col("dot").cast("double")
-    order = Window.partitionBy("idx").orderBy(
-        (dot * dot / F.col("ss_b").cast("double")).desc(), F.col("neighbor_id"))
-    return (both.select("dot", "p.idx", "p.other").join(neighbors, "other")
+    order = Window.partitionBy("idx").orderBy((dot * dot / F.col("ss_b").cast("double")).desc(),
+                                              "other")
+    return (nearest.join(neighbors, "other")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
             .join(items, "idx")
             .select("item_id", "neighbor_id", F.col("rank").cast("int").alias("rank"),
