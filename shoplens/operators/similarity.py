@@ -7,9 +7,8 @@ the catalogue would produce N^2 / 2 rows.  Instead, items get dense
 indices and are cut into blocks of ``block_size``, and visitors into as many
 slices as their entries need.  Every (block, block, slice) is a group that
 receives the entries of its visitors touching both blocks; numpy adds up
-their products in integers, and the slices' sums are then added up: per item
-pair where all pairs are wanted, and block by block where only each item's
-nearest are, so that no row per pair is ever made.  A group's size is bounded by the slice, whatever the catalogue, and a
+their products in integers, and the slices' sums are then added up block by
+block, so that no pair is ever a row of a shuffle.  A group's size is bounded by the slice, whatever the catalogue, and a
 catalogue-wide crawler costs N^2 / block_size copies of its entries.
 """
 
@@ -39,6 +38,19 @@ PIECE = 1 << 22
 CELLS_PER_ROW = 1 << 16
 
 
+def matches(first: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every ``a`` with each of ``first[a]``, ``first[a] + 1``, ...: ``counts[a]`` numbers.
+
+    They come as two arrays at a time, of about ``PIECE`` entries.
+    """
+    piece = np.cumsum(counts) // PIECE
+    for start, end in zip(*(np.searchsorted(piece, np.unique(piece), side)
+                            for side in ("left", "right"))):
+        n = counts[start:end]
+        a = np.repeat(np.arange(start, end), n)
+        yield a, first[a] + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+
+
 def _block_dots(side_a: pd.DataFrame, side_b: pd.DataFrame, block_size: int) -> np.ndarray:
     """Dot products between the items of two blocks, summed over shared visitors."""
     dots = np.zeros(block_size * block_size, dtype=np.int64)
@@ -47,12 +59,7 @@ def _block_dots(side_a: pd.DataFrame, side_b: pd.DataFrame, block_size: int) ->
     v_a, pos_a, c_a = (side_a[name].to_numpy() for name in ("v", "pos", "c"))
     first = np.searchsorted(v_b, v_a, "left")
     partners = np.searchsorted(v_b, v_a, "right") - first
-    piece = np.cumsum(partners) // PIECE
-    for start, end in zip(*(np.searchsorted(piece, np.unique(piece), side)
-                            for side in ("left", "right"))):
-        n = partners[start:end]
-        a = np.repeat(np.arange(start, end), n)
-        b = first[a] + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+    for a, b in matches(first, partners):
         np.add.at(dots, pos_a[a] * block_size + pos_b[b], c_a[a] * c_b[b])
     return dots.reshape(block_size, block_size)
 
@@ -66,18 +73,48 @@ def _group_dots(group: pd.DataFrame, block_size: int) -> np.ndarray:
     return np.triu(dots, 1) if lo == hi else dots
 
 
-def _pair_sums(block_size: int):
-    def pair_sums(group: pd.DataFrame) -> pd.DataFrame:
-        dots = _group_dots(group, block_size)
-        rows, cols = np.nonzero(dots)
-        return pd.DataFrame({"a": int(group["lo"].iloc[0]) * block_size + rows,
-                             "b": int(group["hi"].iloc[0]) * block_size + cols,
-                             "dot": dots[rows, cols]})
-    return pair_sums
+def _side(group: pd.DataFrame, side: str) -> pd.DataFrame:
+    """The entries of one side of each row, numbered by row."""
+    positions = group[f"{side}_pos"]
+    return pd.DataFrame({"v": np.repeat(np.arange(len(group)), positions.map(len)),
+                         "pos": np.concatenate(positions.to_numpy()).astype(np.int64),
+                         "c": np.concatenate(group[f"{side}_c"].to_numpy())})
+
+
+def _partner_rows(lo: int, hi: int, dots: np.ndarray) -> pd.DataFrame:
+    """One row per item of block ``lo`` with its partners in block ``hi``."""
+    rows, cols = np.nonzero(dots)
+    items, starts = np.unique(rows, return_index=True)
+    lists = {name: pd.Series(np.split(found, starts[1:])[:len(items)], dtype=object)
+             for name, found in (("partners", cols), ("dots", dots[rows, cols]))}
+    return pd.DataFrame({"lo": lo, "hi": hi, "pos": items, **lists})
+
+
+def _slice_partners(block_size: int):
+    def slice_partners(group: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = int(group["lo"].iloc[0]), int(group["hi"].iloc[0])
+        dots = _block_dots(_side(group, "a"), _side(group, "b"), block_size)
+        return _partner_rows(lo, hi, np.triu(dots, 1) if lo == hi else dots)
+    return slice_partners
+
+
+def _added_partners(block_size: int, mirrored: bool):
+    def added_partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        dots = np.zeros((block_size, block_size), dtype=np.int64)
+        for batch in batches:
+            lo, hi = int(batch["lo"].iloc[0]), int(batch["hi"].iloc[0])
+            for pos, partners, found in zip(batch["pos"], batch["partners"], batch["dots"]):
+                dots[pos, partners] += found
+        if mirrored and lo == hi:
+            dots += dots.T.copy()
+        yield _partner_rows(lo, hi, dots)
+        if mirrored and lo != hi:
+            yield _partner_rows(hi, lo, dots.T)
+    return added_partners
 
 
 def _packed_sums(block_size: int):
-    """The sums of ``_pair_sums`` as arrays: cell numbers within the block pair and their dots."""
+    """The dots of a group as arrays: cell numbers within the block pair and their dots."""
     def packed_sums(group: pd.DataFrame) -> pd.DataFrame:
         dots = _group_dots(group, block_size).ravel()
         cells = np.flatnonzero(dots)
@@ -96,12 +133,11 @@ def _packed_sums(block_size: int):
     return packed_sums
 
 
-def _nearest(dots: np.ndarray, squares: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's ``n`` greatest ``dot^2 / square``, ties by column."""
-    scores = dots.astype(np.float64) ** 2 / squares
+def greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``n`` greatest scores above 0, ties by column."""
     nth = max(scores.shape[1] - n, 0)
     least = np.partition(scores, nth, axis=1)[:, nth]
-    rows, cols = np.nonzero((dots > 0) & (scores >= least[:, None]))
+    rows, cols = np.nonzero((scores > 0) & (scores >= least[:, None]))
     order = np.lexsort((cols, -scores[rows, cols], rows))
     rows, cols = rows[order], cols[order]
     first = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
@@ -125,7 +161,7 @@ def _nearest_of_blocks(block_size: int, n: int):
         if lo == hi:
             dots += dots.T
         for block, other, side in [(lo, hi, dots), (hi, lo, dots.T)][:1 if lo == hi else 2]:
-            rows, cols = _nearest(side, squares[other], n)
+            rows, cols = greatest(side.astype(np.float64) ** 2 / squares[other], n)
             yield pd.DataFrame({"idx": block * block_size + rows,
                                 "other": other * block_size + cols, "dot": side[rows, cols]})
     return nearest_of_blocks
@@ -146,18 +182,48 @@ def _by_block_pair(members: DataFrame, index: DataFrame, block_size: int,
                     F.greatest("block", "other").alias("hi")))
 
 
-def pair_products(members: DataFrame, index: DataFrame, block_size: int = BLOCK_SIZE,
-                  slice_entries: int = SLICE_ENTRIES) -> DataFrame:
-    """Sum over ``v`` of ``c(v, a) * c(v, b)`` for every pair of items with a shared ``v``.
+def partner_lists(members: DataFrame, index: DataFrame, block_size: int = BLOCK_SIZE,
+                  slice_entries: int = SLICE_ENTRIES, mirrored: bool = False) -> DataFrame:
+    """Each item's partners, the items it shares a ``v`` with, as one row per block of partners.
 
     ``members`` has one row per (``v``, ``item_id``) with a positive weight
     ``c``, and should be a written table; ``index`` numbers the items as
-    ``idx``.  Each pair comes once, as ``a < b`` by ``idx``, with ``dot``.
+    ``idx``.  The item at ``pos`` of block ``lo`` has the ``partners`` (positions
+    in block ``hi``) with their ``dots``, the sums over ``v`` of ``c(v, a) * c(v, b)``.
+    Each pair comes once, with the smaller ``idx`` as the item, or, ``mirrored``, both ways.
+
+    A ``v`` sends one row to each pair of its blocks, whatever it holds in them.
     """
-    routed = _by_block_pair(members, index.select("item_id", "idx"), block_size, slice_entries)
-    sums = routed.groupBy("lo", "hi", "slice").applyInPandas(
-        _pair_sums(block_size), "a int, b int, dot long")
-    return sums.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
+    # Two of the blocks meet in a group.
+    blocks = index.count() // block_size + 1
+    slices = 2 * members.count() // (blocks * slice_entries) + 1
+    entry = F.struct((F.col("idx") % block_size).alias("pos"), "c")
+    held = (members.join(index.select("item_id", "idx"), "item_id").repartition("v")
+            .groupBy("v", F.floor(F.col("idx") / block_size).cast("int").alias("block"))
+            .agg(F.collect_list(entry).alias("entries"))
+            .groupBy("v").agg(F.array_sort(F.collect_list(F.struct("block", "entries")))
+                              .alias("held")))
+    routed = (held.select("v", "held", F.posexplode("held").alias("i", "a"))
+              .select("v", "a", F.explode(F.slice("held", F.col("i") + 1, F.size("held")))
+                      .alias("b"))
+              .where((F.col("a.block") < F.col("b.block")) | (F.size("a.entries") > 1))
+              .select(F.col("a.block").alias("lo"), F.col("b.block").alias("hi"),
+                      F.pmod(F.xxhash64("v"), F.lit(slices)).alias("slice"),
+                      *[F.col(f"{side}.entries.{name}").alias(f"{side}_{name}")
+                        for side in "ab" for name in ("pos", "c")]))
+    schema = "lo int, hi int, pos int, partners array<int>, dots array<long>"
+    return (routed.groupBy("lo", "hi", "slice").applyInPandas(_slice_partners(block_size), schema)
+            .groupBy("lo", "hi").applyInPandas(_added_partners(block_size, mirrored), schema))
+
+
+def pair_products(members: DataFrame, index: DataFrame, block_size: int = BLOCK_SIZE,
+                  slice_entries: int = SLICE_ENTRIES) -> DataFrame:
+    """``partner_lists`` as one row per pair: ``a < b`` by ``idx``, with ``dot``."""
+    return (partner_lists(members, index, block_size, slice_entries)
+            .select((F.col("lo") * block_size + F.col("pos")).alias("a"), "hi",
+                    F.inline(F.arrays_zip("partners", "dots")))
+            .select("a", (F.col("hi") * block_size + F.col("partners")).alias("b"),
+                    F.col("dots").alias("dot")))
 
 
 def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visitor_id",

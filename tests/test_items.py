@@ -67,6 +67,20 @@ def test_block_split_gives_same_pairs(spark):
     assert cooccurrence(cells, block_size=4).count() == len(want)
 
 
+def test_partners_travel_as_lists(spark):
+    from shoplens.operators.similarity import partner_lists
+    rows = [("crawler", f"i{k:02d}", 1) for k in range(60)] + [("v", "i03", 2), ("v", "i40", 3)]
+    df = spark.createDataFrame(rows, "v string, item_id string, c long")
+    index = spark.createDataFrame([(f"i{k:02d}", k) for k in range(60)], "item_id string, idx int")
+    for mirrored, pairs in ((False, 60 * 59 // 2), (True, 60 * 59)):
+        lists = partner_lists(df, index, block_size=16, slice_entries=5, mirrored=mirrored).collect()
+        found = {(r["lo"] * 16 + r["pos"], r["hi"] * 16 + b): dot
+                 for r in lists for b, dot in zip(r["partners"], r["dots"])}
+        # A row per item and block of partners, not one per pair.
+        assert len(lists) <= 60 * 4 and len(found) == pairs
+        assert found[3, 40] == 7 and set(found.values()) == {1, 7}
+
+
 def test_similarity_top10(spark, tables_dir):
     totals = matrix.visitor_item_totals(spark, tables_dir).collect()
     vectors = collections.defaultdict(dict)
