@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.indexing import ordered_index
 from shoplens.operators.matrix import visitor_item_counts
-from shoplens.operators.pairs import cooccurrence
-from shoplens.session import materialize
+from shoplens.operators.partners import best_partners
+from shoplens.session import materialize, write_scratch
 
 METHODS = ("popular", "coclick")
 
@@ -33,15 +33,10 @@ def popular_candidates(known: DataFrame, tested: DataFrame, n: int) -> DataFrame
     return places.join(ranked, "place").select("visitor_id", "item_id", "score")
 
 
-def coclick_candidates(past: DataFrame, known: DataFrame, tested: DataFrame) -> DataFrame:
-    """Items clicked together with a tested visitor's known items, with their summed counts."""
-    pairs = materialize(cooccurrence(visitor_item_counts(past)))
-    neighbours = (pairs.select("item_a", "item_b", "windows")
-                  .union(pairs.select("item_b", "item_a", "windows"))
-                  .toDF("item_id", "neighbour", "windows"))
-    return (known.join(tested.select("visitor_id"), "visitor_id").join(neighbours, "item_id")
-            .groupBy("visitor_id", F.col("neighbour").alias("item_id"))
-            .agg(F.sum("windows").alias("score")))
+def coclick_candidates(past: DataFrame, known: DataFrame, tested: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best unknown items clicked together with a tested visitor's known items."""
+    return best_partners(known.join(tested.select("visitor_id"), "visitor_id"),
+                         visitor_item_counts(past), n)
 
 
 def recommendation_hits(clicks: DataFrame, split: dt.datetime, n: int = 10) -> DataFrame:
@@ -52,10 +47,10 @@ def recommendation_hits(clicks: DataFrame, split: dt.datetime, n: int = 10) -> D
     Only clicks before the split decide ``items``: the highest scores above 0
     among new items, ties by item id.
     """
-    clicks = materialize(clicks.select("visitor_id", "item_id", "record_time"))
+    clicks, _ = write_scratch(clicks.select("visitor_id", "item_id", "record_time"), "clicks")
     is_past = F.col("record_time") < F.lit(split)
-    items = materialize(clicks.groupBy("visitor_id", "item_id")
-                        .agg(F.max(is_past).alias("known")))
+    items, _ = write_scratch(clicks.groupBy("visitor_id", "item_id")
+                             .agg(F.max(is_past).alias("known")), "clicked-items")
     known = items.where("known").select("visitor_id", "item_id")
     tested = materialize(items.groupBy("visitor_id")
                          .agg(F.count_if("known").cast("int").alias("known_items"),
@@ -63,7 +58,7 @@ def recommendation_hits(clicks: DataFrame, split: dt.datetime, n: int = 10) -> D
                          .where("known_items > 0 and new_items > 0"))
     candidates = (
         popular_candidates(known, tested, n).withColumn("method", F.lit(METHODS[0]))
-        .unionByName(coclick_candidates(clicks.where(is_past), known, tested)
+        .unionByName(coclick_candidates(clicks.where(is_past), known, tested, n)
                      .withColumn("method", F.lit(METHODS[1]))))
     best = Window.partitionBy("method", "visitor_id").orderBy(F.desc("score"), "item_id")
     top = (candidates.join(items, ["visitor_id", "item_id"], "left")
