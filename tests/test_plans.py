@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shoplens.plans import audience, decoding, estimates, history, matrix, ranking, routes, search
+from shoplens.sources.messages import accepted, decode_messages, read_messages, rejected
+from shoplens.streaming.router import routed_messages
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -43,6 +45,14 @@ def test_each_message_is_parsed_once(spark, small_tables):
         assert optimized.count("from_json") == 1, query.__name__
 
 
+def test_each_field_is_converted_once(spark, small_tables):
+    decoded = decode_messages(read_messages(spark, f"{small_tables}/log_messages.parquet"))
+    for rows in (routed_messages(accepted(decoded)), rejected(decoded)):
+        optimized = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("variant_get") == 1
+        assert optimized.count("make_timestamp") == 1
+
+
 def test_scans_read_only_needed_columns(spark, small_tables):
     plan = _plan(ranking.hourly_top_items(spark, small_tables))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
