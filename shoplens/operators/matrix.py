matrix_documents_3h: move clicks once, before they are copied into windows

Symptom: matrix_documents_3h shuffled five times as many bytes as it read, since every click was copied into twelve windows and the copies were moved three times.
Evidence: On 713,972 raw messages (0.04 GB) it wrote 209 MB of shuffle in four exchanges, 75 MB each for the cells and for the cells gathered by visitor.
Fix: Clicks go to the one or two stretches of time whose windows cover them, by stretch and visitor, and are counted there for all windows of the stretch; the documents gather the cells where they lie.
Effect: at 1 GB of input CPU 701 -> 583 s, shuffle 2.29 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 445 -> 168 MB; at 6 GB of input CPU 3645 -> 2508 s, shuffle 11.88 -> 3.85 GB, spill 3.49 -> 4.72 GB, read 2.22 -> 2.22 GB, longest task 79 -> 103 s, peak JVM execution memory of a task 1141 -> 503 MB; with hot keys, at 1 GB of input CPU 671 -> 557 s, shuffle 2.29 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 445 -> 168 MB.

@@ -20,25 +20,46 @@ from shoplens.operators.windows import flatten_window, window_column
 
 MATRIX_SIZE = "2 minutes"
 MATRIX_SLIDE = "1 minute"
+# Windows counted side by side, a column for each.
+STRETCH = 12
 
 
 def visitor_item_counts(clicks: DataFrame, size: str = MATRIX_SIZE, slide: str = MATRIX_SLIDE,
-                        time_col: str = "record_time") -> DataFrame:
+                        time_col: str = "record_time", keep_stretch: bool = False) -> DataFrame:
     """Clicks per sliding window, visitor and item; clicks without a visitor are left out.
 
-    Clicks are counted per step first, the longest stretch of time that no
-    window cuts, and only those counts are copied into the windows over them.
+    Windows are numbered by their start and taken together in stretches of as many as
+    lie over one moment, at most ``STRETCH``.  A click is sent once to each stretch that
+    has a window over it, and counted there for all these windows at once.
+    ``keep_stretch`` keeps the number of the stretch as a column, by which
+    ``matrix_documents`` gathers the cells without moving them again.
     """
-    step = math.gcd(*[int(pd.Timedelta(length).total_seconds()) for length in (size, slide)])
-    steps = (clicks.where(F.col("visitor_id").isNotNull())
-             .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds(time_col) / step) * step)
-                      .alias("step"), "visitor_id", "item_id")
-             .agg(F.count(F.lit(1)).alias("clicks")))
-    counted = (steps.groupBy(window_column("step", size, slide).alias("window"),
-                             "visitor_id", "item_id")
-               .agg(F.sum("clicks").alias("click_count")))
-    return flatten_window(counted).select("window_start", "window_end", "visitor_id",
-                                          "item_id", "click_count")
+    length, every = (int(pd.Timedelta(text).total_seconds()) for text in (size, slide))
+    step = math.gcd(length, every)  # no window cuts a step
+    in_stretch = min(math.ceil(length / every), STRETCH)
+    seconds = F.unix_seconds("step")
+    first, last = F.floor((seconds - length) / every) + 1, F.floor(seconds / every)
+    start = F.col("stretch") * in_stretch
+    sent = (clicks.where(F.col("visitor_id").isNotNull())
+            .select(window_column(time_col, f"{step} seconds")["start"].alias("step"),
+                    "visitor_id", "item_id")
+            .withColumn("stretch", F.explode(F.sequence(F.floor(first / in_stretch),
+                                                        F.floor(last / in_stretch))))
+            .repartition("stretch", "visitor_id"))
+    places = range(in_stretch)
+    counts = (sent.select("stretch", "visitor_id", "item_id",
+                          (first - start).alias("first"), (last - start).alias("last"))
+              .groupBy("stretch", "visitor_id", "item_id")
+              .agg(*[F.count_if(F.lit(i).between(F.col("first"), F.col("last"))).alias(f"clicks_{i}")
+                     for i in places]))
+    began = [(start + i) * every for i in places]
+    cells = counts.select("stretch", "visitor_id", "item_id", F.inline(F.array(*[
+        F.struct(F.struct(F.timestamp_seconds(began[i]).alias("start"),
+                          F.timestamp_seconds(began[i] + length).alias("end")).alias("window"),
+                 F.col(f"clicks_{i}").alias("click_count")) for i in places])))
+    return flatten_window(cells.where(F.col("click_count") > 0)).select(
+        *["stretch"] * keep_stretch, "window_start", "window_end", "visitor_id", "item_id",
+        "click_count")
 
 
 def visitor_vectors(cells: DataFrame) -> DataFrame:
@@ -55,9 +76,13 @@ def _json_string(text: Column) -> Column:
 
 
 def matrix_documents(cells: DataFrame) -> DataFrame:
-    """One JSON object per window: visitor to item to count, keys in ascending order."""
+    """One JSON object per window: visitor to item to count, keys in ascending order.
+
+    Cells may carry the ``stretch`` that ``visitor_item_counts`` keeps on request.
+    """
     items = F.array_sort(F.collect_list(F.struct("item_id", "click_count")))
-    fragments = (cells.groupBy("window_start", "window_end", "visitor_id")
+    stretch = [c for c in cells.columns if c == "stretch"]
+    fragments = (cells.groupBy(*stretch, "window_start", "window_end", "visitor_id")
                  .agg(F.to_json(F.map_from_entries(items)).alias("items_json"))
                  .select("window_start", "window_end", "visitor_id",
                          F.concat(_json_string(F.col("visitor_id")), F.lit(":"),

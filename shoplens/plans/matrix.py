@@ -23,9 +23,11 @@ def visitor_item_window_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return matrix.visitor_item_counts(tables.good_clicks(spark, tables_dir))
 
 
-def visitor_item_counts_3h(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visitor_item_counts_3h(spark: SparkSession, tables_dir: str,
+                           keep_stretch: bool = False) -> DataFrame:
     """Clicks per visitor and item in 3-hour windows sliding by 15 minutes."""
-    return matrix.visitor_item_counts(tables.good_clicks(spark, tables_dir), ALT_SIZE, ALT_SLIDE)
+    return matrix.visitor_item_counts(tables.good_clicks(spark, tables_dir), ALT_SIZE, ALT_SLIDE,
+                                      keep_stretch=keep_stretch)
 
 
 def visitor_item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def matrix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_documents_3h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each 3-hour window's matrix as one JSON document."""
-    return matrix.matrix_documents(visitor_item_counts_3h(spark, tables_dir))
+    return matrix.matrix_documents(visitor_item_counts_3h(spark, tables_dir, keep_stretch=True))
 
 
 def category_matrix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,3 +89,27 @@ def test_cell_counts_sum_to_twice_the_clicks(spark, small_tables):
     cells = matrix_plans.visitor_item_window_counts(spark, small_tables)
     clicks = routes.valid_clicks(spark, small_tables).where(F.col("visitor_id").isNotNull())
     assert cells.agg(F.sum("click_count")).first()[0] == 2 * clicks.count()
+
+
+@pytest.mark.parametrize("size, slide", [("3 hours", "15 minutes"), ("2 minutes", "1 minute"),
+                                         ("5 minutes", "2 minutes"), ("1 hour", "1 hour"),
+                                         ("1 hour", "2 minutes")])
+def test_cells_equal_spark_windows(spark, size, slide):
+    start = dt.datetime(1969, 12, 31, 20, tzinfo=dt.timezone.utc)
+    rows = [(v, i, start + dt.timedelta(seconds=997.5 * k))
+            for k in range(60) for v in ("a", "b", "", None) for i in ("x", None, f"i{k % 3}")]
+    rows += [*rows[:30], ("a", "x", None)]
+    clicks = spark.createDataFrame(rows, "visitor_id string, item_id string, record_time timestamp")
+    want = (clicks.where("visitor_id IS NOT NULL")
+            .groupBy(F.window("record_time", size, slide).alias("w"), "visitor_id", "item_id").count()
+            .select("w.start", "w.end", "visitor_id", "item_id", "count"))
+    got = matrix.visitor_item_counts(clicks, size, slide)
+    assert collections.Counter(got.collect()) == collections.Counter(want.collect())
+
+
+def test_long_window_documents_move_clicks_once_and_texts_once(spark, small_tables):
+    docs = matrix_plans.matrix_documents_3h(spark, small_tables)
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    apart = matrix.matrix_documents(matrix_plans.visitor_item_counts_3h(spark, small_tables))
+    assert sorted(docs.collect()) == sorted(apart.collect())
