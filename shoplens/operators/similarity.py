item_similarity_top10: rank a block pair where its sums are added up

Symptom: item_similarity_top10 shuffled some thirty times as many bytes as it read.
Evidence: On 713,972 raw messages (0.04 GB) it wrote 1222 MB of shuffle; 1157 MB of it were item-pair sums sent on to be added to other slices, though there was only one slice.
Fix: One task now takes the slices of a block pair one after another, adds up their sums and ranks them at once; sums travel only where a block pair has more than about 16 million entries, and then between as few tasks as that needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 571 -> 443 s, shuffle 1.79 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 207 -> 177 MB; at 6 GB of input CPU 1403 -> 1213 s, shuffle 3.94 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 369 -> 475 MB; with hot keys, at 1 GB of input CPU 570 -> 444 s, shuffle 1.79 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 207 -> 177 MB.

@@ -5,11 +5,12 @@ over visitors.  Forming that term as a row for every pair of items a
 visitor clicked is quadratic in the visitor's items: a crawler that sweeps
 the catalogue would produce N^2 / 2 rows.  Instead, items get dense
 indices and are cut into blocks of ``block_size``, and visitors into as many
-slices as their entries need.  Every (block, block, slice) is a group that
-receives the entries of its visitors touching both blocks; numpy adds up
-their products in integers, and the slices' sums are then added up block by
-block, so that no pair is ever a row of a shuffle.  A group's size is bounded by the slice, whatever the catalogue, and a
-catalogue-wide crawler costs N^2 / block_size copies of its entries.
+slices as their entries need.  For every (block, block, slice) the entries of
+its visitors touching both blocks meet; numpy adds up their products in
+integers, and the slices' sums are added up block by block, so that no pair
+is ever a row of a shuffle.  What is in memory at a time is bounded by the
+slice, whatever the catalogue, and a catalogue-wide crawler costs
+N^2 / block_size copies of its entries.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_SIZE = 2048
 # Entries per slice of visitors, on average.
 SLICE_ENTRIES = 500_000
+# Entries of a block pair that one task takes, slice by slice, before others share them.
+TASK_ENTRIES = 1 << 24
 # Products formed at a time within a group.
 PIECE = 1 << 22
 # Item pairs of a block pair that one row carries.
@@ -113,13 +116,36 @@ def _added_partners(block_size: int, mirrored: bool):
     return added_partners
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The entries of one slice at a time, from batches in the order of slices."""
+    parts = []
+    for batch in batches:
+        for slice_, part in batch.groupby("slice"):
+            if parts and slice_ != parts[0]["slice"].iloc[0]:
+                yield pd.concat(parts, ignore_index=True)
+                parts = []
+            parts.append(part)
+    yield pd.concat(parts, ignore_index=True)
+
+
+def _summed(batches: Iterator[pd.DataFrame],
+            block_size: int) -> tuple[int, int, np.ndarray, pd.DataFrame]:
+    """A block pair with its dots over all slices and its items' squared lengths."""
+    dots, norms = np.zeros((block_size, block_size), dtype=np.int64), None
+    for group in _slices(batches):
+        lo, hi = int(group["lo"].iloc[0]), int(group["hi"].iloc[0])
+        dots += _group_dots(group, block_size)
+        norms = pd.concat([norms, group[["idx", "ss"]]]).drop_duplicates()
+    return lo, hi, dots, norms
+
+
 def _packed_sums(block_size: int):
     """The dots of a group as arrays: cell numbers within the block pair and their dots."""
-    def packed_sums(group: pd.DataFrame) -> pd.DataFrame:
-        dots = _group_dots(group, block_size).ravel()
+    def packed_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lo, hi, dots, norms = _summed(batches, block_size)
+        dots = dots.ravel()
         cells = np.flatnonzero(dots)
         parts = [cells[i:i + CELLS_PER_ROW] for i in range(0, len(cells), CELLS_PER_ROW)]
-        norms = group[["idx", "ss"]].drop_duplicates()
         # The squared lengths of the items travel once, with the first part.
         sent = [norms if i == 0 else norms[:0] for i in range(len(parts))]
         lists = {"cells": parts, "dots": [dots[part] for part in parts],
@@ -127,9 +153,9 @@ def _packed_sums(block_size: int):
                  "squares": [part["ss"].to_numpy() for part in sent]}
         packed = pd.DataFrame({name: pd.Series(found, dtype=object)
                                for name, found in lists.items()})
-        packed.insert(0, "lo", int(group["lo"].iloc[0]))
-        packed.insert(1, "hi", int(group["hi"].iloc[0]))
-        return packed
+        packed.insert(0, "lo", lo)
+        packed.insert(1, "hi", hi)
+        yield packed
     return packed_sums
 
 
@@ -144,26 +170,41 @@ def greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[first], cols[first]
 
 
+def _nearest(lo: int, hi: int, dots: np.ndarray, norms: pd.DataFrame,
+             n: int) -> Iterator[pd.DataFrame]:
+    """The ``n`` nearest of the other block for every item of a block pair."""
+    block_size = len(dots)
+    squares = {block: np.ones(block_size, dtype=np.int64) for block in (lo, hi)}
+    for block, lengths in squares.items():
+        here = norms[norms["idx"] // block_size == block]
+        lengths[here["idx"].to_numpy() % block_size] = here["ss"].to_numpy()
+    if lo == hi:
+        dots += dots.T
+    for block, other, side in [(lo, hi, dots), (hi, lo, dots.T)][:1 if lo == hi else 2]:
+        rows, cols = greatest(side.astype(np.float64) ** 2 / squares[other], n)
+        yield pd.DataFrame({"idx": block * block_size + rows,
+                            "other": other * block_size + cols, "dot": side[rows, cols]})
+
+
+def _nearest_of_slices(block_size: int, n: int):
+    """From all entries of a block pair."""
+    def nearest_of_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _nearest(*_summed(batches, block_size), n)
+    return nearest_of_slices
+
+
 def _nearest_of_blocks(block_size: int, n: int):
+    """From the packed sums of a block pair."""
     def nearest_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dots = np.zeros(block_size * block_size, dtype=np.int64)
-        squares = {}
+        norms = None
         for batch in batches:
             lo, hi = int(batch["lo"].iloc[0]), int(batch["hi"].iloc[0])
             for cells, found, items, lengths in zip(batch["cells"], batch["dots"],
                                                     batch["items"], batch["squares"]):
                 dots[cells] += found
-                for block in {lo, hi}:
-                    here = items // block_size == block
-                    squares.setdefault(block, np.ones(block_size, dtype=np.int64))[
-                        items[here] % block_size] = lengths[here]
-        dots = dots.reshape(block_size, block_size)
-        if lo == hi:
-            dots += dots.T
-        for block, other, side in [(lo, hi, dots), (hi, lo, dots.T)][:1 if lo == hi else 2]:
-            rows, cols = greatest(side.astype(np.float64) ** 2 / squares[other], n)
-            yield pd.DataFrame({"idx": block * block_size + rows,
-                                "other": other * block_size + cols, "dot": side[rows, cols]})
+                norms = pd.concat([norms, pd.DataFrame({"idx": items, "ss": lengths})])
+        yield from _nearest(lo, hi, dots.reshape(block_size, block_size), norms, n)
     return nearest_of_blocks
 
 
@@ -228,7 +269,8 @@ def pair_products(members: DataFrame, index: DataFrame, block_size: int = BLOCK_
 
 def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visitor_id",
                          block_size: int = BLOCK_SIZE,
-                         slice_entries: int = SLICE_ENTRIES) -> DataFrame:
+                         slice_entries: int = SLICE_ENTRIES,
+                         task_entries: int = TASK_ENTRIES) -> DataFrame:
     """Each item's ``n`` most similar items by cosine of their per-visitor click vectors.
 
     ``totals`` has one row per (visitor, item) with ``click_count``.  Items
@@ -236,6 +278,8 @@ def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visit
     are ordered by similarity, compared as dot^2 / |b|^2 in double precision
     (|a| is fixed per item, so this orders like the cosine), then by item id.
 
+    A task adds up a pair of blocks slice by slice and ranks it at once.  Only where
+    a pair has more than about ``task_entries`` do several tasks share it and send their sums.
     Each pair of blocks gives every item its ``n`` best of the other block, so the rows
     ranked at the end grow with items times blocks.  Items are numbered in the order
     of their ids, which settles ties by number.
@@ -246,12 +290,20 @@ def cosine_top_neighbors(totals: DataFrame, n: int = 10, group_col: str = "visit
     squares = members.groupBy("item_id").agg(F.sum(F.col("c") * F.col("c")).alias("ss"))
     items, _ = write_scratch(ordered_index(squares, [F.col("item_id")], "place")
                              .select("item_id", (F.col("place") - 1).alias("idx"), "ss"), "items")
-    nearest = (_by_block_pair(members, items, block_size, slice_entries)
-               .groupBy("lo", "hi", "slice")
-               .applyInPandas(_packed_sums(block_size), "lo long, hi long, cells array<int>, "
-                              "dots array<long>, items array<int>, squares array<long>")
-               .groupBy("lo", "hi")
-               .applyInPandas(_nearest_of_blocks(block_size, n), "idx int, other int, dot long"))
+    # Two of the blocks meet in a group.
+    shares = 2 * members.count() // ((items.count() // block_size + 1) * task_entries) + 1
+    key = ["lo", "hi", "share"]
+    shared = (_by_block_pair(members, items, block_size, slice_entries)
+              .withColumn("share", F.col("slice") % shares))
+    groups = shared.repartition(*key).sortWithinPartitions(*key, "slice").groupBy(*key)
+    found = "idx int, other int, dot long"
+    if shares == 1:
+        nearest = groups.applyInPandas(_nearest_of_slices(block_size, n), found)
+    else:
+        nearest = (groups.applyInPandas(
+            _packed_sums(block_size), "lo long, hi long, cells array<int>, dots array<long>, "
+            "items array<int>, squares array<long>")
+            .groupBy("lo", "hi").applyInPandas(_nearest_of_blocks(block_size, n), found))
     neighbors = items.select(F.col("idx").alias("other"), F.col("item_id").alias("neighbor_id"),
                              F.col("ss").alias("ss_b"))
     dot = F.col("dot").cast("double")

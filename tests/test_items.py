@@ -9,9 +9,11 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators.graph import damped_rank, group_components
 from shoplens.operators.pairs import cooccurrence
+from shoplens.operators.similarity import cosine_top_neighbors
 from shoplens.plans import items, matrix
 from tests import brute
 
@@ -106,13 +108,29 @@ def test_similarity_top10(spark, tables_dir):
 
 
 def test_similarity_blocks_agree(spark, tables_dir):
-    from shoplens.operators.similarity import cosine_top_neighbors
     totals = matrix.visitor_item_totals(spark, tables_dir)
     small = cosine_top_neighbors(totals, n=10, block_size=64, slice_entries=50)
     whole = items.item_similarity_top10(spark, tables_dir)
     assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
 
 
+def test_sums_of_a_block_pair_travel_only_where_tasks_share_it(spark):
+    rows = [(f"v{k % 23}", f"i{k * k % 37}", k % 5 + 1) for k in range(300)]
+    rows += [("all", f"i{k}", 1) for k in range(37)]
+    totals = (spark.createDataFrame(rows, "visitor_id string, item_id string, click_count long")
+              .groupBy("visitor_id", "item_id").agg(F.sum("click_count").alias("click_count")))
+
+    def nearest(**sizes):
+        found = cosine_top_neighbors(totals, n=4, block_size=8, **sizes)
+        steps = found._jdf.queryExecution().executedPlan().toString().count("FlatMapGroupsInPandas")
+        return steps, sorted(tuple(r) for r in found.collect())
+
+    steps, whole = nearest()
+    assert steps == 1
+    assert nearest(slice_entries=20) == (1, whole)
+    assert nearest(slice_entries=20, task_entries=30) == (2, whole)
+
+
 def test_components(spark, tables_dir):
     cells = matrix.visitor_item_window_counts(spark, tables_dir).collect()
     parent = {}
